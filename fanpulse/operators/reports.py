@@ -75,7 +75,7 @@ def value_at_risk(snapshots: DataFrame, members: DataFrame) -> DataFrame:
 
 def at_risk_current(snapshots: DataFrame, members: DataFrame) -> DataFrame:
     """Flagged members of the latest week, lowest score first, with lifetime value."""
-    latest = snapshots.where((F.col("week") == latest_week(snapshots)) & (F.col("at_risk") == 1))
+    latest = snapshots.where((F.col("week") == latest_week(snapshots)) & flag(F.col("at_risk")))
     valued = latest.join(member_keys(members).select("fan_id", "plan_tier"), on="fan_id", how="left")
     numbered = ordered_row_numbers(valued, "engagement_score", ["fan_id"], lo=0.0, hi=100.0)
     return numbered.select(
@@ -117,7 +117,7 @@ def dashboard_counts(snapshots: DataFrame) -> DataFrame:
     names = dict(zip(config.TIERS, ("dormant_count", "cooling_count", "engaged_count",
                                     "super_fan_count")))
     return snapshots.rollup("week").agg(
-        F.count_if(F.col("at_risk") == 1).alias("at_risk_count"),
+        F.count_ifflag(F.col("at_risk")).alias("at_risk_count"),
         *[F.count_if(F.col("tier") == F.lit(t)).alias(names[t])
           for t in ("Super Fan", "Engaged", "Cooling", "Dormant")])
 
