@@ -361,3 +361,45 @@ def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     log_path = os.path.join(new_run_dir(spark, "metric-log"), "metric_log")
     return ingest.ingest_metrics(spark, src.read_feed_landing(spark, tables_dir),
                                  src.read_metric_log_text(spark, tables_dir), log_path)
+
+
+# ---- streams -------------------------------------------------------------------
+
+def stream_season_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the snapshot stream over the landed signal files; return the snapshot table."""
+    from fanpulse.streaming.season_stream import run_season_stream
+    _prepare(spark)
+    run = new_run_dir(spark, "season-stream")
+    return run_season_stream(spark, src.table_path(tables_dir, "signals"),
+                             os.path.join(run, "state"), os.path.join(run, "checkpoint"))
+
+
+def stream_metric_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the metric stream over the landed feed files; return the rows it appended."""
+    from fanpulse.streaming.metric_stream import run_metric_stream
+    _prepare(spark)
+    run = new_run_dir(spark, "metric-stream")
+    return run_metric_stream(spark, src.table_path(tables_dir, "feed_landing"),
+                             src.read_metric_log_text(spark, tables_dir),
+                             os.path.join(run, "metric_log"), os.path.join(run, "checkpoint"))
+
+
+# ---- approximate variants and the flagship ---------------------------------------
+
+def approx_risk_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate weekly 25th percentile of stored scores from mergeable sketches."""
+    _prepare(spark)
+    return churn.approx_risk_threshold(src.read_snapshots(spark, tables_dir))
+
+
+def approx_engagement_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engagement scores with sketch-based approximate population ranks."""
+    _prepare(spark)
+    return scoring.approx_engagement_scores(src.read_signals(spark, tables_dir))
+
+
+def at_risk_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the season from raw signals, then list the latest week's at-risk members."""
+    _prepare(spark)
+    scored = season.score_season(src.read_signals(spark, tables_dir))
+    return reports.at_risk_current(scored, src.read_members(spark, tables_dir))

@@ -112,3 +112,21 @@ def risk_threshold(snapshots: DataFrame, q: float = config.RISK_PERCENTILE) -> D
     return (weeks.join(th, on="week", how="left")
             .select("week", F.col("threshold").alias("risk_threshold"),
                     F.coalesce(F.col("n_total"), F.lit(0)).cast("long").alias("n_scored")))
+
+
+# Relative rank accuracy of the approximate percentile sketches: rank error at
+# most n / APPROX_ACCURACY.
+APPROX_ACCURACY = 10000
+
+
+def approx_risk_threshold(snapshots: DataFrame, q: float = config.RISK_PERCENTILE) -> DataFrame:
+    """Approximate q-th percentile of each week's scores from mergeable sketches.
+
+    ``percentile_approx`` combines partial sketches map-side, so no week's
+    scores are ever sorted or gathered in one place.  The returned value is a
+    score of the week whose rank is within n / APPROX_ACCURACY of the target.
+    """
+    return snapshots.groupBy("week").agg(
+        F.percentile_approx("engagement_score", float(q) / 100.0, APPROX_ACCURACY)
+        .alias("approx_threshold"),
+        F.count("engagement_score").alias("n_scored"))

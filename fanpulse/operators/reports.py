@@ -117,7 +117,7 @@ def dashboard_counts(snapshots: DataFrame) -> DataFrame:
     names = dict(zip(config.TIERS, ("dormant_count", "cooling_count", "engaged_count",
                                     "super_fan_count")))
     return snapshots.rollup("week").agg(
-        F.count_ifflag(F.col("at_risk")).alias("at_risk_count"),
+        F.count_if(flag(F.col("at_risk"))).alias("at_risk_count"),
         *[F.count_if(F.col("tier") == F.lit(t)).alias(names[t])
           for t in ("Super Fan", "Engaged", "Cooling", "Dormant")])
 

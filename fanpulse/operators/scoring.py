@@ -139,3 +139,45 @@ def engagement_scores(signals: DataFrame, window: int = config.WINDOW,
     score = composite_score(ranked)
     return ranked.select("fan_id", "week", score.alias("engagement_score")).select(
         "fan_id", "week", "engagement_score", tier_of(F.col("engagement_score")).alias("tier"))
+
+
+# Quantile grid of the approximate ranks: boundaries at every 1/QUANTILE_STEPS.
+QUANTILE_STEPS = 400
+
+
+def approx_percentiles(means: DataFrame) -> DataFrame:
+    """Percentile ranks of the weekly means from per-week quantile sketches.
+
+    Per week and signal a mergeable sketch gives the values at quantiles
+    i / QUANTILE_STEPS.  A value's percentile is then read off the grid as the
+    mean of the shares of boundaries strictly below it and at or below it,
+    which tracks the average-rank percentile (ties included) to within about
+    100 / QUANTILE_STEPS points plus the sketch's rank error.  The grid is a
+    small table (weeks x QUANTILE_STEPS values) joined to the distinct values.
+    """
+    from fanpulse.operators.churn import APPROX_ACCURACY
+    fractions = [i / QUANTILE_STEPS for i in range(1, QUANTILE_STEPS + 1)]
+    out = means
+    for mean, pct in MEAN_TO_PCT.items():
+        grid = means.groupBy("week").agg(
+            F.percentile_approx(mean, fractions, APPROX_ACCURACY).alias("_grid"))
+        values = means.where(F.col(mean).isNotNull()).select("week", mean).distinct()
+        x = F.col(mean)
+        below = F.size(F.filter("_grid", lambda b: b < x))
+        at_or_below = F.size(F.filter("_grid", lambda b: b <= x))
+        looked_up = values.join(grid, on="week").select(
+            "week", mean, (F.lit(50.0) * (below + at_or_below) / F.lit(float(QUANTILE_STEPS)))
+            .alias(pct))
+        out = out.join(looked_up, on=["week", mean], how="left")
+    return out.select("fan_id", "week", *config.PCT_COLUMNS)
+
+
+def approx_engagement_scores(signals: DataFrame, window: int = config.WINDOW) -> DataFrame:
+    """Engagement scores and tiers from sketch-based approximate percentile ranks."""
+    means = materialize(recency_weighted_avg(signals, window))
+    pct = approx_percentiles(means)
+    wa, wd, wp = config.SCORE_WEIGHTS_TENTHS
+    a, d, p = [F.col(c) for c in config.PCT_COLUMNS]
+    score = (F.lit(wa / 10.0) * a + F.lit(wd / 10.0) * d + F.lit(wp / 10.0) * p)
+    return pct.select("fan_id", "week", score.alias("engagement_score")).select(
+        "fan_id", "week", "engagement_score", tier_of(F.col("engagement_score")).alias("tier"))
