@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fanpulse.functions.columns import iso_monday
 
@@ -24,7 +23,8 @@ def scan_metric_log(log_text: DataFrame) -> DataFrame:
     date_ok = F.col("week_start_date").rlike(DATE_TEXT)
     parsed_date = F.when(date_ok, F.try_to_date(F.col("week_start_date"), "yyyy-MM-dd"))
     value_ok = F.col("value").rlike(NUMBER_TEXT)
-    parsed_value = F.when(value_ok, F.trim(F.col("value")).try_cast("double"))
+    stripped = F.regexp_replace(F.col("value"), r"^\s+|\s+$", "")
+    parsed_value = F.when(value_ok, stripped.try_cast("double"))
     typed = log_text.select(parsed_date.alias("week_start_date"), "source", "metric_name",
                             parsed_value.alias("value"))
     finite = ~F.isnan(F.col("value")) & (F.abs(F.col("value")) != F.lit(float("inf")))
@@ -55,118 +55,124 @@ def pending_sources(landing: DataFrame, metric_log: DataFrame) -> DataFrame:
     return keys.join(logged, on=["week_start_date", "source"], how="left_anti")
 
 
-# Payload shapes: every element field read as a JSON string so the type of each
-# value can be checked (a number, not text or an object).
-EVENTS_SCHEMA = T.StructType([T.StructField("events", T.ArrayType(
-    T.MapType(T.StringType(), T.StringType())))])
-POINTS_SCHEMA = T.StructType([T.StructField("points", T.ArrayType(
-    T.MapType(T.StringType(), T.StringType())))])
-ITEMS_SCHEMA = T.StructType([T.StructField("items", T.ArrayType(
-    T.MapType(T.StringType(), T.StringType())))])
+NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+INTEGRAL_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 
+# Per source: the payload's list field and the element fields each metric needs.
+PAYLOAD_SHAPES = {
+    "seatgeek": ("events", ("score", "popularity"), True),
+    "google_trends": ("points", ("interest",), False),
+    "wikipedia_pageviews": ("items", ("views",), True),
+}
 
-def _is_object(payload: Column) -> Column:
-    """Payload text is a well-formed JSON object."""
-    parsed = F.try_parse_json(payload)
-    return parsed.isNotNull() & (F.schema_of_variant(parsed).startswith("OBJECT"))
 
-
-def _field_kind(payload: Column, field: str) -> Column:
-    """The JSON type of a top-level field of a payload object ("ARRAY", "VOID", ...)."""
-    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(payload), f"$.{field}", "variant"))
-
-
-def _numbers(elements: Column, field: str, integral: bool) -> Column:
-    """Each element's field as a number; NULL where it is missing, NULL or not numeric."""
-    pattern = r"^-?\d+$" if integral else r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-    cast_to = "long" if integral else "double"
+def _field_values(elements: Column, field: str, integral: bool) -> Column:
+    """Each element's field as a number; NULL where missing, JSON null or not numeric."""
+    kind = INTEGRAL_KIND if integral else NUMERIC_KIND
+    cast_to = "bigint" if integral else "double"
     return F.transform(elements, lambda e: F.when(
-        F.element_at(e, F.lit(field)).rlike(pattern),
-        F.element_at(e, F.lit(field)).try_cast(cast_to)))
-
-
-def _all_present(values: Column) -> Column:
-    return F.forall(values, lambda v: v.isNotNull())
-
-
-def parsed_landings(landing: DataFrame, source: str, field: str, schema: T.StructType,
-                    value_fields: dict[str, bool], absent_is_empty: bool) -> DataFrame:
-    """Landings of one source with their element values and whether each is good."""
-    rows = with_landing_week(landing.where(F.col("source") == source))
-    kind = _field_kind(F.col("payload"), field)
-    elements = F.from_json(F.col("payload"), schema).getField(field)
-    list_ok = kind.startswith("ARRAY") | (F.lit(absent_is_empty) & (kind.isNull()))
-    parsed = rows.select(
-        "week_start_date", "source", "landed_at", "fetch_status", "payload",
-        ((F.col("fetch_status") == "ok") & _is_object(F.col("payload"))
-         & F.coalesce(list_ok, F.lit(False))).alias("_shape_ok"),
-        F.coalesce(elements, F.array().cast(T.ArrayType(T.MapType(T.StringType(), T.StringType()))))
-        .alias("_elements"))
-    parsed = parsed.select(
-        "*", *[_numbers(F.col("_elements"), f, integral).alias(f) for f, integral in value_fields.items()])
+        F.schema_of_variant(F.try_variant_get(e, f"$.{field}", "variant")).rlike(kind),
+        F.try_variant_get(e, f"$.{field}", cast_to)))
+
+
+def _parse_source(rows: DataFrame, source: str) -> DataFrame:
+    """Landings of one source, each payload parsed once into its element values."""
+    field, needed, absent_is_empty = PAYLOAD_SHAPES[source]
+    v = F.col("_v")
+    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    present = F.try_variant_get(v, f"$.{field}", "variant").isNotNull()
+    elements = F.try_variant_get(v, f"$.{field}", "array<variant>")
+    list_ok = elements.isNotNull() | (F.lit(absent_is_empty) & ~present)
+    parsed = (rows.where(F.col("source") == source)
+              .withColumn("_v", F.try_parse_json(F.col("payload")))
+              .select("week_start_date", "source", "landed_at", "fetch_status", "payload",
+                      ((F.col("fetch_status") == "ok") & is_object & list_ok).alias("_shape_ok"),
+                      F.coalesce(elements, F.array().cast("array<variant>")).alias("_elements")))
+    values = {f: _field_values(F.col("_elements"), f, source == "wikipedia_pageviews")
+              for f in needed}
+    parsed = parsed.select("*", *[c.alias(f"_{f}") for f, c in values.items()])
     fields_ok = None
-    for f in value_fields:
-        ok = _all_present(F.col(f))
+    for f in needed:
+        ok = F.forall(F.col(f"_{f}"), lambda x: x.isNotNull())
         fields_ok = ok if fields_ok is None else fields_ok & ok
-    return parsed.withColumn("good", F.col("_shape_ok") & fields_ok) \
-        .withColumn("n_elements", F.size("_elements")).drop("_shape_ok", "_elements")
-
-
-def choose_landing(parsed: DataFrame, extra_condition: Column | None = None) -> DataFrame:
-    """Earliest good landing per week (ties: smaller payload text)."""
-    cond = F.col("good") if extra_condition is None else F.col("good") & extra_condition
+    n = F.size("_elements")
+    good = F.col("_shape_ok") & fields_ok & (F.lit(source != "google_trends") | (n > 0))
+    first = F.col(f"_{needed[0]}")
+    return parsed.select(
+        "week_start_date", "source", "landed_at", "fetch_status", "payload",
+        F.coalesce(good, F.lit(False)).alias("good"), n.alias("n_elements"),
+        (first.cast("array<double>") if source != "wikipedia_pageviews"
+         else F.lit(None).cast("array<double>")).alias("values_a"),
+        (F.col("_popularity") if source == "seatgeek"
+         else F.lit(None).cast("array<double>")).alias("values_b"),
+        (first if source == "wikipedia_pageviews"
+         else F.lit(None).cast("array<bigint>")).alias("views"))
+
+
+def parse_landings(landing: DataFrame) -> DataFrame:
+    """All landings of the three feeds, week-aligned, parsed once, with a good flag.
+
+    A landing is good when its status is ok, its payload is a JSON object whose
+    list field is a list (or, for events and page views, absent, meaning empty),
+    and every element carries a non-NULL number in each needed field (an
+    integer for page views); trends also need at least one point.
+    """
+    rows = with_landing_week(landing)
+    out = None
+    for source in PAYLOAD_SHAPES:
+        part = _parse_source(rows, source)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def choose_landing(parsed: DataFrame, source: str, need_elements: bool = False) -> DataFrame:
+    """Earliest good landing per week of one source (ties: smaller payload text)."""
+    cond = (F.col("source") == source) & F.col("good")
+    if need_elements:
+        cond = cond & (F.col("n_elements") > 0)
     ranked = parsed.where(cond).withColumn("_pick", F.row_number().over(
         Window.partitionBy("week_start_date").orderBy("landed_at", "payload")))
     return ranked.where(F.col("_pick") == 1).drop("_pick")
 
 
-def seatgeek_landings(landing: DataFrame) -> DataFrame:
-    return parsed_landings(landing, "seatgeek", "events", EVENTS_SCHEMA,
-                           {"score": False, "popularity": False}, absent_is_empty=True)
-
-
-def trends_landings(landing: DataFrame) -> DataFrame:
-    parsed = parsed_landings(landing, "google_trends", "points", POINTS_SCHEMA,
-                             {"interest": False}, absent_is_empty=False)
-    return parsed.withColumn("good", F.col("good") & (F.col("n_elements") > 0))
-
-
-def pageview_landings(landing: DataFrame) -> DataFrame:
-    return parsed_landings(landing, "wikipedia_pageviews", "items", ITEMS_SCHEMA,
-                           {"views": True}, absent_is_empty=True)
-
-
 def _mean(values: Column) -> Column:
     total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
     return total / F.size(values)
 
 
+def _parsed(landing_or_parsed: DataFrame) -> DataFrame:
+    if "good" in landing_or_parsed.columns:
+        return landing_or_parsed
+    return parse_landings(landing_or_parsed)
+
+
 def event_demand_weekly(landing: DataFrame) -> DataFrame:
     """Mean event score and popularity of the chosen ticketing landing per week."""
-    chosen = choose_landing(seatgeek_landings(landing), F.col("n_elements") > 0)
-    return chosen.select("week_start_date", _mean(F.col("score")).alias("avg_event_score"),
-                         _mean(F.col("popularity")).alias("avg_event_popularity"))
+    chosen = choose_landing(_parsed(landing), "seatgeek", need_elements=True)
+    return chosen.select("week_start_date", _mean(F.col("values_a")).alias("avg_event_score"),
+                         _mean(F.col("values_b")).alias("avg_event_popularity"))
 
 
 def search_interest_weekly(landing: DataFrame) -> DataFrame:
     """Mean hourly interest of the chosen trends landing, truncated toward zero."""
-    chosen = choose_landing(trends_landings(landing))
-    return chosen.select("week_start_date",
-                         F.when(_mean(F.col("interest")) >= 0, F.floor(_mean(F.col("interest"))))
-                         .otherwise(F.ceil(_mean(F.col("interest")))).cast("double")
-                         .alias("search_interest_score"))
+    chosen = choose_landing(_parsed(landing), "google_trends")
+    mean = _mean(F.col("values_a"))
+    truncated = F.when(mean >= 0, F.floor(mean)).otherwise(F.ceil(mean)).cast("double")
+    return chosen.select("week_start_date", truncated.alias("search_interest_score"))
 
 
 def pageviews_weekly(landing: DataFrame) -> DataFrame:
     """Total daily views of the chosen page-view landing; 0 without items."""
-    chosen = choose_landing(pageview_landings(landing))
+    chosen = choose_landing(_parsed(landing), "wikipedia_pageviews")
     total = F.aggregate(F.col("views"), F.lit(0).cast("long"), lambda acc, v: acc + v)
     return chosen.select("week_start_date", total.alias("pageview_count"))
 
 
 def landed_metrics(landing: DataFrame) -> DataFrame:
     """Long metric rows of every week's chosen landing of each source."""
-    demand = event_demand_weekly(landing).select(
+    parsed = _parsed(landing)
+    demand = event_demand_weekly(parsed)
+    demand = demand.select(
         "week_start_date", F.lit("seatgeek").alias("source"),
         F.explode(F.array(
             F.struct(F.lit("avg_event_popularity").alias("metric_name"),
@@ -174,11 +180,11 @@ def landed_metrics(landing: DataFrame) -> DataFrame:
             F.struct(F.lit("avg_event_score").alias("metric_name"),
                      F.col("avg_event_score").alias("value")))).alias("m"))
     demand = demand.select("week_start_date", "source", "m.metric_name", "m.value")
-    interest = search_interest_weekly(landing).select(
+    interest = search_interest_weekly(parsed).select(
         "week_start_date", F.lit("google_trends").alias("source"),
         F.lit("search_interest_score").alias("metric_name"),
         F.col("search_interest_score").alias("value"))
-    views = pageviews_weekly(landing).select(
+    views = pageviews_weekly(parsed).select(
         "week_start_date", F.lit("wikipedia_pageviews").alias("source"),
         F.lit("pageview_count").alias("metric_name"),
         F.col("pageview_count").cast("double").alias("value"))
@@ -187,20 +193,15 @@ def landed_metrics(landing: DataFrame) -> DataFrame:
 
 def source_status(landing: DataFrame, metric_log: DataFrame) -> DataFrame:
     """Per landed (week, source): pulled, skipped or failed, and rows it writes."""
-    keys = with_landing_week(landing).groupBy("week_start_date", "source").agg(
-        F.bool_and(F.col("fetch_status") == "no_credentials").alias("_no_credentials"))
-    cols = ["week_start_date", "source", "good"]
-    good = (seatgeek_landings(landing).select(*cols)
-            .unionByName(trends_landings(landing).select(*cols))
-            .unionByName(pageview_landings(landing).select(*cols))
-            .where(F.col("good")).groupBy("week_start_date", "source").agg(
-                F.lit(True).alias("_has_good")))
+    parsed = _parsed(landing)
+    keys = parsed.groupBy("week_start_date", "source").agg(
+        F.bool_and(F.col("fetch_status") == "no_credentials").alias("_no_credentials"),
+        F.bool_or(F.col("good")).alias("_has_good"))
     logged = logged_sources(metric_log).select("week_start_date", "source",
                                                F.lit(True).alias("_logged"))
-    metrics = landed_metrics(landing).groupBy("week_start_date", "source").agg(
+    metrics = landed_metrics(parsed).groupBy("week_start_date", "source").agg(
         F.count(F.lit(1)).alias("_rows"))
     joined = (keys.join(logged, ["week_start_date", "source"], "left")
-              .join(good, ["week_start_date", "source"], "left")
               .join(metrics, ["week_start_date", "source"], "left"))
     status = (F.when(F.col("_logged"), F.lit("skipped"))
               .when(F.col("_has_good"), F.lit("pulled"))

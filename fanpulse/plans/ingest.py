@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse import schemas
-from fanpulse.operators.feeds import new_metric_rows, scan_metric_log, source_status
+from fanpulse.operators.feeds import new_metric_rows, parse_landings, scan_metric_log, source_status
+from fanpulse.session import materialize
 
 
 class IngestFailed(RuntimeError):
@@ -37,8 +38,10 @@ def ingest_metrics(spark: SparkSession, landing: DataFrame, log_text: DataFrame
     existing = read_metric_log(spark, log_path)
     if log_text is not None:
         existing = scan_metric_log(log_text).unionByName(existing)
-    status = source_status(landing, existing).checkpoint()
-    rows = new_metric_rows(landing, existing).checkpoint()
+    parsed = materialize(parse_landings(landing))
+    existing = materialize(existing)
+    status = materialize(source_status(parsed, existing))
+    rows = materialize(new_metric_rows(parsed, existing))
     rows.write.mode("append").partitionBy("week_start_date", "source").parquet(log_path)
     if raise_on_failure and status.where("status = 'failed'").limit(1).count() > 0:
         raise IngestFailed("at least one week and source failed to ingest")

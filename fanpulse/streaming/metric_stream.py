@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse import schemas
-from fanpulse.operators.feeds import new_metric_rows, scan_metric_log
+from fanpulse.operators.feeds import new_metric_rows, parse_landings, scan_metric_log
 from fanpulse.plans.ingest import read_metric_log
 from fanpulse.session import materialize
 from fanpulse.streaming.season_stream import stream_glob
@@ -34,7 +34,8 @@ def start_metric_stream(spark: SparkSession, landing_path: str, log_text: DataFr
         existing = read_metric_log(spark, log_path)
         if log_text is not None:
             existing = scan_metric_log(log_text).unionByName(existing)
-        rows = materialize(new_metric_rows(batch, existing))
+        parsed = materialize(parse_landings(batch))
+        rows = materialize(new_metric_rows(parsed, existing))
         rows.write.mode("append").partitionBy("week_start_date", "source").parquet(log_path)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)

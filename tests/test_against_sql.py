@@ -9,7 +9,7 @@ import os
 import pytest
 
 from fanpulse import jobs
-from fanpulse.operators import reports_sql
+from fanpulse.operators import feeds_sql, reports_sql
 from fanpulse.plans import season_sql
 from fanpulse.testing import diff_frames, duckdb_frame
 
@@ -53,6 +53,15 @@ PAIRS = [
     ("gate_diagnostics", reports_sql.GATE_DIAGNOSTICS),
     ("detection_intervals", reports_sql.DETECTION_INTERVALS),
     ("detection_vs_chance", reports_sql.DETECTION_VS_CHANCE),
+    ("scan_metric_log", feeds_sql.SCAN_METRIC_LOG),
+    ("logged_sources", feeds_sql.LOGGED_SOURCES),
+    ("pending_sources", feeds_sql.PENDING_SOURCES),
+    ("event_demand_weekly", feeds_sql.EVENT_DEMAND_WEEKLY),
+    ("search_interest_weekly", feeds_sql.SEARCH_INTEREST_WEEKLY),
+    ("pageviews_weekly", feeds_sql.PAGEVIEWS_WEEKLY),
+    ("external_metrics_wide", feeds_sql.EXTERNAL_METRICS_WIDE),
+    ("ingest_metrics", feeds_sql.INGEST_STATUS),
+    ("stream_metric_log", feeds_sql.NEW_METRIC_ROWS),
 ]
 
 AT_RISK_NOW = ("WITH" + season_sql.SEASON_SNAPSHOTS.split("WITH", 1)[1].rsplit("SELECT", 1)[0]
