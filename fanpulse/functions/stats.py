@@ -36,7 +36,12 @@ def rank_sum_exact_cdf(n1: int, n2: int, u: float) -> float:
     top = int(math.floor(u))
     if top < 0:
         return 0.0
-    degree = min(top, m * big)
+    if top >= m * big:
+        return 1.0
+    if top > m * big - 1 - top:
+        # P(U <= u) = 1 - P(U <= m*big - u - 1) by the symmetry of U.
+        return 1.0 - rank_sum_exact_cdf(n1, n2, m * big - 1 - top)
+    degree = top
     coef = np.zeros(degree + 1)
     coef[0] = 1.0
     for i in range(1, m + 1):
@@ -46,16 +51,36 @@ def rank_sum_exact_cdf(n1: int, n2: int, u: float) -> float:
         for residue in range(min(i, degree + 1)):
             coef[residue::i] = np.cumsum(coef[residue::i])
     total = math.comb(n1 + n2, m)
-    return float(min(1.0, coef.sum() / total))
+    if total < 2 ** 1000:
+        return float(min(1.0, coef.sum() / float(total)))
+    log_total = math.lgamma(n1 + n2 + 1) - math.lgamma(m + 1) - math.lgamma(n1 + n2 - m + 1)
+    return float(min(1.0, math.exp(math.log(coef.sum()) - log_total)))
+
+
+# Largest polynomial degree evaluated exactly (the coefficients of U's
+# distribution up to the observed value, at most half of n1 * n2 by symmetry).
+EXACT_DEGREE_LIMIT = 1 << 24
+
+
+def rank_sum_normal_cdf(n1: int, n2: int, u: float) -> float:
+    """Continuity-corrected normal approximation of P(U <= u) without ties."""
+    s = math.sqrt(n1 * n2 * (n1 + n2 + 1) / 12.0)
+    return 0.5 * math.erfc(-((u - n1 * n2 / 2.0 + 0.5) / s) / math.sqrt(2.0))
 
 
 @F.pandas_udf(T.DoubleType())
 def exact_rank_sum_p(n1: pd.Series, n2: pd.Series, u: pd.Series) -> pd.Series:
-    """Exact lower-tail p-value of the Mann-Whitney U (small sample, no ties)."""
+    """Exact lower-tail p-value of the Mann-Whitney U (small sample, no ties).
+
+    Rows with a NULL input give NULL, so callers pass NULLs for groups that
+    take the normal branch (a pandas UDF runs on every row, also under when()).
+    """
     out = []
     for a, b, c in zip(n1, n2, u):
         if pd.isna(a) or pd.isna(b) or pd.isna(c):
             out.append(None)
+        elif min(int(a) * int(b) - float(c), float(c)) > EXACT_DEGREE_LIMIT:
+            out.append(rank_sum_normal_cdf(int(a), int(b), float(c)))
         else:
             out.append(rank_sum_exact_cdf(int(a), int(b), float(c)))
     return pd.Series(out, dtype="float64")

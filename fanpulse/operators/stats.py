@@ -69,8 +69,8 @@ def cohort_rank_test(snapshots: DataFrame, members: DataFrame) -> DataFrame:
         F.when(both, u).alias("u_statistic"),
         F.when(both & ~exact & (s2 > 0), (u - n1 * n2 / 2.0 + 0.5) / F.sqrt(s2)).alias("_z"),
         (both & exact).alias("_exact"), (both & ~exact & (s2 <= 0)).alias("_flat"))
-    p = (F.when(F.col("_exact"), exact_rank_sum_p(F.col("n_planted"), F.col("n_rest"),
-                                                   F.col("u_statistic")))
+    exact_in = [F.when(F.col("_exact"), F.col(c)) for c in ("n_planted", "n_rest", "u_statistic")]
+    p = (F.when(F.col("_exact"), exact_rank_sum_p(*exact_in))
          .when(F.col("_flat"), F.lit(1.0))
          .when(F.col("_z").isNotNull(), normal_cdf(F.col("_z"))))
     weeks = snapshots.select("week").distinct()
