@@ -15,7 +15,7 @@ from fanpulse.operators.ranking import order_statistic, value_positions
 
 # Scores are percentile-based and lie in (0, 100]; these bucket the rank work.
 SCORE_RANGE = (0.0, 100.0)
-SCORE_BUCKETS = 1000
+SCORE_BUCKETS = 250
 
 
 def _drop_indicator(score: str) -> Column:

@@ -36,7 +36,7 @@ def bucket_of(value: Column, lo: float, hi: float, n_buckets: int) -> Column:
 
 def value_positions(df: DataFrame, keys: list[str], value: str,
                     counts: dict[str, Column] | None = None,
-                    lo: float = 0.0, hi: float = 1.0, n_buckets: int = 1024) -> DataFrame:
+                    lo: float = 0.0, hi: float = 1.0, n_buckets: int = 256) -> DataFrame:
     """Per group and distinct non-NULL ``value``: counts equal, below and in total.
 
     ``counts`` maps an output prefix to a per-row integer weight (default
@@ -123,7 +123,7 @@ def order_statistic(positions: DataFrame, keys: list[str], value: str,
 
 
 def ordered_row_numbers(df: DataFrame, value: str, tiebreak: list[str],
-                        lo: float, hi: float, n_buckets: int = 1024) -> DataFrame:
+                        lo: float, hi: float, n_buckets: int = 256) -> DataFrame:
     """Adds ``position``: 1-based row number by ``value`` ascending (NULLs last), then ``tiebreak``.
 
     The global numbering is built from per-bucket offsets, so rows are

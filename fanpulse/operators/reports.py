@@ -174,16 +174,25 @@ def sample_members(snapshots: DataFrame, n: int = 8, seed: int = 0) -> DataFrame
 
 
 def cohort_signal_trend(signals: DataFrame, members: DataFrame) -> DataFrame:
-    """Weekly mean attendance of the planted cohort against everyone else."""
+    """Weekly mean attendance of the planted cohort against everyone else.
+
+    Signal rows are first summed per (fan_id, week), combined map-side, so a
+    member with many rows per week reaches the cohort join as one row.
+    """
     cohort = member_keys(members).where(F.col("is_planted_churn")).select(
         "fan_id", F.lit(True).alias("_in_cohort"))
-    rows = (signals.where(F.col("week") >= 1)
-            .select("fan_id", "week", nan_to_null(F.col("attendance_signal")).alias("a"))
-            .join(cohort, on="fan_id", how="left"))
+    a = nan_to_null(F.col("attendance_signal"))
+    per_member = (signals.where(F.col("week") >= 1).groupBy("fan_id", "week")
+                  .agg(F.sum(a).alias("_sum"), F.count(a).alias("_n")))
+    rows = per_member.join(cohort, on="fan_id", how="left")
     planted = F.coalesce(F.col("_in_cohort"), F.lit(False))
-    return rows.groupBy("week").agg(
-        F.avg(F.when(planted, F.col("a"))).alias("planted_churn"),
-        F.avg(F.when(~planted, F.col("a"))).alias("everyone_else"))
+    grouped = rows.groupBy("week").agg(
+        F.sum(F.when(planted, F.col("_sum"))).alias("_ps"), F.sum(F.when(planted, F.col("_n"))).alias("_pn"),
+        F.sum(F.when(~planted, F.col("_sum"))).alias("_es"), F.sum(F.when(~planted, F.col("_n"))).alias("_en"))
+    return grouped.select(
+        "week",
+        F.when(F.col("_pn") > 0, F.col("_ps") / F.col("_pn")).alias("planted_churn"),
+        F.when(F.col("_en") > 0, F.col("_es") / F.col("_en")).alias("everyone_else"))
 
 
 def cohort_momentum(snapshots: DataFrame, members: DataFrame) -> DataFrame:

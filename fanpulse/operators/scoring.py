@@ -98,7 +98,7 @@ def _with_rank_counts(means: DataFrame, n_buckets: int) -> DataFrame:
     return out
 
 
-def percentile_ranks(means: DataFrame, n_buckets: int = 1024) -> DataFrame:
+def percentile_ranks(means: DataFrame, n_buckets: int = 256) -> DataFrame:
     """Percentile rank (100 x average rank / n) of each mean within its week."""
     ranked = _with_rank_counts(means, n_buckets)
     return ranked.select(
@@ -128,7 +128,7 @@ def composite_score(ranked: DataFrame) -> Column:
 
 
 def engagement_scores(signals: DataFrame, window: int = config.WINDOW,
-                      n_buckets: int = 1024, weeks: tuple[int, int] | None = None) -> DataFrame:
+                      n_buckets: int = 256, weeks: tuple[int, int] | None = None) -> DataFrame:
     """Score and tier of every member in every week from raw signal rows.
 
     The weekly means feed three rank passes and the final join, so they are

@@ -65,11 +65,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write an intermediate result once to the shared folder and cut its lineage.
+    """Write an intermediate result once to the shared folder and read it back.
 
     Used where one result feeds several branches of a plan (which would
-    otherwise recompute it per branch) and where a long lineage should not be
-    replayed after an executor is lost.  A reliable checkpoint, never a local one.
+    otherwise recompute it per branch) and to cut a long lineage, so a lost
+    executor does not replay it.  The result is a Parquet table in a new
+    folder below ``spark.checkpoint.dir``; columnar, compressed and prunable,
+    it is cheaper to write and read than a row checkpoint.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "fanpulse-stages", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
