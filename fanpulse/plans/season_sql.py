@@ -14,7 +14,7 @@ valid AS (
          CASE WHEN isnan(attendance_signal) THEN NULL ELSE attendance_signal END AS a,
          CASE WHEN isnan(digital_signal) THEN NULL ELSE digital_signal END AS d,
          CASE WHEN isnan(purchase_signal) THEN NULL ELSE purchase_signal END AS p
-  FROM signals WHERE week >= 1),
+  FROM {signals} WHERE week >= 1),
 top AS (SELECT max(week) AS last_week FROM valid),
 expanded AS (
   SELECT fan_id, week AS src, a, d, p,
@@ -97,11 +97,11 @@ SELECT fan_id, CAST(target AS INTEGER) AS week, src AS source_week,
 FROM rows
 """
 
-RECENCY_WEIGHTED_AVG = "WITH" + _WINDOW_ROWS.format(window=6) + "," + _MEANS + """
+RECENCY_WEIGHTED_AVG = "WITH" + _WINDOW_ROWS.format(window=6, signals="signals") + "," + _MEANS + """
 SELECT fan_id, week, am AS attendance_mean, dm AS digital_mean, pm AS purchase_mean FROM means
 """
 
-PERCENTILE_RANKS = "WITH" + _WINDOW_ROWS.format(window=6) + "," + _MEANS + "," + _RANKS + """
+PERCENTILE_RANKS = "WITH" + _WINDOW_ROWS.format(window=6, signals="signals") + "," + _MEANS + "," + _RANKS + """
 SELECT fan_id, week,
   CASE WHEN am IS NULL THEN NULL ELSE 50.0::DOUBLE * ra / na END AS attendance_pct,
   CASE WHEN dm IS NULL THEN NULL ELSE 50.0::DOUBLE * rd / nd END AS digital_pct,
@@ -109,10 +109,10 @@ SELECT fan_id, week,
 FROM ranks
 """
 
-ENGAGEMENT_SCORES = ("WITH" + _WINDOW_ROWS.format(window=6) + "," + _MEANS + "," + _RANKS + ","
+ENGAGEMENT_SCORES = ("WITH" + _WINDOW_ROWS.format(window=6, signals="signals") + "," + _MEANS + "," + _RANKS + ","
                      + _SCORES + "SELECT fan_id, week, engagement_score, tier FROM tiered")
 
-SEASON_SNAPSHOTS = ("WITH" + _WINDOW_ROWS.format(window=6) + "," + _MEANS + "," + _RANKS + ","
+SEASON_SNAPSHOTS = ("WITH" + _WINDOW_ROWS.format(window=6, signals="signals") + "," + _MEANS + "," + _RANKS + ","
                     + _SCORES + "," + _FLAGS.format(q=25, src="tiered")
                     + "SELECT fan_id, week, engagement_score, tier, at_risk FROM flagged")
 
@@ -159,3 +159,61 @@ SELECT s.fan_id, s.week,
   s.received_at
 FROM signals s LEFT JOIN starts st ON s.fan_id = st.fan_id
 """
+
+
+def _streak_cte(k: int, src: str, q: float) -> str:
+    """At-risk flags for streak length k and percentile q over the rows of ``src``."""
+    lags = ", ".join(f"lag(week, {i}) OVER w AS w{i}, lag(engagement_score, {i}) OVER w AS s{i}"
+                     for i in range(1, k + 1)) or "NULL AS unused"
+    conds = ["engagement_score IS NOT NULL"]
+    for i in range(1, k + 1):
+        prev = "engagement_score" if i == 1 else f"s{i - 1}"
+        conds += [f"w{i} = week - {i}", f"s{i} IS NOT NULL", f"{prev} < s{i}"]
+    return f"""
+thresholds AS (
+  SELECT week, quantile_cont(engagement_score, {q} / 100.0) AS threshold FROM {src} GROUP BY week),
+lagged AS (SELECT s.*, {lags} FROM {src} s WINDOW w AS (PARTITION BY fan_id ORDER BY week)),
+flagged AS (
+  SELECT l.fan_id, l.week, COALESCE({" AND ".join(conds)} AND engagement_score <= t.threshold, FALSE) AS at_risk
+  FROM lagged l LEFT JOIN thresholds t USING (week))
+"""
+
+
+def _detection(flags: str) -> str:
+    """Weekly detection metrics of a flag table against the labelled cohort."""
+    return f"""
+dim AS (SELECT DISTINCT fan_id, is_planted_churn = 1 AS planted, decline_start_week FROM members),
+labelled AS (
+  SELECT f.week, f.at_risk,
+    COALESCE(d.planted AND d.decline_start_week IS NOT NULL AND f.week >= d.decline_start_week, FALSE) AS truth
+  FROM {flags} f JOIN dim d USING (fan_id)),
+counts AS (
+  SELECT week, count(*) FILTER (WHERE at_risk AND truth) AS tp, count(*) FILTER (WHERE at_risk AND NOT truth) AS fp,
+         count(*) FILTER (WHERE NOT at_risk AND truth) AS fn
+  FROM labelled GROUP BY week),
+ratios AS (
+  SELECT week, tp + fp AS n_flagged, tp AS true_positives, fp AS false_positives, fn AS false_negatives,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END::DOUBLE AS precision,
+         CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END::DOUBLE AS recall
+  FROM counts)
+SELECT *, CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END::DOUBLE AS f1
+FROM ratios
+"""
+
+
+def _season(window: int, k: int, q: float, signals: str) -> str:
+    return ("WITH" + _WINDOW_ROWS.format(window=window, signals=signals) + "," + _MEANS + ","
+            + _RANKS + "," + _SCORES + "," + _streak_cte(k, "tiered", q))
+
+
+_INJECTED = "(" + INJECT_DECLINE + ")"
+
+INJECTED_DECLINE_BACKTEST = (_season(6, 3, 25.0, _INJECTED) + ", "
+                             + _detection("flagged").lstrip())
+
+# One block per (window, streak length, percentile) of the default grid.
+RULE_PARAMETER_SWEEP = "\nUNION ALL\n".join(
+    f"SELECT CAST({w} AS INTEGER) AS window, CAST({k} AS INTEGER) AS decline_weeks, "
+    f"CAST({q} AS DOUBLE) AS risk_percentile, * FROM ("
+    + _season(w, k, q, "signals") + ", " + _detection("flagged").lstrip() + ")"
+    for w in (4, 6, 8) for k in (2, 3, 4) for q in (20.0, 25.0, 30.0))

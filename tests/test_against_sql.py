@@ -27,6 +27,8 @@ PAIRS = [
     ("decline_streak", season_sql.DECLINE_STREAK),
     ("risk_threshold", season_sql.RISK_THRESHOLD),
     ("inject_decline", season_sql.INJECT_DECLINE),
+    ("injected_decline_backtest", season_sql.INJECTED_DECLINE_BACKTEST),
+    ("rule_parameter_sweep", season_sql.RULE_PARAMETER_SWEEP),
     ("member_dimension", reports_sql.MEMBER_DIMENSION),
     ("key_violations", reports_sql.KEY_VIOLATIONS),
     ("typed_snapshots", reports_sql.TYPED_SNAPSHOTS),
