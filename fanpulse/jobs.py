@@ -403,3 +403,9 @@ def at_risk_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     _prepare(spark)
     scored = season.score_season(src.read_signals(spark, tables_dir))
     return reports.at_risk_current(scored, src.read_members(spark, tables_dir))
+
+
+def signal_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member-weeks delivered more than once with different signal values."""
+    _prepare(spark)
+    return quality.signal_restatements(src.read_signals(spark, tables_dir))

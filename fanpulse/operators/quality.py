@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.functions.columns import flag, normalized_plan
+from fanpulse import config
+from fanpulse.functions.columns import flag, nan_to_null, normalized_plan
 
 
 def member_dimension(members: DataFrame) -> DataFrame:
@@ -58,3 +59,24 @@ def key_violations(members: DataFrame, snapshots: DataFrame, signals: DataFrame)
                               null_week.alias("week"), "n_rows"))
     return dup_members.unionByName(dup_snapshots).unionByName(orphan_snapshots) \
         .unionByName(orphan_signals)
+
+
+def signal_restatements(signals: DataFrame) -> DataFrame:
+    """Member-weeks whose signals were delivered more than once with different values.
+
+    One row per (fan_id, valid week) having at least two distinct value triples
+    (NaN and NULL count as missing): how many rows were delivered, how many
+    distinct triples, and the first and last arrival.  Exact repeats alone are
+    not restatements.  Distinct triples are formed by a first aggregation that
+    is combined map-side, so a member with many rows per week stays cheap.
+    """
+    values = [nan_to_null(F.col(c)).alias(c) for c in config.SIGNAL_COLUMNS]
+    rows = signals.where(F.col("week").isNotNull() & (F.col("week") >= 1)).select(
+        "fan_id", "week", *values, "received_at")
+    triples = rows.groupBy("fan_id", "week", *config.SIGNAL_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last"))
+    per_week = triples.groupBy("fan_id", "week").agg(
+        F.sum("_rows").alias("n_deliveries"), F.count(F.lit(1)).alias("n_versions"),
+        F.min("_first").alias("first_received_at"), F.max("_last").alias("last_received_at"))
+    return per_week.where(F.col("n_versions") > 1)

@@ -276,3 +276,19 @@ SELECT k.week, CASE WHEN hits <= 0 THEN 1.0 ELSE least(1.0, COALESCE(tail.p, 0.0
        CASE WHEN draws * big_k = 0 THEN NULL ELSE hits / (draws * big_k::DOUBLE / big_n) END AS lift
 FROM k LEFT JOIN tail USING (week)
 """
+
+SIGNAL_RESTATEMENTS = """
+WITH r AS (
+  SELECT fan_id, week,
+         CASE WHEN isnan(attendance_signal) THEN NULL ELSE attendance_signal END AS a,
+         CASE WHEN isnan(digital_signal) THEN NULL ELSE digital_signal END AS d,
+         CASE WHEN isnan(purchase_signal) THEN NULL ELSE purchase_signal END AS p, received_at
+  FROM signals WHERE week >= 1)
+SELECT fan_id, week, count(*) AS n_deliveries,
+       count(DISTINCT (COALESCE(CAST(a AS VARCHAR), 'null'), COALESCE(CAST(d AS VARCHAR), 'null'),
+                       COALESCE(CAST(p AS VARCHAR), 'null'))) AS n_versions,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM r GROUP BY fan_id, week
+HAVING count(DISTINCT (COALESCE(CAST(a AS VARCHAR), 'null'), COALESCE(CAST(d AS VARCHAR), 'null'),
+                       COALESCE(CAST(p AS VARCHAR), 'null'))) > 1
+"""

@@ -31,6 +31,7 @@ PAIRS = [
     ("rule_parameter_sweep", season_sql.RULE_PARAMETER_SWEEP),
     ("member_dimension", reports_sql.MEMBER_DIMENSION),
     ("key_violations", reports_sql.KEY_VIOLATIONS),
+    ("signal_restatements", reports_sql.SIGNAL_RESTATEMENTS),
     ("typed_snapshots", reports_sql.TYPED_SNAPSHOTS),
     ("latest_week_rows", reports_sql.LATEST_WEEK_ROWS),
     ("score_trend", reports_sql.SCORE_TREND),
