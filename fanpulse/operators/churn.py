@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from fanpulse import config
 from fanpulse.operators.ranking import order_statistic, value_positions
 
-# Scores are percentile-based and lie in (0, 100]; these bucket the rank work.
-SCORE_RANGE = (0.0, 100.0)
-SCORE_BUCKETS = 250
+# Value buckets of the score rank work (split over the scores' own range).
+SCORE_BUCKETS = 256
 
 
 def _drop_indicator(score: str) -> Column:
@@ -47,9 +46,7 @@ def decline_streak(scores: DataFrame, k: int = config.DECLINE_WEEKS,
 
 def score_positions(scores: DataFrame, score: str = "engagement_score",
                     keys: tuple[str, ...] = ("week",), counts: dict | None = None) -> DataFrame:
-    lo, hi = SCORE_RANGE
-    return value_positions(scores, list(keys), score, counts=counts, lo=lo, hi=hi,
-                           n_buckets=SCORE_BUCKETS)
+    return value_positions(scores, list(keys), score, counts=counts, n_buckets=SCORE_BUCKETS)
 
 
 def risk_gate(scores: DataFrame, q: float = config.RISK_PERCENTILE,

@@ -27,25 +27,41 @@ from pyspark.sql import functions as F
 BUCKET = "_value_bucket"
 
 
-def bucket_of(value: Column, lo: float, hi: float, n_buckets: int) -> Column:
-    """Monotone bucket index of a value: equal-width over [lo, hi], ends open."""
-    width = (hi - lo) / n_buckets
-    raw = F.floor((value - F.lit(lo)) / F.lit(width))
-    return F.least(F.greatest(raw, F.lit(-1)), F.lit(n_buckets)).cast("int")
+def bucket_of(value: Column, lo, hi, n_buckets: int) -> Column:
+    """Monotone bucket index of a value: equal-width over [lo, hi], ends open.
+
+    ``lo`` and ``hi`` are numbers or scalar columns; an empty range puts every
+    value in bucket 0.
+    """
+    lo, hi = F.lit(lo) if not isinstance(lo, Column) else lo, F.lit(hi) if not isinstance(hi, Column) else hi
+    raw = F.floor((value - lo) * F.lit(float(n_buckets)) / (hi - lo))
+    bucket = F.least(F.greatest(raw, F.lit(-1)), F.lit(n_buckets)).cast("int")
+    return F.when(hi > lo, bucket).otherwise(F.lit(0))
+
+
+def value_range(df: DataFrame, value: str) -> tuple[Column, Column]:
+    """Smallest and largest value of a column, as scalar subqueries Spark runs once."""
+    bounds = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def value_positions(df: DataFrame, keys: list[str], value: str,
                     counts: dict[str, Column] | None = None,
-                    lo: float = 0.0, hi: float = 1.0, n_buckets: int = 256) -> DataFrame:
+                    lo=None, hi=None, n_buckets: int = 256) -> DataFrame:
     """Per group and distinct non-NULL ``value``: counts equal, below and in total.
 
     ``counts`` maps an output prefix to a per-row integer weight (default
     ``{"n": 1}``).  For each prefix ``c`` the result has ``c_equal`` (weight of
     rows with this value), ``c_below`` (weight of rows of the group with a
     strictly smaller value) and ``c_total`` (weight of the group).
+
+    Buckets split [lo, hi] evenly; by default that is the column's own range,
+    read by a scalar subquery, so the split adapts to the data.
     """
     counts = counts or {"n": F.lit(1)}
     names = list(counts)
+    if lo is None or hi is None:
+        lo, hi = value_range(df, value)
     vals = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value)
             .agg(*[F.sum(w.cast("long")).alias(f"{c}_equal") for c, w in counts.items()])
@@ -123,12 +139,14 @@ def order_statistic(positions: DataFrame, keys: list[str], value: str,
 
 
 def ordered_row_numbers(df: DataFrame, value: str, tiebreak: list[str],
-                        lo: float, hi: float, n_buckets: int = 256) -> DataFrame:
+                        lo=None, hi=None, n_buckets: int = 256) -> DataFrame:
     """Adds ``position``: 1-based row number by ``value`` ascending (NULLs last), then ``tiebreak``.
 
     The global numbering is built from per-bucket offsets, so rows are
     numbered inside their value bucket in parallel instead of in one task.
     """
+    if lo is None or hi is None:
+        lo, hi = value_range(df, value)
     bucket = F.when(F.col(value).isNull(), F.lit(n_buckets + 1)).otherwise(
         bucket_of(F.col(value), lo, hi, n_buckets))
     rows = df.withColumn(BUCKET, bucket)

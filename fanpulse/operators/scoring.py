@@ -89,7 +89,7 @@ def _with_rank_counts(means: DataFrame, n_buckets: int) -> DataFrame:
     """Attach, per signal mean, twice its average rank and the week's count."""
     out = means
     for mean in config.MEAN_COLUMNS:
-        pos = value_positions(means, ["week"], mean, lo=0.0, hi=1.0, n_buckets=n_buckets)
+        pos = value_positions(means, ["week"], mean, n_buckets=n_buckets)
         pos = pos.select(
             "week", mean,
             (2 * F.col("n_below") + F.col("n_equal") + 1).alias(f"_{mean}_r2"),

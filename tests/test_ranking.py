@@ -40,3 +40,15 @@ def test_ordered_row_numbers_match_window(spark):
     want = df.withColumn("position", F.row_number().over(
         Window.orderBy(F.col("v").asc_nulls_last(), "id")))
     assert sorted(got.select("id", "position").collect()) == sorted(want.select("id", "position").collect())
+
+
+def test_derived_range_and_single_value_groups(spark):
+    rows = [(1, 5.0), (1, 5.0), (2, -3.0), (2, 1e9), (2, 7.5), (3, None)]
+    df = spark.createDataFrame(rows, "week int, v double")
+    two = value_positions(df, ["week"], "v", n_buckets=4)
+    one = positions_by_window(df, ["week"], "v")
+    cols = ["week", "v", "n_equal", "n_below", "n_total"]
+    assert sorted(two.select(cols).collect()) == sorted(one.select(cols).collect())
+    same = spark.createDataFrame([(1, 2.0), (1, 2.0)], "week int, v double")
+    assert [tuple(r) for r in value_positions(same, ["week"], "v").select(
+        "n_equal", "n_below", "n_total").collect()] == [(2, 0, 2)]
