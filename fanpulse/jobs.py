@@ -409,3 +409,59 @@ def signal_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member-weeks delivered more than once with different signal values."""
     _prepare(spark)
     return quality.signal_restatements(src.read_signals(spark, tables_dir))
+
+
+# ---- operator-level jobs ---------------------------------------------------------
+
+def risk_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored score sits at or below its week's 25th percentile."""
+    _prepare(spark)
+    return churn.stored_risk_gate(src.read_snapshots(spark, tables_dir))
+
+
+def tier_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tier of each stored score by the bands, beside the stored tier."""
+    _prepare(spark)
+    return reports.tier_buckets(src.read_snapshots(spark, tables_dir))
+
+
+def tag_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal rows labelled Planted Churn or Everyone Else."""
+    _prepare(spark)
+    return reports.tag_cohort(src.read_signals(spark, tables_dir), src.read_members(spark, tables_dir))
+
+
+def ordered_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten weekly plan segments with the lowest mean score."""
+    _prepare(spark)
+    report = reports.engagement_by_plan(src.read_snapshots(spark, tables_dir),
+                                        src.read_members(spark, tables_dir))
+    return reports.ordered_preview(report, ["avg_engagement_score", "week", "plan_tier"], n=10)
+
+
+def iso_week_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing's labelled date with the Monday of its ISO week."""
+    _prepare(spark)
+    return feeds.iso_week_start(src.read_feed_landing(spark, tables_dir))
+
+
+def completed_week_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last completed week before each landing, as yyyyMMdd bounds."""
+    _prepare(spark)
+    return feeds.completed_week_range(src.read_feed_landing(spark, tables_dir))
+
+
+def normalize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly event demand reshaped into long metric rows."""
+    _prepare(spark)
+    wide = feeds.event_demand_weekly(src.read_feed_landing(spark, tables_dir))
+    return feeds.normalize_metrics(wide, "seatgeek", ["avg_event_popularity", "avg_event_score"])
+
+
+def member_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the member table as CSV and read it back with the declared schema."""
+    from fanpulse.plans import keyed
+    _prepare(spark)
+    path = os.path.join(new_run_dir(spark, "members-csv"), "members")
+    keyed.write_members_csv(src.read_members(spark, tables_dir), path)
+    return keyed.read_members_csv(spark, path)

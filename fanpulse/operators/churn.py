@@ -127,3 +127,9 @@ def approx_risk_threshold(snapshots: DataFrame, q: float = config.RISK_PERCENTIL
         F.percentile_approx("engagement_score", float(q) / 100.0, APPROX_ACCURACY)
         .alias("approx_threshold"),
         F.count("engagement_score").alias("n_scored"))
+
+
+def stored_risk_gate(snapshots: DataFrame, q: float = config.RISK_PERCENTILE) -> DataFrame:
+    """Whether each stored score is at or below its week's q-th percentile."""
+    scores = snapshots.select("fan_id", "week", "engagement_score")
+    return risk_gate(scores, q).select("fan_id", "week", "engagement_score", "in_risk_gate")

@@ -231,3 +231,26 @@ def external_metrics_wide(metric_log: DataFrame) -> DataFrame:
     wide = per_metric.groupBy("week_start_date").pivot("metric_name", names).agg(F.first("v"))
     weeks = metric_log.select("week_start_date").distinct()
     return weeks.join(wide, on="week_start_date", how="left").select("week_start_date", *names)
+
+
+def iso_week_start(landing: DataFrame) -> DataFrame:
+    """Each landing's labelled date with the Monday of its ISO week."""
+    return landing.select("source", "landed_at", F.col("week_start_date").alias("labelled_date"),
+                          iso_monday(F.col("week_start_date")).alias("week_start_date"))
+
+
+def completed_week_range(landing: DataFrame) -> DataFrame:
+    """Per landing: the last completed week before it landed, Monday and Sunday as yyyyMMdd."""
+    landed_day = F.to_date(F.col("landed_at"))
+    monday = F.date_sub(iso_monday(landed_day), 7)
+    return landing.select(
+        "source", "landed_at", monday.alias("week_start_date"),
+        F.date_format(monday, "yyyyMMdd").alias("start_yyyymmdd"),
+        F.date_format(F.date_add(monday, 6), "yyyyMMdd").alias("end_yyyymmdd"))
+
+
+def normalize_metrics(wide: DataFrame, source: str, metric_columns: list[str]) -> DataFrame:
+    """Named metric columns of (week_start_date, ...) rows as long rows with double values."""
+    return wide.unpivot("week_start_date", metric_columns, "metric_name", "value").select(
+        "week_start_date", F.lit(source).alias("source"), "metric_name",
+        F.col("value").cast("double").alias("value"))

@@ -126,3 +126,21 @@ SELECT w.week_start_date,
   (SELECT v FROM one WHERE one.week_start_date = w.week_start_date AND metric_name = 'pageview_count') AS pageview_count
 FROM (SELECT DISTINCT week_start_date FROM m) w
 """
+
+ISO_WEEK_START = """
+SELECT source, landed_at, week_start_date AS labelled_date,
+       CAST(date_trunc('week', week_start_date) AS DATE) AS week_start_date
+FROM feed_landing
+"""
+
+COMPLETED_WEEK_RANGE = """
+SELECT source, landed_at,
+  CAST(date_trunc('week', CAST(landed_at AS DATE)) AS DATE) - 7 AS week_start_date,
+  strftime(CAST(date_trunc('week', CAST(landed_at AS DATE)) AS DATE) - 7, '%Y%m%d') AS start_yyyymmdd,
+  strftime(CAST(date_trunc('week', CAST(landed_at AS DATE)) AS DATE) - 1, '%Y%m%d') AS end_yyyymmdd
+FROM feed_landing
+"""
+
+NORMALIZE_METRICS = "WITH" + _LANDINGS + _METRICS + """
+SELECT * FROM metrics WHERE source = 'seatgeek'
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse import config
-from fanpulse.functions.columns import flag, lifetime_value, normalized_plan
+from fanpulse.functions.columns import flag, lifetime_value, normalized_plan, tier_of
 from fanpulse.functions.columns import nan_to_null
 from fanpulse.operators.quality import member_keys
 from fanpulse.operators.ranking import ordered_row_numbers
@@ -208,3 +208,28 @@ def cohort_momentum(snapshots: DataFrame, members: DataFrame) -> DataFrame:
             .select("week", "mean_delta",
                     F.coalesce(F.col("n_falling"), F.lit(0)).cast("long").alias("n_falling"),
                     F.coalesce(F.col("n_deltas"), F.lit(0)).cast("long").alias("n_deltas")))
+
+
+def tier_buckets(snapshots: DataFrame) -> DataFrame:
+    """Tier of each stored score by the right-closed bands, beside the stored tier."""
+    return snapshots.select(
+        "fan_id", "week", "engagement_score", F.col("tier").alias("stored_tier"),
+        tier_of(F.col("engagement_score")).alias("tier"))
+
+
+def tag_cohort(signals: DataFrame, members: DataFrame) -> DataFrame:
+    """Signal rows labelled "Planted Churn" or "Everyone Else" (unknown members: the latter)."""
+    cohort = member_keys(members).where(F.col("is_planted_churn")).select(
+        "fan_id", F.lit(True).alias("_in_cohort"))
+    return signals.join(cohort, on="fan_id", how="left").select(
+        *signals.columns,
+        F.when(F.col("_in_cohort"), F.lit("Planted Churn")).otherwise(F.lit("Everyone Else"))
+        .alias("cohort"))
+
+
+def ordered_preview(report: DataFrame, order: list, n: int = 10, last: bool = False) -> DataFrame:
+    """First (or last) n rows of a report in the given order; a top-n, not a full sort."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    if last:
+        cols = [c.desc_nulls_first() for c in cols]
+    return report.orderBy(*cols).limit(n)

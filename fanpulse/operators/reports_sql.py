@@ -292,3 +292,29 @@ FROM r GROUP BY fan_id, week
 HAVING count(DISTINCT (COALESCE(CAST(a AS VARCHAR), 'null'), COALESCE(CAST(d AS VARCHAR), 'null'),
                        COALESCE(CAST(p AS VARCHAR), 'null'))) > 1
 """
+
+RISK_GATE = """
+WITH t AS (SELECT week, quantile_cont(engagement_score, 0.25) AS threshold FROM snapshots GROUP BY week)
+SELECT s.fan_id, s.week, s.engagement_score, COALESCE(s.engagement_score <= t.threshold, FALSE) AS in_risk_gate
+FROM snapshots s JOIN t USING (week)
+"""
+
+TIER_BUCKETS = """
+SELECT fan_id, week, engagement_score, tier AS stored_tier,
+  CASE WHEN engagement_score IS NULL THEN NULL WHEN engagement_score <= 25 THEN 'Dormant'
+       WHEN engagement_score <= 50 THEN 'Cooling' WHEN engagement_score <= 75 THEN 'Engaged'
+       ELSE 'Super Fan' END AS tier
+FROM snapshots
+"""
+
+TAG_COHORT = """
+SELECT s.*, CASE WHEN s.fan_id IN (SELECT fan_id FROM members WHERE is_planted_churn = 1)
+                 THEN 'Planted Churn' ELSE 'Everyone Else' END AS cohort
+FROM signals s
+"""
+
+ORDERED_PREVIEW = f"""
+SELECT * FROM ({ENGAGEMENT_BY_PLAN}) ORDER BY avg_engagement_score NULLS LAST, week, plan_tier NULLS LAST LIMIT 10
+"""
+
+MEMBER_CSV_ROUNDTRIP = "SELECT * FROM members"

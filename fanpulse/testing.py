@@ -38,7 +38,10 @@ def _cell(value, digits: int):
     if isinstance(value, bool):
         return value
     if isinstance(value, float):
-        return round(value, digits) + 0.0
+        value = round(value, digits) + 0.0
+        return int(value) if value.is_integer() and abs(value) < 2 ** 53 else value
+    if isinstance(value, int):
+        return value
     if isinstance(value, pd.Timestamp):
         return value.tz_convert(None) if value.tzinfo else value
     if hasattr(value, "isoformat") and not isinstance(value, str):

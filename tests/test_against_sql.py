@@ -56,6 +56,14 @@ PAIRS = [
     ("gate_diagnostics", reports_sql.GATE_DIAGNOSTICS),
     ("detection_intervals", reports_sql.DETECTION_INTERVALS),
     ("detection_vs_chance", reports_sql.DETECTION_VS_CHANCE),
+    ("risk_gate", reports_sql.RISK_GATE),
+    ("tier_buckets", reports_sql.TIER_BUCKETS),
+    ("tag_cohort", reports_sql.TAG_COHORT),
+    ("ordered_preview", reports_sql.ORDERED_PREVIEW),
+    ("member_csv_roundtrip", reports_sql.MEMBER_CSV_ROUNDTRIP),
+    ("iso_week_start", feeds_sql.ISO_WEEK_START),
+    ("completed_week_range", feeds_sql.COMPLETED_WEEK_RANGE),
+    ("normalize_metrics", feeds_sql.NORMALIZE_METRICS),
     ("scan_metric_log", feeds_sql.SCAN_METRIC_LOG),
     ("logged_sources", feeds_sql.LOGGED_SOURCES),
     ("pending_sources", feeds_sql.PENDING_SOURCES),

@@ -121,3 +121,18 @@ def test_sample_is_seeded_sized_and_partition_independent(spark, data_root):
     assert a == b and len(a) == 5 and a != c
     total = snaps.select("fan_id").distinct().count()
     assert sample_members(snaps, n=total + 10, seed=1).count() == total
+
+
+def test_append_keyed_refuses_repeated_keys(spark, scratch):
+    import pytest
+    from fanpulse.plans.keyed import DuplicateKeyError, append_keyed
+    path = os.path.join(scratch, "keyed")
+    first = spark.createDataFrame([(1, 1, 10.0), (1, 2, 20.0)], "fan_id long, week int, s double")
+    append_keyed(spark, first, path, ["fan_id", "week"])
+    with pytest.raises(DuplicateKeyError):
+        append_keyed(spark, spark.createDataFrame([(1, 2, 99.0)], first.schema), path, ["fan_id", "week"])
+    with pytest.raises(DuplicateKeyError):
+        append_keyed(spark, spark.createDataFrame([(2, 1, 1.0), (2, 1, 1.0)], first.schema), path,
+                     ["fan_id", "week"])
+    append_keyed(spark, spark.createDataFrame([(2, 1, 5.0)], first.schema), path, ["fan_id", "week"])
+    assert spark.read.parquet(path).count() == 3
