@@ -14,7 +14,8 @@ from fanpulse.streaming.season_stream import run_season_stream, start_season_str
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 def test_season_rerun_replaces_the_table(spark, data_root, scratch):
@@ -136,3 +137,14 @@ def test_append_keyed_refuses_repeated_keys(spark, scratch):
                      ["fan_id", "week"])
     append_keyed(spark, spark.createDataFrame([(2, 1, 5.0)], first.schema), path, ["fan_id", "week"])
     assert spark.read.parquet(path).count() == 3
+
+
+def test_published_views_equal_the_reports(spark, data_root, scratch):
+    from fanpulse.operators import reports
+    d = os.path.join(data_root, "odd")
+    members, snaps = src.read_members(spark, d), src.read_snapshots(spark, d)
+    publish.publish_tables(spark, members, snaps, scratch, namespace="fp_views")
+    assert _rows(spark.table("fp_views.v_engagement_trend")) == _rows(reports.score_trend(snaps))
+    assert _rows(spark.table("fp_views.v_tier_by_plan")) == _rows(reports.engagement_by_plan(snaps, members))
+    assert _rows(spark.table("fp_views.v_at_risk_current")) == _rows(
+        reports.at_risk_current(snaps, members).select("fan_id", "engagement_score", "tier"))
