@@ -10,7 +10,7 @@ from fanpulse.operators.reports import sample_members
 from fanpulse.plans import export, ingest, publish, season
 from fanpulse.sources import tables as src
 from fanpulse.streaming.metric_stream import run_metric_stream
-from fanpulse.streaming.season_stream import run_season_stream, start_season_stream
+from fanpulse.streaming.season_stream import start_season_stream
 
 
 def _rows(df):
