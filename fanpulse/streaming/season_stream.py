@@ -75,7 +75,12 @@ def start_season_stream(spark: SparkSession, landing_path: str, state_dir: str,
     stream = reader.parquet(stream_glob(landing_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rescore_batch(spark, batch, batch_id, state_dir, window, decline_weeks, risk_percentile)
+        # The batch feeds the history, the quarantine and the changed-week scan.
+        batch.persist()
+        try:
+            rescore_batch(spark, batch, batch_id, state_dir, window, decline_weeks, risk_percentile)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
