@@ -52,3 +52,27 @@ def test_derived_range_and_single_value_groups(spark):
     same = spark.createDataFrame([(1, 2.0), (1, 2.0)], "week int, v double")
     assert [tuple(r) for r in value_positions(same, ["week"], "v").select(
         "n_equal", "n_below", "n_total").collect()] == [(2, 0, 2)]
+
+
+def test_positions_property_against_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    value = st.one_of(st.none(), st.sampled_from([0.0, 0.5, 1.0, -2.0, 1e6]),
+                      st.floats(min_value=-10, max_value=10, allow_nan=False))
+    rows = st.lists(st.tuples(st.integers(1, 3), value), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows, st.integers(1, 9))
+    def check(data, buckets):
+        df = spark.createDataFrame(data, "week int, v double")
+        got = {(r.week, r.v): (r.n_equal, r.n_below, r.n_total)
+               for r in value_positions(df, ["week"], "v", n_buckets=buckets).collect()}
+        want = {}
+        for week in {w for w, _ in data}:
+            vals = [v for w, v in data if w == week and v is not None]
+            for v in set(vals):
+                want[(week, v)] = (vals.count(v), sum(1 for x in vals if x < v), len(vals))
+        assert got == want
+
+    check()
