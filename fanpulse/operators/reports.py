@@ -228,8 +228,10 @@ def tag_cohort(signals: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def ordered_preview(report: DataFrame, order: list, n: int = 10, last: bool = False) -> DataFrame:
-    """First (or last) n rows of a report in the given order; a top-n, not a full sort."""
+    """First (or last) n rows of a report ordered ascending with NULLs last.
+
+    Runs as a top-n (each task keeps its n best before the merge), not a full sort.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    if last:
-        cols = [c.desc_nulls_first() for c in cols]
+    cols = [c.desc_nulls_first() if last else c.asc_nulls_last() for c in cols]
     return report.orderBy(*cols).limit(n)

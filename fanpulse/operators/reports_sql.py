@@ -314,7 +314,7 @@ FROM signals s
 """
 
 ORDERED_PREVIEW = f"""
-SELECT * FROM ({ENGAGEMENT_BY_PLAN}) ORDER BY avg_engagement_score NULLS LAST, week, plan_tier NULLS LAST LIMIT 10
+SELECT * FROM ({ENGAGEMENT_BY_PLAN}) ORDER BY avg_engagement_score NULLS LAST, week NULLS LAST, plan_tier NULLS LAST LIMIT 10
 """
 
 MEMBER_CSV_ROUNDTRIP = "SELECT * FROM members"
