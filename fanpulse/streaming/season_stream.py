@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fanpulse import config, schemas
 from fanpulse.operators.quality import signal_quarantine
@@ -42,6 +43,7 @@ def rescore_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     history_path = os.path.join(state_dir, "signal_history")
     quarantine_path = os.path.join(state_dir, "signal_quarantine")
     snapshot_path = os.path.join(state_dir, "snapshots")
+    previous_last = _last_week(spark, history_path, batch_id)
 
     (batch.where(valid_week(F.col("week"))).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -53,6 +55,9 @@ def rescore_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
     first_changed = batch.where(valid_week(F.col("week"))).agg(F.min("week")).first()[0]
     if first_changed is None:
         return
+    if previous_last is not None:
+        # Weeks after the previous last week were never scored, also those without rows.
+        first_changed = min(first_changed, previous_last + 1)
     history = spark.read.schema(schemas.SIGNALS).parquet(history_path)
     reach = history_weeks_needed(window, decline_weeks)
     needed = history.where(F.col("week") >= F.lit(max(first_changed - reach, 1)))
@@ -63,6 +68,18 @@ def rescore_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
                          replace_all=False)
 
 
+def _last_week(spark: SparkSession, history_path: str, batch_id: int):
+    """Largest week in the signal history written by earlier batches (None if none)."""
+    try:
+        with_batch = T.StructType(schemas.SIGNALS.fields + [T.StructField("batch_id", T.LongType())])
+        history = spark.read.schema(with_batch).parquet(history_path)
+        return history.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("week")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
 def start_season_stream(spark: SparkSession, landing_path: str, state_dir: str,
                         checkpoint_dir: str, window: int = config.WINDOW,
                         decline_weeks: int = config.DECLINE_WEEKS,

@@ -148,3 +148,18 @@ def test_published_views_equal_the_reports(spark, data_root, scratch):
     assert _rows(spark.table("fp_views.v_tier_by_plan")) == _rows(reports.engagement_by_plan(snaps, members))
     assert _rows(spark.table("fp_views.v_at_risk_current")) == _rows(
         reports.at_risk_current(snaps, members).select("fan_id", "engagement_score", "tier"))
+
+
+def test_season_stream_scores_gap_weeks_after_a_new_last_week(spark, scratch):
+    rows = [(1, 1, 0.5, 0.5, 0.5), (2, 1, 0.2, 0.3, 0.4), (1, 3, 0.1, 0.9, 0.5)]
+    schema = "fan_id long, week int, attendance_signal double, digital_signal double, purchase_signal double"
+    df = spark.createDataFrame(rows, schema).withColumn("received_at", F.current_timestamp())
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    pq.write_table(df.where("week = 1").toArrow(), os.path.join(landing, "landing-001.parquet"))
+    pq.write_table(df.where("week = 3").toArrow(), os.path.join(landing, "landing-002.parquet"))
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    start_season_stream(spark, landing, state, ckpt, files_per_batch=1).awaitTermination()
+    got = season.read_snapshot_table(spark, os.path.join(state, "snapshots"))
+    assert _rows(got) == _rows(season.score_season(df))
+    assert {r.week for r in got.collect()} == {1, 2, 3}
