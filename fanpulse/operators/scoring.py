@@ -25,13 +25,6 @@ def valid_week(week: Column) -> Column:
     return week.isNotNull() & (week >= 1)
 
 
-def valid_signals(signals: DataFrame) -> DataFrame:
-    """Rows with a usable week (not NULL, at least 1); NaN signals become NULL."""
-    return (signals.where(valid_week(F.col("week")))
-            .select("fan_id", "week",
-                    *[nan_to_null(F.col(c)).alias(c) for c in config.SIGNAL_COLUMNS]))
-
-
 def last_week(valid: DataFrame) -> Column:
     """The largest valid week, as a scalar subquery evaluated once by Spark."""
     return valid.select(F.max("week")).scalar()
