@@ -92,3 +92,15 @@ def test_metric_log_drops_unreadable_rows(spark):
     df = spark.createDataFrame(rows, "week_start_date string, source string, metric_name string, value string")
     got = [tuple(r) for r in feeds.scan_metric_log(df).collect()]
     assert got == [(dt.date(2025, 6, 2), "google_trends", "search_interest_score", 33.0)]
+
+
+def test_wide_metrics_null_on_conflict_and_repeats_once(spark):
+    w = dt.date(2025, 6, 2)
+    log = spark.createDataFrame(
+        [(w, "seatgeek", "avg_event_score", 0.5), (w, "seatgeek", "avg_event_score", 0.5),
+         (w, "google_trends", "search_interest_score", 30.0), (w, "google_trends", "search_interest_score", 31.0),
+         (w, "other", "unknown_metric", 1.0), (dt.date(2025, 6, 9), "other", "unknown_metric", 2.0)],
+        "week_start_date date, source string, metric_name string, value double")
+    got = {r.week_start_date: r for r in feeds.external_metrics_wide(log).collect()}
+    assert got[w].avg_event_score == 0.5 and got[w].search_interest_score is None
+    assert got[w].pageview_count is None and got[dt.date(2025, 6, 9)].avg_event_score is None

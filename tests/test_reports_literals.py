@@ -58,3 +58,20 @@ def test_planted_decline_starts_reduced(spark):
     assert [got[w].attendance_signal for w in (5, 6, 7)] == pytest.approx([100.0, 85.0, 72.25])
     assert got[7].digital_signal is None and got[7].purchase_signal != got[7].purchase_signal
     assert len(got) == 3
+
+
+def test_key_violations_and_population(spark):
+    from fanpulse.operators.quality import key_violations
+    members = spark.createDataFrame([(1, 3, "club", 0.5, 1, 4), (1, 3, "club", 0.5, 1, 4),
+                                     (2, 3, "standard", 0.5, 0, None)], MEMBERS)
+    snaps = spark.createDataFrame([(1, 1, 50.0, "Cooling", 0), (7, 1, 50.0, "Cooling", 0),
+                                   (7, 2, None, None, 0)], SNAPS)
+    signals = spark.createDataFrame([(7, None, 0.1, 0.1, 0.1, None), (7, 1, 0.1, 0.1, 0.1, None),
+                                     (2, 1, 0.1, 0.1, 0.1, None)],
+                                    "fan_id long, week int, attendance_signal double, digital_signal double, "
+                                    "purchase_signal double, received_at timestamp")
+    got = sorted(tuple(r) for r in key_violations(members, snaps, signals).collect())
+    assert got == [("members", "duplicate_key", 1, None, 2), ("signals", "orphan", 7, None, 2),
+                   ("snapshots", "orphan", 7, 1, 1), ("snapshots", "orphan", 7, 2, 1)]
+    summary = reports.population_summary(members, snaps, signals).first()
+    assert tuple(summary) == (2, 1, 2, 2, 3, 3)
