@@ -75,3 +75,23 @@ def test_key_violations_and_population(spark):
                    ("snapshots", "orphan", 7, 1, 1), ("snapshots", "orphan", 7, 2, 1)]
     summary = reports.population_summary(members, snaps, signals).first()
     assert tuple(summary) == (2, 1, 2, 2, 3, 3)
+
+
+def test_at_risk_order_nulls_last_ties_by_id(spark):
+    members = spark.createDataFrame([(i, 3, "premium", 0.5, 0, None) for i in (1, 2, 3)], MEMBERS)
+    snaps = spark.createDataFrame([(3, 2, 10.0, "Dormant", 1), (1, 2, 10.0, "Dormant", 1),
+                                   (2, 2, None, None, 1), (4, 2, 5.0, "Dormant", 1),
+                                   (5, 2, 1.0, "Dormant", 0), (6, 1, 1.0, "Dormant", 1)], SNAPS)
+    got = [(r.position, r.fan_id, r.clv) for r in
+           reports.at_risk_current(snaps, members).orderBy("position").collect()]
+    assert got == [(1, 4, None), (2, 1, 1500.0), (3, 3, 1500.0), (4, 2, None)]
+
+
+def test_dashboard_and_value_season_rows(spark):
+    members = spark.createDataFrame([(1, 3, "standard", 0.5, 0, None)], MEMBERS)
+    snaps = spark.createDataFrame([(1, 1, 10.0, "Dormant", 1), (1, 2, 60.0, "Engaged", 0),
+                                   (8, 2, 60.0, "engaged", 0)], SNAPS)
+    counts = {r.week: tuple(r)[1:] for r in reports.dashboard_counts(snaps).collect()}
+    assert counts == {1: (1, 0, 0, 0, 1), 2: (0, 0, 1, 0, 0), None: (1, 0, 1, 0, 1)}
+    value = {r.week: tuple(r)[1:] for r in reports.value_at_risk(snaps, members).collect()}
+    assert value == {1: (500.0, 500.0, 1), 2: (10000.0, 0.0, 1), None: (10500.0, 500.0, 2)}
