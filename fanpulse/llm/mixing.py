@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.llm.texts import WORD
+from fanpulse.session import materialize
 
 NEWTON_STEPS = 40
 MAX_TILT = 500.0
@@ -74,11 +75,14 @@ def _solve_tilt(sizes: Column, target: Column, mean: Column, max_copies: int) ->
             high = F.when(m["sum"] < target, state["high"]).otherwise(state["tilt"])
             newton = state["tilt"] - F.try_divide(m["sum"] - target, m["slope"])
             inside = (newton > low) & (newton < high)
+            solved = F.abs(m["sum"] - target) <= 1e-9 * target
             return F.struct(low.alias("low"), high.alias("high"),
-                            F.when(inside, newton).otherwise((low + high) / 2).alias("tilt"))
-        return F.transform(F.array(moments(state["tilt"])), move)[0]
+                            F.when(solved, state["tilt"]).when(inside, newton).otherwise((low + high) / 2).alias("tilt"),
+                            solved.alias("solved"))
+        return F.when(state["solved"], state).otherwise(F.transform(F.array(moments(state["tilt"])), move)[0])
 
-    start = F.struct(F.lit(-MAX_TILT).alias("low"), F.lit(MAX_TILT).alias("high"), F.lit(0.0).alias("tilt"))
+    start = F.struct(F.lit(-MAX_TILT).alias("low"), F.lit(MAX_TILT).alias("high"), F.lit(0.0).alias("tilt"),
+                     F.lit(False).alias("solved"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, step, lambda s: s["tilt"])
 
 
@@ -112,7 +116,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
     sized = docs.select("doc_id", "source",
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     sized = sized.withColumn("hash", F.xxhash64(F.col("doc_id")))
-    sized = sized.withColumn("bucket", F.pmod("hash", F.lit(spread)).cast("int"))
+    sized = materialize(sized.withColumn("bucket", F.pmod("hash", F.lit(spread)).cast("int")))
     # A third of the corpus may share one source and size: rows are counted per bucket first.
     cells = sized.groupBy("source", "size", "bucket").agg(F.count(F.lit(1)).alias("cell_n"))
     groups = cells.groupBy("source", "size").agg(F.sum("cell_n").cast("double").alias("n"))
@@ -121,9 +125,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
         F.sum(F.when(F.col("size") > 0, F.col("n"))).alias("worded"),
         F.sort_array(F.collect_list(F.when(F.col("size") > 0, F.struct(
             F.col("size").cast("double").alias("size"), "n"))), asc=False).alias("sizes"))
-    tilted = (target_tokens(sources, weights, max_copies)
-              .withColumn("mean", F.coalesce(F.try_divide("source_size", "worded"), F.lit(1.0)))
-              .withColumn("tilt", _solve_tilt(F.col("sizes"), F.col("target"), F.col("mean"), max_copies)))
+    targets = (target_tokens(sources, weights, max_copies)
+               .withColumn("mean", F.coalesce(F.try_divide("source_size", "worded"), F.lit(1.0))))
+    # Written once: the optimizer would otherwise solve the tilt anew for every size.
+    tilted = materialize(targets.withColumn(
+        "tilt", _solve_tilt(F.col("sizes"), F.col("target"), F.col("mean"), max_copies)))
     rated = tilted.withColumn("rated", F.transform("sizes", lambda s: F.struct(
         s["size"].alias("size"), s["n"].alias("n"),
         _rate(s["size"], F.col("tilt"), F.col("mean"), max_copies).alias("rate"))))
@@ -138,8 +144,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
                .join(plan, F.col("source").eqNullSafe(F.col("p_source")) & (F.col("size") == F.col("p_size")))
                .select("p_source", "p_size", F.col("bucket").alias("p_bucket"), "each",
                        (F.col("extra") - F.col("offset")).alias("extra")))
-    totals = target_tokens(sources.drop("sizes", "worded"), weights, max_copies).select(
-        F.col("source").alias("t_source"), "source_size", "target")
+    totals = tilted.select(F.col("source").alias("t_source"), "source_size", "target")
     in_cell = Window.partitionBy("source", "size", "bucket").orderBy("hash", "doc_id")
     return (sized.withColumn("position", F.row_number().over(in_cell))
             .join(offsets, F.col("source").eqNullSafe(F.col("p_source")) & (F.col("size") == F.col("p_size"))
