@@ -94,20 +94,20 @@ class HiddenMarkov:
             state /= state.sum(axis=1, keepdims=True)
             ahead[t] = state
         moves, behind = np.zeros((states, states)), np.ones((count, states))
-        uses = np.zeros(self.emit.shape)
         for t in range(steps - 1, -1, -1):
             chance = ahead[t] * behind
             chance /= chance.sum(axis=1, keepdims=True)
-            real = symbols[:, t] >= 0
-            for k in range(states):
-                uses[:, k] += np.bincount(symbols[real, t], chance[real, k], len(uses))
             if t:
                 after = emitted[:, t] * behind
                 reached = (ahead[t - 1] @ self.move * after).sum(axis=1, keepdims=True)
-                weighted = np.where(real[:, None], ahead[t - 1] / reached, 0)
+                weighted = np.where(symbols[:, t, None] >= 0, ahead[t - 1] / reached, 0)
                 moves += weighted.T @ after * self.move
                 behind = after @ self.move.T
                 behind /= behind.sum(axis=1, keepdims=True)
+            ahead[t] = chance
+        real = symbols.T >= 0
+        read, chances = symbols.T[real], ahead[real]
+        uses = np.stack([np.bincount(read, chances[:, k], len(self.emit)) for k in range(states)], axis=1)
         return uses, moves
 
 
@@ -260,10 +260,16 @@ def score_texts(docs: DataFrame, key_folds: int = 10, held_out_fold: int = 0, st
         frequent = known.value[0].frequent
         for batch in batches:
             for first, part in slices(batch["text"]):
+                words, counts, sizes = [], [], []
+                for text in part:
+                    found = Counter([word for word in lower_words(text) if word not in frequent])
+                    words += found.keys()
+                    counts += found.values()
+                    sizes.append(len(found))
                 ids = batch["doc_id"].to_numpy()[first:first + len(part)]
-                found = [(doc_id, crc32(text), word, count) for doc_id, text in zip(ids, part)
-                         for word, count in Counter(lower_words(text)).items() if word not in frequent]
-                yield pd.DataFrame(found, columns=["doc_id", "print", "word", "n"])
+                yield pd.DataFrame({"doc_id": np.repeat(ids, sizes),
+                                    "print": np.repeat(np.array([crc32(text) for text in part], np.int64), sizes),
+                                    "word": words, "n": counts})
 
     scored = materialize(texts.mapInPandas(
         score, "doc_id long, held_out boolean, print long, n_tokens long, known long, frequent_log double, "
