@@ -15,10 +15,10 @@ def _lowest(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Map every linked node to the smallest node reachable from it.
+    """Map every node that can reach a smaller one to the smallest node it reaches.
 
     ``links`` has long columns a and b, in any order, repeats and self-links
-    allowed.  Returns node and component for every node with a link to another.
+    allowed.  Returns node and component; the smallest node of a component has no row.
 
     Alternates two steps until the links no longer change: every node hands its
     larger neighbours to its smallest one, then every node hands its smaller
