@@ -40,6 +40,9 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if "status" in result.columns and result.where("status = 'failed'").limit(1).count():
+        # Schedulers see a failed feed by the exit code; what could be ingested has been.
+        raise SystemExit(1)
 
 
 if __name__ == "__main__":

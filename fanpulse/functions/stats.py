@@ -7,6 +7,7 @@ week or group), never on fact rows.  Spark SQL has no erfc or log-gamma.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,48 +25,49 @@ def normal_cdf(z: pd.Series) -> pd.Series:
     return pd.Series(normal_cdf_values(z.to_numpy(dtype="float64")))
 
 
+@lru_cache(maxsize=None)
+def _partition_series(parts: int) -> tuple[int, list[int]]:
+    """(period, N) with N(q) / (1 - q^period)^(parts + 1) = 1 / ((1 - q) prod_{i=1..parts} (1 - q^i)).
+
+    The coefficient of q^t counts the partitions of 0..t into at most ``parts`` parts.
+    """
+    period = math.lcm(*range(1, parts + 1))
+    series = [1] + [0] * (period * (parts + 1) - 1)
+    for step in (1, *range(1, parts + 1)):
+        # Multiply by (1 - q^period) / (1 - q^step).
+        for i in range(step, len(series)):
+            series[i] += series[i - step]
+        for i in range(len(series) - 1, period - 1, -1):
+            series[i] -= series[i - period]
+    return period, series
+
+
 def rank_sum_exact_cdf(n1: int, n2: int, u: float) -> float:
     """P(U <= u) for the Mann-Whitney U of a sample of n1 against n2 without ties.
 
-    Under random labelling the number of orderings with U = j is the number of
-    partitions of j into at most m = min(n1, n2) parts each at most M = max(n1, n2):
-    the coefficients of the Gaussian binomial [m+M choose m] in q, built as
-    prod_{i=1..m} (1 - q^(M+i)) / (1 - q^i) and truncated at degree u.
+    With m the smaller and M the larger size, the orderings with U <= u number the
+    coefficient of q^u in prod_{i=1..m} (1 - q^(M+i)) / ((1 - q) prod_{i=1..m} (1 - q^i)).
+    The numerator has at most 2^m terms and the rest is periodic up to binomial
+    factors, so the cost depends on m alone, never on the population.
     """
     m, big = min(n1, n2), max(n1, n2)
-    top = int(math.floor(u))
+    top = math.floor(u)
     if top < 0:
         return 0.0
     if top >= m * big:
         return 1.0
-    if top > m * big - 1 - top:
-        # P(U <= u) = 1 - P(U <= m*big - u - 1) by the symmetry of U.
-        return 1.0 - rank_sum_exact_cdf(n1, n2, m * big - 1 - top)
-    degree = top
-    coef = np.zeros(degree + 1)
-    coef[0] = 1.0
+    shifts = {0: 1}
     for i in range(1, m + 1):
-        shift = big + i
-        if shift <= degree:
-            coef[shift:] = coef[shift:] - coef[:degree + 1 - shift]
-        for residue in range(min(i, degree + 1)):
-            coef[residue::i] = np.cumsum(coef[residue::i])
-    total = math.comb(n1 + n2, m)
-    if total < 2 ** 1000:
-        return float(min(1.0, coef.sum() / float(total)))
-    log_total = math.lgamma(n1 + n2 + 1) - math.lgamma(m + 1) - math.lgamma(n1 + n2 - m + 1)
-    return float(min(1.0, math.exp(math.log(coef.sum()) - log_total)))
-
-
-# Largest polynomial degree evaluated exactly (the coefficients of U's
-# distribution up to the observed value, at most half of n1 * n2 by symmetry).
-EXACT_DEGREE_LIMIT = 1 << 24
-
-
-def rank_sum_normal_cdf(n1: int, n2: int, u: float) -> float:
-    """Continuity-corrected normal approximation of P(U <= u) without ties."""
-    s = math.sqrt(n1 * n2 * (n1 + n2 + 1) / 12.0)
-    return 0.5 * math.erfc(-((u - n1 * n2 / 2.0 + 0.5) / s) / math.sqrt(2.0))
+        for shift, sign in list(shifts.items()):
+            if shift + big + i <= top:
+                shifts[shift + big + i] = shifts.get(shift + big + i, 0) - sign
+    period, series = _partition_series(m)
+    orderings = 0
+    for shift, sign in shifts.items():
+        left = top - shift
+        orderings += sign * sum(series[j] * math.comb((left - j) // period + m, m)
+                                for j in range(left % period, min(left + 1, len(series)), period))
+    return orderings / math.comb(n1 + n2, m)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -79,8 +81,6 @@ def exact_rank_sum_p(n1: pd.Series, n2: pd.Series, u: pd.Series) -> pd.Series:
     for a, b, c in zip(n1, n2, u):
         if pd.isna(a) or pd.isna(b) or pd.isna(c):
             out.append(None)
-        elif min(int(a) * int(b) - float(c), float(c)) > EXACT_DEGREE_LIMIT:
-            out.append(rank_sum_normal_cdf(int(a), int(b), float(c)))
         else:
             out.append(rank_sum_exact_cdf(int(a), int(b), float(c)))
     return pd.Series(out, dtype="float64")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fanpulse import schemas
 from fanpulse.operators import churn, feeds, quality, reports, scoring, stats, validation
 from fanpulse.plans import backtest, export, ingest, publish, season, summary
-from fanpulse.session import apply_job_conf, new_run_dir
+from fanpulse.session import apply_job_conf, materialize, new_run_dir
 from fanpulse.sources import tables as src
 
 
@@ -42,7 +42,7 @@ def recency_weighted_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
 def percentile_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly population percentile ranks of the signal means."""
     _prepare(spark)
-    means = scoring.recency_weighted_avg(src.read_signals(spark, tables_dir))
+    means = materialize(scoring.recency_weighted_avg(src.read_signals(spark, tables_dir)))
     return scoring.percentile_ranks(means)
 
 
@@ -52,22 +52,25 @@ def engagement_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.engagement_scores(src.read_signals(spark, tables_dir))
 
 
-def season_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the whole season, write quarantine and snapshot tables, return the snapshots."""
+def season_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **rule) -> DataFrame:
+    """Score the whole season, write quarantine and snapshot tables, return the snapshots.
+
+    ``rule`` takes window, decline_weeks and risk_percentile.
+    """
     _prepare(spark)
-    out = new_run_dir(spark, "season")
-    return season.run_season(spark, src.read_signals(spark, tables_dir), out)
+    return season.run_season(spark, src.read_signals(spark, tables_dir),
+                             out_dir or new_run_dir(spark, "season"), **rule)
 
 
-def advance_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the latest valid week alone and write it into a snapshot table."""
+def advance_week(spark: SparkSession, tables_dir: str, table: str | None = None, **rule) -> DataFrame:
+    """Score the latest valid week alone and write it into the snapshot table at ``table``."""
     _prepare(spark)
     signals = src.read_signals(spark, tables_dir)
     week = signals.where(scoring.valid_week(F.col("week"))).agg(F.max("week")).first()[0]
-    table = os.path.join(new_run_dir(spark, "advance"), "snapshots")
+    table = table or os.path.join(new_run_dir(spark, "advance"), "snapshots")
     if week is None:
         return spark.createDataFrame([], schemas.SNAPSHOTS)
-    return season.advance_week(spark, signals, table, int(week))
+    return season.advance_week(spark, signals, table, int(week), **rule)
 
 
 def signal_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,12 +358,23 @@ def external_metrics_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
         feeds.scan_metric_log(src.read_metric_log_text(spark, tables_dir)))
 
 
-def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold the landed payloads into a metric log; report each week and source."""
+def ingest_metrics(spark: SparkSession, tables_dir: str, log_path: str | None = None,
+                   raise_on_failure: bool = False) -> DataFrame:
+    """Fold the landed payloads into the metric log at ``log_path``; report each week and source."""
     _prepare(spark)
-    log_path = os.path.join(new_run_dir(spark, "metric-log"), "metric_log")
+    log_path = log_path or os.path.join(new_run_dir(spark, "metric-log"), "metric_log")
     return ingest.ingest_metrics(spark, src.read_feed_landing(spark, tables_dir),
-                                 src.read_metric_log_text(spark, tables_dir), log_path)
+                                 src.read_metric_log_text(spark, tables_dir), log_path, raise_on_failure)
+
+
+def demand_by_season_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members' mean behaviour beside the external demand metrics of every season week."""
+    _prepare(spark)
+    log = feeds.scan_metric_log(src.read_metric_log_text(spark, tables_dir))
+    landed = feeds.new_metric_rows(materialize(feeds.parse_landings(src.read_feed_landing(spark, tables_dir))), log)
+    external = feeds.external_metrics_wide(log.unionByName(landed.select(*log.columns)))
+    return reports.demand_by_season_week(src.read_signals(spark, tables_dir),
+                                         src.read_table(spark, tables_dir, "season_calendar"), external)
 
 
 # ---- streams -------------------------------------------------------------------
@@ -401,10 +415,30 @@ def approx_engagement_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def at_risk_now(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the season from raw signals, then list the latest week's at-risk members."""
     _prepare(spark)
-    scored = season.score_season(src.read_signals(spark, tables_dir))
+    scored = materialize(season.score_season(src.read_signals(spark, tables_dir)))
     return reports.at_risk_current(scored, src.read_members(spark, tables_dir))
 
 
+def delivery_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal rows per season week by how many weeks late they were delivered."""
+    _prepare(spark)
+    return quality.delivery_lateness(src.read_signals(spark, tables_dir),
+                                     src.read_table(spark, tables_dir, "season_calendar"))
+
+
+def append_keyed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append members and weekly snapshots to keyed tables below ``out_dir``; report every batch."""
+    from fanpulse.plans import keyed
+    _prepare(spark)
+    out_dir = out_dir or new_run_dir(spark, "keyed")
+    fans = keyed.append_batches(src.read_members(spark, tables_dir), os.path.join(out_dir, "fans"), ["fan_id"])
+    weekly = keyed.append_batches(src.read_snapshots(spark, tables_dir), os.path.join(out_dir, "weekly_snapshots"),
+                                  ["fan_id", "week"], "week")
+    return (fans.select(F.lit("fans").alias("table_name"), "*")
+            .unionByName(weekly.select(F.lit("weekly_snapshots").alias("table_name"), "*"))
+            .withColumnRenamed("batch", "week"))
+
+
 def signal_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Member-weeks delivered more than once with different signal values."""
     _prepare(spark)

@@ -122,7 +122,11 @@ def parse_landings(landing: DataFrame) -> DataFrame:
     for source in PAYLOAD_SHAPES:
         part = _parse_source(rows, source)
         out = part if out is None else out.unionByName(part)
-    return out
+    # Landings of sources without a known payload are never good, but still reported.
+    other = rows.where(~F.col("source").isin(*PAYLOAD_SHAPES)).withColumn("good", F.lit(False))
+    return out.unionByName(other.select(
+        *[F.col(f.name) if f.name in other.columns else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in out.schema]))
 
 
 def choose_landing(parsed: DataFrame, source: str, need_elements: bool = False) -> DataFrame:

@@ -26,6 +26,18 @@ def member_keys(members: DataFrame) -> DataFrame:
             .dropDuplicates(["fan_id"]))
 
 
+def delivery_lateness(signals: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Signal rows per season week and whole weeks between the week's end and delivery.
+
+    Rows delivered before their week ended are on time (0).  Every delivered row
+    counts, also repeats and restatements; rows outside the calendar do not.
+    """
+    ends = calendar.select("week", F.date_add("week_start_date", 7).cast("timestamp").alias("week_end"))
+    late = F.floor((F.unix_micros("received_at") - F.unix_micros("week_end")) / F.lit(7 * 86_400_000_000))
+    return (signals.join(ends, "week").groupBy("week", F.greatest(late, F.lit(0)).cast("int").alias("weeks_late"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
 def signal_quarantine(signals: DataFrame) -> DataFrame:
     """Signal rows that cannot be scored, with the reason: missing_week or bad_week."""
     reason = (F.when(F.col("week").isNull(), F.lit("missing_week"))

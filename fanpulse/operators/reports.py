@@ -148,6 +148,19 @@ def member_drilldown(snapshots: DataFrame, members: DataFrame, fan_ids: DataFram
                     F.coalesce(F.col("is_planted_churn"), F.lit(False)).alias("in_cohort")))
 
 
+def demand_by_season_week(signals: DataFrame, calendar: DataFrame, external: DataFrame) -> DataFrame:
+    """Mean behaviour signals of every season week beside the external metrics of its date.
+
+    ``external`` has one row per week_start_date.  NULL and NaN signals are skipped.
+    """
+    means = signals.groupBy("week").agg(*[
+        F.avg(F.nanvl(F.col(f"{name}_signal"), F.lit(None).cast("double"))).alias(f"{name}_mean")
+        for name in ("attendance", "digital", "purchase")])
+    return (calendar.join(means, "week", "left").join(external, "week_start_date", "left")
+            .select("week_start_date", "week", "attendance_mean", "digital_mean", "purchase_mean", "avg_event_score",
+                    "avg_event_popularity", "search_interest_score", "pageview_count"))
+
+
 def population_summary(members: DataFrame, snapshots: DataFrame, signals: DataFrame) -> DataFrame:
     """Headline sizes of the member, snapshot and signal tables, as one row."""
     dim = member_keys(members)

@@ -104,7 +104,7 @@ def composite_score(ranked: DataFrame) -> Column:
     """0.4 / 0.3 / 0.3 weighted sum of the three percentile ranks.
 
     With r = twice the average rank, a percentile is 50 r / n.  When the three
-    signals rank the same number of members (the usual case) the score is
+    signals rank the same number of members the score is
     computed as 5 * (4 ra + 3 rd + 3 rp) / n: an exact integer numerator and a
     single division, so mathematically equal scores are equal doubles and tier
     edges are decided exactly.
@@ -144,8 +144,9 @@ def approx_percentiles(means: DataFrame) -> DataFrame:
     Per week and signal a mergeable sketch gives the values at quantiles
     i / QUANTILE_STEPS.  A value's percentile is then read off the grid as the
     mean of the shares of boundaries strictly below it and at or below it,
-    which tracks the average-rank percentile (ties included) to within about
-    100 / QUANTILE_STEPS points plus the sketch's rank error.  The grid is a
+    plus half a position (an average rank counts the value itself by half), which
+    tracks the average-rank percentile, ties included, to within about
+    100 / QUANTILE_STEPS points plus the sketch's rank error in weeks of any size.  The grid is a
     small table (weeks x QUANTILE_STEPS values) joined to the distinct values.
     """
     from fanpulse.operators.churn import APPROX_ACCURACY
@@ -153,14 +154,14 @@ def approx_percentiles(means: DataFrame) -> DataFrame:
     out = means
     for mean, pct in MEAN_TO_PCT.items():
         grid = means.groupBy("week").agg(
-            F.percentile_approx(mean, fractions, APPROX_ACCURACY).alias("_grid"))
+            F.percentile_approx(mean, fractions, APPROX_ACCURACY).alias("_grid"), F.count(mean).alias("_n"))
         values = means.where(F.col(mean).isNotNull()).select("week", mean).distinct()
         x = F.col(mean)
         below = F.size(F.filter("_grid", lambda b: b < x))
         at_or_below = F.size(F.filter("_grid", lambda b: b <= x))
         looked_up = values.join(grid, on="week").select(
-            "week", mean, (F.lit(50.0) * (below + at_or_below) / F.lit(float(QUANTILE_STEPS)))
-            .alias(pct))
+            "week", mean, F.least(F.lit(100.0), F.lit(50.0) * (below + at_or_below) / F.lit(float(QUANTILE_STEPS))
+                                  + F.lit(50.0) / F.col("_n")).alias(pct))
         out = out.join(looked_up, on=["week", mean], how="left")
     return out.select("fan_id", "week", *config.PCT_COLUMNS)
 

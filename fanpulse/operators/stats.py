@@ -15,6 +15,7 @@ from fanpulse.functions.stats import exact_rank_sum_p, hypergeom_p, normal_cdf
 from fanpulse.operators.churn import score_positions
 from fanpulse.operators.quality import member_keys
 from fanpulse.operators.validation import confusion_counts
+from fanpulse.session import materialize
 
 # Smaller group size at or below which an untied rank-sum test is evaluated exactly.
 EXACT_RANK_SUM_MAX = 8
@@ -37,7 +38,8 @@ def cohort_rank_test(snapshots: DataFrame, members: DataFrame) -> DataFrame:
             .select("fan_id", "week", "engagement_score")
             .join(cohort, on="fan_id", how="inner"))
     planted = F.col("is_planted_churn").cast("int")
-    pos = score_positions(rows, counts={"n": F.lit(1), "c": planted, "r": 1 - planted})
+    # The sums and both medians read the positions, so they are computed once.
+    pos = materialize(score_positions(materialize(rows), counts={"n": F.lit(1), "c": planted, "r": 1 - planted}))
 
     avg_rank = F.col("n_below") + (F.col("n_equal") + 1) / 2.0
     eq = F.col("n_equal").cast("double")
@@ -61,7 +63,7 @@ def cohort_rank_test(snapshots: DataFrame, members: DataFrame) -> DataFrame:
     n1, n2 = F.col("n_planted").cast("double"), F.col("n_rest").cast("double")
     big_n = n1 + n2
     u = F.col("rank_sum") - n1 * (n1 + 1) / 2.0
-    s2 = n1 * n2 / 12.0 * ((big_n + 1) - F.col("tie_sum") / (big_n * (big_n - 1)))
+    s2 = n1 * n2 / 12.0 * ((big_n + 1) - F.coalesce(F.try_divide(F.col("tie_sum"), big_n * (big_n - 1)), F.lit(0.0)))
     both = (F.col("n_planted") > 0) & (F.col("n_rest") > 0)
     exact = (F.col("max_tie") == 1) & (F.least("n_planted", "n_rest") <= EXACT_RANK_SUM_MAX)
     tested = sums.select(

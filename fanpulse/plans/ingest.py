@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse import schemas
 from fanpulse.operators.feeds import new_metric_rows, parse_landings, scan_metric_log, source_status
-from fanpulse.session import materialize
+from fanpulse.session import materialize, path_exists
 
 
 class IngestFailed(RuntimeError):
@@ -15,15 +15,10 @@ class IngestFailed(RuntimeError):
 
 def read_metric_log(spark: SparkSession, path: str | None) -> DataFrame:
     """The appended metric log (Parquet, partitioned by week and source); empty if absent."""
-    if path is None:
+    if path is None or not path_exists(spark, path):
         return spark.createDataFrame([], schemas.METRIC_LOG)
-    try:
-        return spark.read.schema(schemas.METRIC_LOG).parquet(path).select(
-            *[f.name for f in schemas.METRIC_LOG.fields])
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schemas.METRIC_LOG)
-        raise
+    return spark.read.schema(schemas.METRIC_LOG).parquet(path).select(
+        *[f.name for f in schemas.METRIC_LOG.fields])
 
 
 def ingest_metrics(spark: SparkSession, landing: DataFrame, log_text: DataFrame | None,

@@ -67,6 +67,11 @@ METRIC_LOG = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+SEASON_CALENDAR = T.StructType([
+    T.StructField("week_start_date", T.DateType()),
+    T.StructField("week", T.IntegerType()),
+])
+
 # Parquet tables of the source folder and the schema each is read with.
 SOURCE_TABLES = {
     "members": MEMBERS_RAW,
@@ -74,4 +79,5 @@ SOURCE_TABLES = {
     "snapshots": SNAPSHOTS_RAW,
     "feed_landing": FEED_LANDING,
     "metric_log": METRIC_LOG_TEXT,
+    "season_calendar": SEASON_CALENDAR,
 }

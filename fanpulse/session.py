@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -22,11 +24,13 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "fanpulse",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        # Otherwise Spark's own default holds, which adaptive execution coalesces.
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -36,25 +40,25 @@ def build_session(master: str = "local[*]", app_name: str = "fanpulse",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs depend on to an existing session."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(key, DEFAULT_CONF[key])
+    """Apply the runtime SQL setting the jobs depend on, UTC time, to an existing session."""
+    spark.conf.set("spark.sql.session.timeZone", DEFAULT_CONF["spark.sql.session.timeZone"])
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share, named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be a shared file system path.  When the setting is
-    absent (a local session, as in tests) a fresh local folder is created and
-    registered as the session's checkpoint folder.
+    A local session without the setting gets a fresh local folder.  On a cluster
+    a missing setting is an error: executors would each write to their own disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="fanpulse-")
         spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -64,6 +68,48 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "fanpulse-runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _storage(spark, path)
+    return files.exists(location)
+
+
+class _Stages(threading.local):
+    """Intermediate tables of this thread that still exist."""
+    def __init__(self):
+        self.made: list[tuple] = []
+
+
+_stages = _Stages()
+
+
+def _remove(made: list[tuple]) -> None:
+    while made:
+        files, location = made.pop()
+        # At exit the JVM may be gone; then the folder stays in the shared folder.
+        with contextlib.suppress(Exception):
+            files.delete(location, True)
+
+
+atexit.register(_remove, _stages.made)
+
+
+@contextlib.contextmanager
+def temporary_stages():
+    """Remove the intermediate tables made inside, once their results are written elsewhere."""
+    outer, _stages.made = _stages.made, []
+    try:
+        yield
+    finally:
+        _remove(_stages.made)
+        _stages.made = outer
+
+
 def materialize(df):
     """Write an intermediate result once to the shared folder and read it back.
 
@@ -71,9 +117,11 @@ def materialize(df):
     otherwise recompute it per branch) and to cut a long lineage, so a lost
     executor does not replay it.  The result is a Parquet table in a new
     folder below ``spark.checkpoint.dir``; columnar, compressed and prunable,
-    it is cheaper to write and read than a row checkpoint.
+    it is cheaper to write and read than a row checkpoint.  The folder is removed
+    when the program ends, or with the ``temporary_stages`` block around it.
     """
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "fanpulse-stages", uuid.uuid4().hex)
+    _stages.made.append(_storage(spark, path))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -11,14 +11,12 @@ unlogged and is retried by later landings.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fanpulse import schemas
 from fanpulse.operators.feeds import new_metric_rows, parse_landings, scan_metric_log
 from fanpulse.plans.ingest import read_metric_log
-from fanpulse.session import materialize
+from fanpulse.session import materialize, temporary_stages
 from fanpulse.streaming.season_stream import stream_glob
 
 
@@ -31,12 +29,13 @@ def start_metric_stream(spark: SparkSession, landing_path: str, log_text: DataFr
     stream = reader.parquet(stream_glob(landing_path))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        existing = read_metric_log(spark, log_path)
-        if log_text is not None:
-            existing = scan_metric_log(log_text).unionByName(existing)
-        parsed = materialize(parse_landings(batch))
-        rows = materialize(new_metric_rows(parsed, existing))
-        rows.write.mode("append").partitionBy("week_start_date", "source").parquet(log_path)
+        with temporary_stages():
+            existing = read_metric_log(spark, log_path)
+            if log_text is not None:
+                existing = scan_metric_log(log_text).unionByName(existing)
+            parsed = materialize(parse_landings(batch))
+            rows = materialize(new_metric_rows(parsed, existing))
+            rows.write.mode("append").partitionBy("week_start_date", "source").parquet(log_path)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -48,5 +47,4 @@ def run_metric_stream(spark: SparkSession, landing_path: str, log_text: DataFram
     """Process every landed file, then return the rows the stream appended."""
     query = start_metric_stream(spark, landing_path, log_text, log_path, checkpoint_dir, **kwargs)
     query.awaitTermination()
-    return read_metric_log(spark, log_path if os.path.exists(log_path) or "://" in log_path
-                           else None)
+    return read_metric_log(spark, log_path)

@@ -29,6 +29,7 @@ from fanpulse.operators.quality import signal_quarantine
 from fanpulse.operators.scoring import valid_week
 from fanpulse.plans.season import (history_weeks_needed, read_snapshot_table, score_season,
                                    write_snapshot_table)
+from fanpulse.session import path_exists, temporary_stages
 
 
 def stream_glob(path: str) -> str:
@@ -70,14 +71,11 @@ def rescore_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
 
 def _last_week(spark: SparkSession, history_path: str, batch_id: int):
     """Largest week in the signal history written by earlier batches (None if none)."""
-    try:
-        with_batch = T.StructType(schemas.SIGNALS.fields + [T.StructField("batch_id", T.LongType())])
-        history = spark.read.schema(with_batch).parquet(history_path)
-        return history.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("week")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    if not path_exists(spark, history_path):
+        return None
+    with_batch = T.StructType(schemas.SIGNALS.fields + [T.StructField("batch_id", T.LongType())])
+    history = spark.read.schema(with_batch).parquet(history_path)
+    return history.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("week")).first()[0]
 
 
 def start_season_stream(spark: SparkSession, landing_path: str, state_dir: str,
@@ -95,7 +93,8 @@ def start_season_stream(spark: SparkSession, landing_path: str, state_dir: str,
         # The batch feeds the history, the quarantine and the changed-week scan.
         batch.persist()
         try:
-            rescore_batch(spark, batch, batch_id, state_dir, window, decline_weeks, risk_percentile)
+            with temporary_stages():
+                rescore_batch(spark, batch, batch_id, state_dir, window, decline_weeks, risk_percentile)
         finally:
             batch.unpersist()
 
@@ -110,6 +109,6 @@ def run_season_stream(spark: SparkSession, landing_path: str, state_dir: str,
     query = start_season_stream(spark, landing_path, state_dir, checkpoint_dir, **kwargs)
     query.awaitTermination()
     path = os.path.join(state_dir, "snapshots")
-    if not os.path.exists(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schemas.SNAPSHOTS)
     return read_snapshot_table(spark, path)

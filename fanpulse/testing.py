@@ -6,7 +6,7 @@ import os
 
 import pandas as pd
 
-TABLES = ("members", "signals", "snapshots", "feed_landing", "metric_log")
+TABLES = ("members", "signals", "snapshots", "feed_landing", "metric_log", "season_calendar")
 
 
 def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
