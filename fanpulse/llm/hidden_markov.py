@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.llm.texts import crc_fold, lower_words, slices
+from fanpulse.llm.texts import crc_fold, lower_words, sample_rows, slices
 from fanpulse.session import materialize
 
 # Words with symbols of their own at most, and symbols that all others share.
@@ -28,7 +28,7 @@ FREQUENT_WORDS = 65_536
 SHARED_SYMBOLS = 64
 STATES = 8
 ITERATIONS = 2
-# Documents that set the first guess of the states at most.
+# Documents that set the first guess of the states, about.
 SEED_DOCUMENTS = 400
 # Words per stretch in training, where a batch's stretches run side by side.
 STRETCH = 64
@@ -163,7 +163,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def train(texts: DataFrame, symbols: WordSymbols, states: int, iterations: int) -> HiddenMarkov:
     """Baum-Welch over all ``texts``: each iteration adds up expected counts across partitions."""
     seeds = [symbols.encode([*lower_words(row["text"]), END])
-             for row in texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SEED_DOCUMENTS).collect()]
+             for row in sorted(sample_rows(texts.select("doc_id", "text"), SEED_DOCUMENTS).collect())]
     model = _first_guess(seeds, len(symbols), states)
     broadcast = texts.sparkSession.sparkContext.broadcast
     known = broadcast(symbols)
@@ -216,7 +216,16 @@ def score_texts(docs: DataFrame, key_folds: int = 10, held_out_fold: int = 0, st
     training = texts.where(~F.col("held_out"))
     counts = materialize(word_counts(training))
     total, words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.length("word") > 0, F.desc("count"), "word").limit(FREQUENT_WORDS).toPandas()
+    # Words are frequent from the lowest level of counts on that keeps them within their bound.
+    level = F.floor(F.log2("count") * 16).cast("int")
+    lowest, held = 1 << 20, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > FREQUENT_WORDS:
+            break
+        lowest = row["level"]
+    is_frequent = (level >= lowest) | (F.length("word") == 0)
+    top = counts.where(is_frequent).toPandas().sort_values(["count", "word"], ignore_index=True)
     symbols = WordSymbols({bytes(word): i for i, word in enumerate(top["word"])})
     symbols.frequent.setdefault(END, len(symbols.frequent))
     model = train(training, symbols, states, iterations)
@@ -228,12 +237,9 @@ def score_texts(docs: DataFrame, key_folds: int = 10, held_out_fold: int = 0, st
     spark = docs.sparkSession
     known = spark.sparkContext.broadcast((symbols, model, seen, frequent_logs))
     # All words of a shared symbol, and one unseen word, divide it by their counts.
-    lowest = top["count"].iloc[-1] if len(top) else 0
-    shared = counts.where((F.col("count") < int(lowest)) | ((F.col("count") == int(lowest)) & (
-        F.col("word") > F.lit(bytes(top["word"].iloc[-1]) if len(top) else b""))))
+    shared = counts.where(~is_frequent)
     sizes = np.full(SHARED_SYMBOLS, SMOOTHING)
-    for row in (shared.where(F.length("word") > 0)
-                .groupBy((F.crc32(F.substring("word", -2, 2)) % SHARED_SYMBOLS).alias("symbol"))
+    for row in (shared.groupBy((F.crc32(F.substring("word", -2, 2)) % SHARED_SYMBOLS).alias("symbol"))
                 .agg(F.sum(F.col("count") + SMOOTHING).alias("size")).collect()):
         sizes[row["symbol"]] += row["size"]
     size_logs = np.log10(sizes)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanpulse.llm.texts import crc_fold, slices
+from fanpulse.llm.texts import crc_fold, hash_share, slices
 
 UNKNOWN = "und"
 # Documents per language fitted on at most, of which the first become landmarks.
@@ -114,11 +114,15 @@ def identify_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int =
     """
     held_out = crc_fold(F.col("doc_id"), key_folds) == held_out_fold
     usable = docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    names = [row["lang"] for row in usable.groupBy("lang").count()
-             .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()]
-    # Only the lowest hashes of a language leave a task, so a dominant language stays cheap.
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.where(F.col("lang").isin(names)).select("doc_id", "lang")
+    sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count()
+             .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+    names = list(sizes)
+    # Each language is thinned to about twice what is needed where it is read, so that a
+    # dominant language sends no more rows than others.
+    share = F.element_at(F.create_map(*[F.lit(x) for name, size in sizes.items() for x in (
+        name, min(1.0, 2 * per_language / size))]), F.col("lang")) if names else F.lit(0.0)
+    order = Window.partitionBy("lang").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), "doc_id")
+    chosen = (usable.where(F.col("lang").isin(names) & hash_share(F.col("doc_id"), share)).select("doc_id", "lang")
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language))
     sample = (usable.select("doc_id", "text").join(chosen.select("doc_id", "lang", "rank"), "doc_id")
               .toPandas().sort_values(["lang", "rank", "text"]))

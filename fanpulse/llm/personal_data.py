@@ -18,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.llm.texts import slices
+from fanpulse.llm.texts import sample_rows
 from fanpulse.llm.trees import BoostedTrees, fit_trees
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents with personal data that the trees learn from at most.
+# Documents looked through for examples to learn from, about, and used at most.
+SAMPLED_DOCUMENTS = 60_000
 TRAINING_DOCUMENTS = 2_000
 # Share of accepted spans that must be right on the calibration half.
 PRECISION = 0.995
@@ -196,10 +197,11 @@ class SpanJudge:
 
 
 def learn_judge(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SpanJudge:
-    """Learn from documents that may hold personal data, those with the lowest hash of their id."""
-    promising = docs.where(F.col("text").rlike(r"[0-9]{3}|@")).select("doc_id", "text")
-    rows = promising.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents).collect()
-    return SpanJudge.learn(sorted(row["text"] for row in rows))
+    """Learn from documents of a sample that may hold personal data, the same ones in every run."""
+    promising = sample_rows(docs.select("doc_id", "text"), SAMPLED_DOCUMENTS).where(
+        F.col("text").contains("@") | F.col("text").rlike(r"\+[0-9]|[0-9]{3}"))
+    found = promising.select(F.xxhash64("doc_id").alias("hash"), "text").collect()
+    return SpanJudge.learn([row["text"] for row in sorted(found)[:training_documents]])
 
 
 def ordered(spans: list[Span]) -> list[Span]:

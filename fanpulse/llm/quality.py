@@ -9,10 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.llm.texts import crc_fold, slices
+from fanpulse.llm.texts import crc_fold, sample_rows, slices
 from fanpulse.llm.trees import fit_trees
 
-# Labelled documents the trees are fitted on at most, the same ones in every run.
+# Labelled documents the trees are fitted on, about; the same ones in every run.
 TRAINING_ROWS = 30_000
 
 # Character kinds counted per document.
@@ -52,16 +52,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, key_folds: int = 3, held_o
     """Score every document for quality with trees fitted on labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1).  Labels
-    are learned only outside the held-out fold of doc_id, from at most
-    ``training_rows`` documents with the lowest hash of their id.  Returns doc_id,
+    are learned only outside the held-out fold of doc_id, from about
+    ``training_rows`` documents chosen by the hash of their id.  Returns doc_id,
     held_out, score (0 to 1, higher: label 1 likelier) and predicted.  A NULL text
     counts as empty.  Without usable labels every score is 0.5.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     held_out = crc_fold(F.col("doc_id"), key_folds) == held_out_fold
-    chosen = (labels.where(~held_out & F.col("quality").isin(0, 1))
-              .groupBy("doc_id").agg(F.max("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
+    chosen = (sample_rows(labels.where(~held_out & F.col("quality").isin(0, 1)), training_rows)
+              .groupBy("doc_id").agg(F.max("quality").alias("quality")))
 
     def statistics(batches):
         for batch in batches:

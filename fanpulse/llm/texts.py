@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of characters other than space and the ASCII controls tab to carriage return.
@@ -16,6 +16,20 @@ def crc_fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
+def hash_share(key: Column, share: Column | float) -> Column:
+    """True for about ``share`` of all keys, the same ones in every run."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(float(1 << 30)) * share
+
+
+def sample_rows(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows chosen by the hash of doc_id, or all if there are no more.
+
+    Tables are thinned where they are read, so what leaves a task does not grow
+    with the number of tasks as it does for an ordered limit.
+    """
+    return rows.where(hash_share(F.col("doc_id"), size / max(rows.count(), 1)))
+
+
 def lower_words(text: bytes) -> list[bytes]:
     """Words of a UTF-8 text with A-Z lower-cased (other letters keep their case)."""
     return text.lower().split()
