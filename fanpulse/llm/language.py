@@ -122,9 +122,10 @@ def identify_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int =
     share = F.element_at(F.create_map(*[F.lit(x) for name, size in sizes.items() for x in (
         name, min(1.0, 2 * per_language / size))]), F.col("lang")) if names else F.lit(0.0)
     order = Window.partitionBy("lang").orderBy(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)), "doc_id")
-    chosen = (usable.where(F.col("lang").isin(names) & hash_share(F.col("doc_id"), share)).select("doc_id", "lang")
+    thinned = usable.where(F.col("lang").isin(names) & hash_share(F.col("doc_id"), share))
+    chosen = (thinned.select("doc_id", "lang")
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language))
-    sample = (usable.select("doc_id", "text").join(chosen.select("doc_id", "lang", "rank"), "doc_id")
+    sample = (thinned.select("doc_id", "text").join(chosen.select("doc_id", "lang", "rank"), "doc_id")
               .toPandas().sort_values(["lang", "rank", "text"]))
     model = KernelClassifier(sample["text"].to_list(), sample["lang"].to_list()) if names else None
 
