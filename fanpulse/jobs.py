@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fanpulse import schemas
 from fanpulse.operators import churn, feeds, quality, reports, scoring, stats, validation
-from fanpulse.plans import backtest, export, ingest, publish, season, summary
+from fanpulse.plans import backtest, export, ingest, publish, revisions, season, summary
 from fanpulse.session import apply_job_conf, materialize, new_run_dir
 from fanpulse.sources import tables as src
 
@@ -100,6 +100,26 @@ def risk_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return churn.risk_threshold(src.read_snapshots(spark, tables_dir))
 
 
+def risk_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn-risk episodes per member, from the first flag until the score recovers."""
+    _prepare(spark)
+    return churn.risk_episodes(materialize(scoring.engagement_scores(src.read_signals(spark, tables_dir))))
+
+
+def scorer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tiers and flags of the stored snapshots against freshly scored ones, per week."""
+    _prepare(spark)
+    return revisions.scorer_comparison(src.read_snapshots(spark, tables_dir),
+                                       season.score_season(src.read_signals(spark, tables_dir)))
+
+
+def snapshot_revisions(spark: SparkSession, tables_dir: str, grace_days: int = 7) -> DataFrame:
+    """How late and restated signals change each week's published tiers and flags."""
+    _prepare(spark)
+    return revisions.snapshot_revisions(src.read_signals(spark, tables_dir),
+                                        src.read_table(spark, tables_dir, "season_calendar"), grace_days)
+
+
 # ---- members and data quality ---------------------------------------------
 
 def member_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,20 +7,16 @@ linearly interpolated q-th percentile of scores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fanpulse import config
 from fanpulse.operators.ranking import order_statistic, value_positions
 
-# Value buckets of the score rank work (split over the scores' own range).
-SCORE_BUCKETS = 256
 
-
-def _drop_indicator(score: str) -> Column:
+def _drop_indicator(score: str, by_member: WindowSpec) -> Column:
     """1 where the member's previous row is the week before and scored strictly higher."""
     s = F.col(score)
-    by_member = Window.partitionBy("fan_id").orderBy("week")
     prev_week = F.lag("week").over(by_member)
     prev_score = F.lag(score).over(by_member)
     return ((prev_week == F.col("week") - 1) & s.isNotNull() & prev_score.isNotNull()
@@ -28,17 +24,18 @@ def _drop_indicator(score: str) -> Column:
 
 
 def decline_streak(scores: DataFrame, k: int = config.DECLINE_WEEKS,
-                   score: str = "engagement_score") -> DataFrame:
+                   score: str = "engagement_score", member: tuple[str, ...] = ("fan_id",)) -> DataFrame:
     """Adds ``declining`` to (fan_id, week, score) rows, unique per (fan_id, week).
 
     True where the scores of weeks t-k..t all exist and fall strictly each
-    week: k drops inside the last k weeks mean an unbroken streak.
+    week: k drops inside the last k weeks mean an unbroken streak.  ``member``
+    names the columns that tell members apart, where one table holds several scorings.
     """
     if k == 0:
         return scores.withColumn("declining", F.col(score).isNotNull())
-    by_member = Window.partitionBy("fan_id").orderBy("week")
+    by_member = Window.partitionBy(*member).orderBy("week")
     last_k = by_member.rangeBetween(-(k - 1), 0)
-    with_drop = scores.withColumn("_drop", _drop_indicator(score))
+    with_drop = scores.withColumn("_drop", _drop_indicator(score, by_member))
     return with_drop.withColumn(
         "declining", F.coalesce(F.sum("_drop").over(last_k) == k, F.lit(False))
         & F.col(score).isNotNull()).drop("_drop")
@@ -46,7 +43,7 @@ def decline_streak(scores: DataFrame, k: int = config.DECLINE_WEEKS,
 
 def score_positions(scores: DataFrame, score: str = "engagement_score",
                     keys: tuple[str, ...] = ("week",), counts: dict | None = None) -> DataFrame:
-    return value_positions(scores, list(keys), score, counts=counts, n_buckets=SCORE_BUCKETS)
+    return value_positions(scores, list(keys), score, counts=counts)
 
 
 def risk_gate(scores: DataFrame, q: float = config.RISK_PERCENTILE,
@@ -76,6 +73,24 @@ def with_churn_flag(scores: DataFrame, k: int = config.DECLINE_WEEKS,
             .drop("declining", "in_risk_gate"))
 
 
+def risk_episodes(scores: DataFrame, k: int = config.DECLINE_WEEKS, q: float = config.RISK_PERCENTILE,
+                  score: str = "engagement_score") -> DataFrame:
+    """Churn-risk episodes from unique (fan_id, week, score) rows of whole seasons.
+
+    An episode begins where the churn rule fires and lasts while the member's
+    following weeks stay in the risk gate.  Every unbroken run of gated weeks therefore
+    holds at most one: from its first flagged week to its end.
+    """
+    low = decline_streak(risk_gate(scores, q, score), k, score).where("in_risk_gate")
+    run = F.col("week") - F.row_number().over(Window.partitionBy("fan_id").orderBy("week"))
+    return (low.withColumn("_run", run).groupBy("fan_id", "_run")
+            .agg(F.min(F.when(F.col("declining"), F.col("week"))).alias("first_week"),
+                 F.max("week").alias("last_week"), F.count_if("declining").alias("n_flagged"))
+            .where(F.col("n_flagged") > 0)
+            .select("fan_id", "first_week", "last_week", "n_flagged",
+                    (F.col("last_week") == scores.select(F.max("week")).scalar()).alias("is_open")))
+
+
 def churn_flags(snapshots: DataFrame, k: int = config.DECLINE_WEEKS,
                 q: float = config.RISK_PERCENTILE) -> DataFrame:
     """Recomputed churn flag of each stored (fan_id, week, engagement_score) row."""

@@ -25,29 +25,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_value_bucket"
+N_BUCKETS = 64
 
 
-def bucket_of(value: Column, lo, hi, n_buckets: int) -> Column:
-    """Monotone bucket index of a value: equal-width over [lo, hi], ends open.
+def value_cuts(df: DataFrame, values: list[str], n_buckets: int = N_BUCKETS) -> dict[str, list[float]]:
+    """Ascending cut points per column that split its rows into about equal buckets.
 
-    ``lo`` and ``hi`` are numbers or scalar columns; an empty range puts every
-    value in bucket 0.
+    One pass fills a mergeable quantile sketch per column, so neither stray large
+    values nor clustered ones can crowd a bucket; only the cut points are read back.
     """
-    lo, hi = F.lit(lo) if not isinstance(lo, Column) else lo, F.lit(hi) if not isinstance(hi, Column) else hi
-    raw = F.floor((value - lo) * F.lit(float(n_buckets)) / (hi - lo))
-    bucket = F.least(F.greatest(raw, F.lit(-1)), F.lit(n_buckets)).cast("int")
-    return F.when(hi > lo, bucket).otherwise(F.lit(0))
+    shares = [i / n_buckets for i in range(1, n_buckets)] or [0.5]
+    found = df.agg(*[F.percentile_approx(v, shares, 20 * n_buckets).alias(v) for v in values]).first()
+    return {v: sorted({cut for cut in found[v] or [] if cut == cut}) for v in values}
 
 
-def value_range(df: DataFrame, value: str) -> tuple[Column, Column]:
-    """Smallest and largest value of a column, as scalar subqueries Spark runs once."""
-    bounds = df.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
-    return bounds.getField("lo"), bounds.getField("hi")
+def bucket_of(value: Column, cuts: list[float]) -> Column:
+    """How many of the ascending ``cuts`` are at or below a value, by binary search."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value < F.lit(cuts[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+    return search(0, len(cuts))
 
 
 def value_positions(df: DataFrame, keys: list[str], value: str,
                     counts: dict[str, Column] | None = None,
-                    lo=None, hi=None, n_buckets: int = 256) -> DataFrame:
+                    cuts: list[float] | None = None, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Per group and distinct non-NULL ``value``: counts equal, below and in total.
 
     ``counts`` maps an output prefix to a per-row integer weight (default
@@ -55,17 +59,16 @@ def value_positions(df: DataFrame, keys: list[str], value: str,
     rows with this value), ``c_below`` (weight of rows of the group with a
     strictly smaller value) and ``c_total`` (weight of the group).
 
-    Buckets split [lo, hi] evenly; by default that is the column's own range,
-    read by a scalar subquery, so the split adapts to the data.
+    Buckets lie between ``cuts``, by default the column's own approximate quantiles.
     """
     counts = counts or {"n": F.lit(1)}
     names = list(counts)
-    if lo is None or hi is None:
-        lo, hi = value_range(df, value)
+    if cuts is None:
+        cuts = value_cuts(df, [value], n_buckets)[value]
     vals = (df.where(F.col(value).isNotNull())
             .groupBy(*keys, value)
             .agg(*[F.sum(w.cast("long")).alias(f"{c}_equal") for c, w in counts.items()])
-            .withColumn(BUCKET, bucket_of(F.col(value), lo, hi, n_buckets)))
+            .withColumn(BUCKET, bucket_of(F.col(value), cuts)))
 
     per_bucket = vals.groupBy(*keys, BUCKET).agg(
         *[F.sum(f"{c}_equal").alias(f"{c}_bucket") for c in names])
@@ -139,16 +142,15 @@ def order_statistic(positions: DataFrame, keys: list[str], value: str,
 
 
 def ordered_row_numbers(df: DataFrame, value: str, tiebreak: list[str],
-                        lo=None, hi=None, n_buckets: int = 256) -> DataFrame:
+                        cuts: list[float] | None = None, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Adds ``position``: 1-based row number by ``value`` ascending (NULLs last), then ``tiebreak``.
 
     The global numbering is built from per-bucket offsets, so rows are
     numbered inside their value bucket in parallel instead of in one task.
     """
-    if lo is None or hi is None:
-        lo, hi = value_range(df, value)
-    bucket = F.when(F.col(value).isNull(), F.lit(n_buckets + 1)).otherwise(
-        bucket_of(F.col(value), lo, hi, n_buckets))
+    if cuts is None:
+        cuts = value_cuts(df, [value], n_buckets)[value]
+    bucket = F.when(F.col(value).isNull(), F.lit(len(cuts) + 1)).otherwise(bucket_of(F.col(value), cuts))
     rows = df.withColumn(BUCKET, bucket)
     sizes = rows.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     offsets = sizes.select(

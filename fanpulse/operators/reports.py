@@ -76,9 +76,9 @@ def value_at_risk(snapshots: DataFrame, members: DataFrame) -> DataFrame:
 def at_risk_current(snapshots: DataFrame, members: DataFrame) -> DataFrame:
     """Flagged members of the latest week, lowest score first, with lifetime value."""
     latest = snapshots.where((F.col("week") == latest_week(snapshots)) & flag(F.col("at_risk")))
-    valued = latest.join(member_keys(members).select("fan_id", "plan_tier"), on="fan_id", how="left")
-    numbered = ordered_row_numbers(valued, "engagement_score", ["fan_id"])
-    return numbered.select(
+    numbered = ordered_row_numbers(latest, "engagement_score", ["fan_id"])
+    valued = numbered.join(member_keys(members).select("fan_id", "plan_tier"), on="fan_id", how="left")
+    return valued.select(
         "position", "fan_id", "engagement_score", "tier",
         lifetime_value(F.col("plan_tier"), F.col("tier"), F.lit(True)).alias("clv"))
 

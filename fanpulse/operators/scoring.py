@@ -2,9 +2,9 @@
 
 For target week t the window is weeks s..t with s = max(1, t - window + 1); a
 row of week v in the window weighs v - s + 1, so weights restart at 1 while
-the window is partial.  Every target week is computed in one plan: each
-signal row is expanded into the (at most ``window``) target weeks it serves,
-and one grouped aggregation, combined map-side, forms all weekly means.
+the window is partial.  Every target week is computed in one plan: signal rows
+are added up to one row per member and week, each of which is then expanded into
+the (at most ``window``) target weeks it serves and averaged.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fanpulse import config
 from fanpulse.functions.columns import nan_to_null, tier_of
-from fanpulse.operators.ranking import value_positions
+from fanpulse.operators.ranking import value_cuts, value_positions
 from fanpulse.session import materialize
 
 SIGNAL_TO_MEAN = dict(zip(config.SIGNAL_COLUMNS, config.MEAN_COLUMNS))
@@ -30,26 +30,15 @@ def last_week(valid: DataFrame) -> Column:
     return valid.select(F.max("week")).scalar()
 
 
-def trailing_window_rows(signals: DataFrame, window: int = config.WINDOW,
-                         keep_nan: bool = True, weeks: tuple[int, int] | None = None) -> DataFrame:
+def trailing_window_rows(signals: DataFrame, window: int = config.WINDOW) -> DataFrame:
     """Each valid signal row once per target week whose window holds it, with its weight.
 
-    Target weeks run up to the largest valid week.  ``weeks`` = (first, last)
-    restricts the target weeks to that range instead (used to score a single
-    week from a pruned read).
+    Target weeks run up to the largest valid week.
     """
     valid_rows = signals.where(valid_week(F.col("week")))
-    if weeks is None:
-        first, top = F.col("week"), last_week(valid_rows)
-    else:
-        first, top = F.greatest(F.col("week"), F.lit(weeks[0])), F.lit(weeks[1])
-    stop = F.least(F.col("week") + (window - 1), top)
-    valid_rows = valid_rows.where(first <= stop)
-    targets = F.sequence(first, stop)
-    values = ([F.col(c) for c in config.SIGNAL_COLUMNS] if keep_nan
-              else [nan_to_null(F.col(c)).alias(c) for c in config.SIGNAL_COLUMNS])
+    targets = F.sequence("week", F.least(F.col("week") + (window - 1), last_week(valid_rows)))
     exploded = valid_rows.select(
-        "fan_id", F.col("week").alias("source_week"), *values,
+        "fan_id", F.col("week").alias("source_week"), *config.SIGNAL_COLUMNS,
         F.explode(targets).alias("week"))
     start = F.greatest(F.lit(1), F.col("week") - (window - 1))
     return exploded.select(
@@ -58,80 +47,113 @@ def trailing_window_rows(signals: DataFrame, window: int = config.WINDOW,
         *config.SIGNAL_COLUMNS)
 
 
+def member_week_totals(signals: DataFrame, by: tuple[str, ...] = ("fan_id", "week")) -> DataFrame:
+    """One row per member and valid week: n_rows, and each signal's sum and number of NULLs.
+
+    ``by`` may name further columns that split the rows of a week.  Sums keep their signal's name; NaN counts as NULL.  Rows are combined before
+    the shuffle, so an account with a large share of all rows leaves one row a week,
+    and everything after this step works on member-weeks alone.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for signal in config.SIGNAL_COLUMNS:
+        value = nan_to_null(F.col(signal))
+        aggs += [F.sum(value).alias(signal), F.count_if(value.isNull()).alias(f"{signal}_nulls")]
+    return signals.where(valid_week(F.col("week"))).groupBy(*by).agg(*aggs)
+
+
+def window_means(totals: DataFrame, first: Column, last: Column, window: Column,
+                 member: tuple[str, ...] = ("fan_id",)) -> DataFrame:
+    """Recency-weighted means of target weeks ``first`` to ``last`` from member-week totals.
+
+    The three bounds may be columns of ``member``, which names the columns that tell
+    members apart; so one pass serves several windows or several states of the data.
+    """
+    begin, stop = F.greatest(F.col("week"), first), F.least(F.col("week") + window - 1, last)
+    rows = totals.where(begin <= stop).withColumn("_source", F.col("week")).withColumn(
+        "week", F.explode(F.sequence(begin, stop)))
+    weight = F.col("_source") - F.greatest(F.lit(1), F.col("week") - window + 1) + 1
+    aggs = [F.sum(weight * F.col("n_rows")).alias("_wsum")]
+    for signal, mean in SIGNAL_TO_MEAN.items():
+        aggs += [F.sum(weight * F.col(signal)).alias(f"_{mean}_num"),
+                 F.sum(f"{signal}_nulls").alias(f"_{mean}_nulls")]
+    return rows.groupBy(*member, "week").agg(*aggs).select(
+        *member, "week",
+        *[F.when(F.col(f"_{m}_nulls") == 0, F.col(f"_{m}_num") / F.col("_wsum")).alias(m)
+          for m in config.MEAN_COLUMNS])
+
+
 def recency_weighted_avg(signals: DataFrame, window: int = config.WINDOW,
                          weeks: tuple[int, int] | None = None) -> DataFrame:
     """Recency-weighted mean of each signal per member and target week.
 
     A NULL (or NaN) value anywhere in the window makes that signal's mean NULL.
+    Target weeks run up to the largest valid week; ``weeks`` = (first, last)
+    restricts them to that range instead (used to score a single week from a pruned read).
     """
-    rows = trailing_window_rows(signals, window, keep_nan=False, weeks=weeks)
-    weight = F.col("weight")
-    aggs = [F.sum(weight).alias("_wsum")]
-    for sig, mean in SIGNAL_TO_MEAN.items():
-        aggs += [F.sum(weight * F.col(sig)).alias(f"_{mean}_num"),
-                 F.count_if(F.col(sig).isNull()).alias(f"_{mean}_nulls")]
-    grouped = rows.groupBy("fan_id", "week").agg(*aggs)
-    return grouped.select(
-        "fan_id", "week",
-        *[F.when(F.col(f"_{m}_nulls") > 0, F.lit(None).cast("double"))
-          .otherwise(F.col(f"_{m}_num") / F.col("_wsum")).alias(m)
-          for m in config.MEAN_COLUMNS])
+    first, last = weeks or (1, last_week(signals.where(valid_week(F.col("week")))))
+    # Laid out by member, the totals need no further shuffle to form the means.
+    return window_means(member_week_totals(signals).repartition("fan_id"), F.lit(first), F.lit(last), F.lit(window))
 
 
-def _with_rank_counts(means: DataFrame, n_buckets: int) -> DataFrame:
-    """Attach, per signal mean, twice its average rank and the week's count."""
-    out = means
+def _with_rank_counts(means: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach, per signal mean, twice its average rank and the number of ranked members."""
+    out, cuts = means, value_cuts(means, list(config.MEAN_COLUMNS))
     for mean in config.MEAN_COLUMNS:
-        pos = value_positions(means, ["week"], mean, n_buckets=n_buckets)
+        pos = value_positions(means, keys, mean, cuts=cuts[mean])
         pos = pos.select(
-            "week", mean,
+            *keys, mean,
             (2 * F.col("n_below") + F.col("n_equal") + 1).alias(f"_{mean}_r2"),
             F.col("n_total").alias(f"_{mean}_n"))
-        out = out.join(pos, on=["week", mean], how="left")
+        out = out.join(pos, on=[*keys, mean], how="left")
     return out
 
 
-def percentile_ranks(means: DataFrame, n_buckets: int = 256) -> DataFrame:
+def percentile_ranks(means: DataFrame) -> DataFrame:
     """Percentile rank (100 x average rank / n) of each mean within its week."""
-    ranked = _with_rank_counts(means, n_buckets)
+    ranked = _with_rank_counts(means, ["week"])
     return ranked.select(
         "fan_id", "week",
         *[(F.lit(50.0) * F.col(f"_{m}_r2") / F.col(f"_{m}_n")).alias(MEAN_TO_PCT[m])
           for m in config.MEAN_COLUMNS])
 
 
-def composite_score(ranked: DataFrame) -> Column:
+def composite_score() -> Column:
     """0.4 / 0.3 / 0.3 weighted sum of the three percentile ranks.
 
-    With r = twice the average rank, a percentile is 50 r / n.  When the three
-    signals rank the same number of members the score is
-    computed as 5 * (4 ra + 3 rd + 3 rp) / n: an exact integer numerator and a
-    single division, so mathematically equal scores are equal doubles and tier
-    edges are decided exactly.
+    With r = twice the average rank, a percentile is 50 r / n, and n may differ
+    between signals.  The sum is put over one common denominator in whole
+    decimals and divided to 16 decimal places before it becomes a double.  So
+    equal scores are equal doubles, in one week or across weeks, and tier edges are
+    exact, up to ten billion members a week.
     """
-    wa, wd, wp = config.SCORE_WEIGHTS_TENTHS
-    ra, rd, rp = [F.col(f"_{m}_r2") for m in config.MEAN_COLUMNS]
-    na, nd, np_ = [F.col(f"_{m}_n") for m in config.MEAN_COLUMNS]
-    exact = F.lit(5.0) * (wa * ra + wd * rd + wp * rp) / na
-    fractions = (F.lit(wa / 10.0) * (F.lit(50.0) * ra / na)
-                 + F.lit(wd / 10.0) * (F.lit(50.0) * rd / nd)
-                 + F.lit(wp / 10.0) * (F.lit(50.0) * rp / np_))
-    score = F.when((na == nd) & (nd == np_), exact).otherwise(fractions)
-    return F.when(ra.isNull() | rd.isNull() | rp.isNull(), F.lit(None).cast("double")).otherwise(score)
+    ranks = [F.col(f"_{m}_r2").cast("decimal(11,0)") for m in config.MEAN_COLUMNS]
+    a, d, p = [F.col(f"_{m}_n").cast("decimal(10,0)") for m in config.MEAN_COLUMNS]
+    others = (d * p, a * p, a * d)
+    terms = [(F.lit(5 * tenths).cast("decimal(2,0)") * (rank * other)).cast("decimal(37,0)")
+             for tenths, rank, other in zip(config.SCORE_WEIGHTS_TENTHS, ranks, others)]
+    above, below = terms[0] + terms[1] + terms[2], a * d * p
+    places, step = F.lit(0).cast("long"), 10 ** 8
+    for _ in range(3):
+        places = places * step + F.call_function("div", above, below)
+        above = (above % below).cast("decimal(29,0)") * F.lit(step).cast("decimal(9,0)")
+    return places / F.lit(float(step) ** 2)
+
+
+def score_means(means: DataFrame, scoring: tuple[str, ...] = ()) -> DataFrame:
+    """Score and tier of every member-week from its stored means.
+
+    Three rank passes read ``means``, so it should be a table.  ``scoring`` names columns
+    that tell several scorings in it apart; each is ranked on its own.
+    """
+    scored = _with_rank_counts(means, [*scoring, "week"]).select(
+        *scoring, "fan_id", "week", composite_score().alias("engagement_score"))
+    return scored.withColumn("tier", tier_of(F.col("engagement_score")))
 
 
 def engagement_scores(signals: DataFrame, window: int = config.WINDOW,
-                      n_buckets: int = 256, weeks: tuple[int, int] | None = None) -> DataFrame:
-    """Score and tier of every member in every week from raw signal rows.
-
-    The weekly means feed three rank passes and the final join, so they are
-    materialised once instead of being recomputed per branch.
-    """
-    means = materialize(recency_weighted_avg(signals, window, weeks))
-    ranked = _with_rank_counts(means, n_buckets)
-    score = composite_score(ranked)
-    return ranked.select("fan_id", "week", score.alias("engagement_score")).select(
-        "fan_id", "week", "engagement_score", tier_of(F.col("engagement_score")).alias("tier"))
+                      weeks: tuple[int, int] | None = None) -> DataFrame:
+    """Score and tier of every member in every week from raw signal rows."""
+    return score_means(materialize(recency_weighted_avg(signals, window, weeks)))
 
 
 # Quantile grid of the approximate ranks: boundaries at every 1/QUANTILE_STEPS.

@@ -48,13 +48,14 @@ ranks AS (
   FROM means)
 """
 
+# 0.4 / 0.3 / 0.3 of the three percentiles 50 r / n, over one whole denominator, so
+# that equal scores are equal doubles.
 _SCORES = """
 scores AS (
   SELECT fan_id, week,
     CASE WHEN am IS NULL OR dm IS NULL OR pm IS NULL THEN NULL
-         WHEN na = nd AND nd = np THEN 5.0::DOUBLE * (4 * ra + 3 * rd + 3 * rp) / na
-         ELSE 0.4::DOUBLE * (50.0::DOUBLE * ra / na) + 0.3::DOUBLE * (50.0::DOUBLE * rd / nd)
-              + 0.3::DOUBLE * (50.0::DOUBLE * rp / np) END AS engagement_score
+         ELSE (5 * (4 * ra * nd * np + 3 * rd * na * np + 3 * rp * na * nd))::DOUBLE
+              / (na * nd * np)::DOUBLE END AS engagement_score
   FROM ranks),
 tiered AS (
   SELECT fan_id, week, engagement_score,
@@ -211,6 +212,37 @@ _INJECTED = "(" + INJECT_DECLINE + ")"
 INJECTED_DECLINE_BACKTEST = (_season(6, 3, 25.0, _INJECTED) + ", "
                              + _detection("flagged").lstrip())
 
+# Gated rows in unbroken weekly runs; an episode is the part of a run from its first flag on.
+RISK_EPISODES = SEASON_SNAPSHOTS.rsplit("SELECT fan_id", 1)[0] + """, low AS (
+  SELECT f.fan_id, f.week, f.at_risk, f.week - row_number() OVER (PARTITION BY f.fan_id ORDER BY f.week) AS run
+  FROM flagged f JOIN thresholds t USING (week) WHERE f.engagement_score <= t.threshold)
+SELECT fan_id, min(week) FILTER (WHERE at_risk) AS first_week, max(week) AS last_week,
+       count(*) FILTER (WHERE at_risk) AS n_flagged, max(week) = (SELECT max(week) FROM signals) AS is_open
+FROM low GROUP BY fan_id, run HAVING count(*) FILTER (WHERE at_risk) > 0
+"""
+
+SCORER_COMPARISON = "WITH scored AS (" + SEASON_SNAPSHOTS + """)
+SELECT week, CASE WHEN o.fan_id IS NULL THEN 'absent' ELSE o.tier END AS stored_tier,
+       CASE WHEN n.fan_id IS NULL THEN 'absent' ELSE n.tier END AS new_tier, count(*) AS n_members,
+       count(*) FILTER (WHERE COALESCE(n.at_risk, FALSE) AND COALESCE(o.at_risk, 0) <> 1) AS flags_added,
+       count(*) FILTER (WHERE NOT COALESCE(n.at_risk, FALSE) AND o.at_risk = 1) AS flags_removed
+FROM snapshots o FULL JOIN scored n USING (fan_id, week) GROUP BY ALL
+"""
+
+# The season is scored once per week from what had arrived two weeks after its start.
+SNAPSHOT_REVISIONS = "WITH published AS (" + "\nUNION ALL\n".join(
+    "SELECT * FROM (" + SEASON_SNAPSHOTS.replace("FROM signals WHERE", f"""FROM signals WHERE received_at < (
+      SELECT week_start_date + 14 FROM season_calendar WHERE week = {t}) AND""") + f") WHERE week = {t}"
+    for t in range(1, 21)) + "), final AS (" + SEASON_SNAPSHOTS + """)
+SELECT week, count(p.fan_id) AS n_published, count(f.fan_id) AS n_final,
+       count(*) FILTER (WHERE p.fan_id IS NOT NULL AND f.fan_id IS NOT NULL
+                        AND p.tier IS DISTINCT FROM f.tier) AS tiers_changed,
+       count(*) FILTER (WHERE COALESCE(f.at_risk, FALSE) AND NOT COALESCE(p.at_risk, FALSE)) AS flags_added,
+       count(*) FILTER (WHERE COALESCE(p.at_risk, FALSE) AND NOT COALESCE(f.at_risk, FALSE)) AS flags_removed
+FROM published p FULL JOIN final f USING (fan_id, week)
+WHERE week IN (SELECT week FROM season_calendar) GROUP BY week HAVING count(f.fan_id) > 0
+"""
+
 # One block per (window, streak length, percentile) of the default grid.
 RULE_PARAMETER_SWEEP = "\nUNION ALL\n".join(
     f"SELECT CAST({w} AS INTEGER) AS window, CAST({k} AS INTEGER) AS decline_weeks, "

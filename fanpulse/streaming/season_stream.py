@@ -4,8 +4,9 @@ Signal files are read as a file stream with a declared schema.  Ranks and
 streaks need every member of a week, which a streaming aggregation cannot
 hold, so the state lives in tables and each micro-batch (``foreachBatch``):
 
-1. appends its valid rows to the signal history, in a folder named by the
-   batch id (rewritten, not duplicated, if the batch is replayed);
+1. appends its valid rows to the signal history, in a folder per week and
+   batch id (rewritten, not duplicated, if the batch is replayed), so that
+   reading some weeks skips the others;
 2. appends its invalid-week rows to the quarantine, likewise per batch;
 3. rescoring: a row of week w changes the means of weeks w..w+window-1, the
    ranks of those weeks and the streaks of up to k weeks after, so weeks
@@ -48,7 +49,7 @@ def rescore_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_di
 
     (batch.where(valid_week(F.col("week"))).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(history_path))
+     .partitionBy("week", "batch_id").parquet(history_path))
     (signal_quarantine(batch).withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(quarantine_path))

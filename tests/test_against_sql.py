@@ -29,6 +29,9 @@ PAIRS = [
     ("inject_decline", season_sql.INJECT_DECLINE),
     ("injected_decline_backtest", season_sql.INJECTED_DECLINE_BACKTEST),
     ("rule_parameter_sweep", season_sql.RULE_PARAMETER_SWEEP),
+    ("risk_episodes", season_sql.RISK_EPISODES),
+    ("scorer_comparison", season_sql.SCORER_COMPARISON),
+    ("snapshot_revisions", season_sql.SNAPSHOT_REVISIONS),
     ("member_dimension", reports_sql.MEMBER_DIMENSION),
     ("key_violations", reports_sql.KEY_VIOLATIONS),
     ("signal_restatements", reports_sql.SIGNAL_RESTATEMENTS),

@@ -5,7 +5,8 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fanpulse.operators.ranking import ordered_row_numbers, positions_by_window, value_positions
+from fanpulse.operators.ranking import (bucket_of, ordered_row_numbers, positions_by_window, value_cuts,
+                                        value_positions)
 
 
 def _rows(n=600, seed=3):
@@ -21,7 +22,7 @@ def _rows(n=600, seed=3):
 def test_value_positions_match_window(spark):
     df = spark.createDataFrame(_rows(), "id long, week int, v double, c boolean")
     counts = {"n": F.lit(1), "c": F.col("c").cast("int")}
-    two = value_positions(df, ["week"], "v", counts=counts, lo=0.0, hi=1.0, n_buckets=7)
+    two = value_positions(df, ["week"], "v", counts=counts, cuts=[0.0, 0.3, 0.5, 0.9])
     one = positions_by_window(df, ["week"], "v", counts=counts)
     cols = ["week", "v", "n_equal", "n_below", "n_total", "c_equal", "c_below", "c_total"]
     assert sorted(two.select(cols).collect()) == sorted(one.select(cols).collect())
@@ -36,13 +37,13 @@ def test_positions_count_rows_strictly_below(spark):
 
 def test_ordered_row_numbers_match_window(spark):
     df = spark.createDataFrame([(i, r[2]) for i, r in enumerate(_rows(300, 9))], "id long, v double")
-    got = ordered_row_numbers(df, "v", ["id"], lo=0.0, hi=1.0, n_buckets=5)
+    got = ordered_row_numbers(df, "v", ["id"], cuts=[0.0, 0.3, 0.5, 0.9])
     want = df.withColumn("position", F.row_number().over(
         Window.orderBy(F.col("v").asc_nulls_last(), "id")))
     assert sorted(got.select("id", "position").collect()) == sorted(want.select("id", "position").collect())
 
 
-def test_derived_range_and_single_value_groups(spark):
+def test_derived_cuts_and_single_value_groups(spark):
     rows = [(1, 5.0), (1, 5.0), (2, -3.0), (2, 1e9), (2, 7.5), (3, None)]
     df = spark.createDataFrame(rows, "week int, v double")
     two = value_positions(df, ["week"], "v", n_buckets=4)
@@ -54,6 +55,13 @@ def test_derived_range_and_single_value_groups(spark):
         "n_equal", "n_below", "n_total").collect()] == [(2, 0, 2)]
 
 
+def test_one_huge_value_keeps_buckets_even(spark):
+    df = spark.range(1000).select(F.when(F.col("id") == 0, 1e12).otherwise(F.col("id") / 1000).alias("v"))
+    cuts = value_cuts(df, ["v"], 8)["v"]
+    sizes = [r["count"] for r in df.groupBy(bucket_of(F.col("v"), cuts)).count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 150
+
+
 def test_positions_property_against_brute_force(spark):
     from hypothesis import given, settings
     from hypothesis import strategies as st

@@ -49,7 +49,7 @@ def test_percentile_rank_averages_ties(spark):
     means = spark.createDataFrame(
         [(i, 1, v, v, v) for i, v in enumerate([1.0, 2.0, 2.0, 4.0])],
         "fan_id long, week int, attendance_mean double, digital_mean double, purchase_mean double")
-    got = {r.fan_id: r.attendance_pct for r in percentile_ranks(means, n_buckets=2).collect()}
+    got = {r.fan_id: r.attendance_pct for r in percentile_ranks(means).collect()}
     assert got == {0: 25.0, 1: 62.5, 2: 62.5, 3: 100.0}
 
 
