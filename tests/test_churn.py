@@ -1,6 +1,6 @@
 """Decline streak, percentile gate and threshold on small built rows."""
 
-from fanpulse.operators.churn import churn_flags, decline_streak, risk_threshold
+from fanpulse.operators.churn import churn_flags, decline_streak, risk_episodes, risk_threshold
 
 SNAP = "fan_id long, week int, engagement_score double"
 
@@ -47,3 +47,12 @@ def test_threshold_interpolates_linearly(spark):
     df = spark.createDataFrame([(i, 1, s) for i, s in enumerate([10.0, 30.0, 70.0, 90.0])] + [(9, 2, None)], SNAP)
     got = {r.week: (r.risk_threshold, r.n_scored) for r in risk_threshold(df).collect()}
     assert got == {1: (25.0, 4), 2: (None, 0)}
+
+
+def test_risk_episodes_last_until_the_score_recovers(spark):
+    rows = [(1, w, s) for w, s in zip(range(4, 11), [10.0, 9.0, 9.0, 9.5, 9.5, 9.0, 99.0])]
+    rows += [(2, w, 70.0 if w == 10 else 90.0) for w in range(4, 11)]
+    rows += [(m, w, 90.0 + m) for m in (3, 4, 5) for w in range(4, 11)]
+    scores = spark.createDataFrame(rows, "fan_id long, week int, engagement_score double")
+    # Member 1 falls in weeks 5 and 9 and stays low between; member 2 falls in the last week.
+    assert sorted(tuple(r) for r in risk_episodes(scores, k=1).collect()) == [(1, 5, 9, 2, False), (2, 10, 10, 1, True)]

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from fanpulse.functions.columns import tier_of
-from fanpulse.operators.scoring import engagement_scores, percentile_ranks, recency_weighted_avg
+from fanpulse.operators.scoring import (engagement_scores, member_week_totals, percentile_ranks,
+                                        recency_weighted_avg, window_means)
+from fanpulse.plans.backtest import inject_decline
 
 SIGNALS = "fan_id long, week int, attendance_signal double, digital_signal double, purchase_signal double"
 
@@ -66,3 +68,28 @@ def test_tier_bands_are_right_closed(spark):
     df = spark.createDataFrame([(25.0,), (25.0001,), (50.0,), (75.0,), (100.0,), (None,)], "s double")
     got = [r.t for r in df.select(tier_of(F.col("s")).alias("t")).collect()]
     assert got == ["Dormant", "Cooling", "Cooling", "Engaged", "Super Fan", None]
+
+
+def test_highest_means_score_exactly_100_whatever_the_signals_rank(spark):
+    rows = [(m, week, float(m), None if m == 0 and week > 1 else float(m), float(m))
+            for week in range(1, 13) for m in range(week)]
+    scores = engagement_scores(_signals(spark, rows), window=1).groupBy("week").agg(F.max("engagement_score")).collect()
+    assert [r[1] for r in scores] == [100.0] * 12
+
+
+def test_decline_planted_in_totals_equals_decline_planted_in_rows(spark):
+    # Member 1 holds most rows, as a group account does.
+    rows = [(1, week, n / 64, 0.5, 0.25) for week in range(1, 9) for n in range(50)]
+    rows += [(m, week, m / 8, week / 8, 0.5) for week in range(1, 9) for m in range(2, 8)]
+    members = spark.createDataFrame([(1, 1, 4), (2, 1, 6), (3, 0, 2)], "fan_id long, is_planted_churn int, "
+                                    "decline_start_week int").withColumns({"plan_tier": F.lit("club"), "tenure_years": F.lit(1)})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        by_row = recency_weighted_avg(inject_decline(_signals(spark, rows), members))
+        by_total = window_means(inject_decline(member_week_totals(_signals(spark, rows)), members),
+                                F.lit(1), F.lit(8), F.lit(6))
+        rounded = lambda means: sorted((r.fan_id, r.week, *[round(v, 9) for v in r[2:]]) for r in means.collect())
+        assert rounded(by_total) == rounded(by_row)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
