@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ ERROR_RATE = 0.05
 BLOCK_CHARS = 20_000_000
 # Normalised items shorter than this match ordinary prose and are not searched for.
 SHORTEST_ITEM = 25
+FOUND_ITEMS = "array<struct<item_id:long,distance:int>>"
 
 _EVEN = bytes.maketrans(b"".join(bytes([c]) for c in range(128) if not chr(c).isalnum()),
                         b" " * sum(not chr(c).isalnum() for c in range(128)))
@@ -68,6 +70,17 @@ def char_masks(item: str) -> dict[str, int]:
     return masks
 
 
+def _runs(starts: list[int], width: int) -> Iterator[tuple[int, int]]:
+    """First and last of each run of sorted numbers that spans at most ``width``."""
+    first = last = starts[0]
+    for start in starts[1:]:
+        if start > first + width:
+            yield first, last
+            first = start
+        last = start
+    yield first, last
+
+
 class ItemFinder:
     """Finds the items of one block in texts."""
 
@@ -85,40 +98,27 @@ class ItemFinder:
     def find(self, text: str) -> list[tuple[int, int]]:
         """(item_id, edit distance) of every item within its budget somewhere in the text."""
         text = normalise(text)
-        windows: dict[int, list[list[int]]] = {}
+        begins: dict[int, set[int]] = {}
         for end, (size, places) in self.automaton.iter(text):
             for number, offset in places:
-                _, item, budget, _ = self.items[number]
-                begin = end + 1 - size - offset
-                window = [max(0, begin - budget), begin + len(item) + budget]
-                open_windows = windows.setdefault(number, [])
-                if open_windows and window[0] <= open_windows[-1][0] + 2 * budget:
-                    open_windows[-1][1] = max(open_windows[-1][1], window[1])
-                else:
-                    open_windows.append(window)
+                begins.setdefault(number, set()).add(end + 1 - size - offset)
         out = []
-        for number, spans in windows.items():
+        for number, starts in begins.items():
             item_id, item, budget, masks = self.items[number]
             distance = budget + 1
-            for begin, end in spans:
-                if text.startswith(item, min(begin + budget, len(text))):
+            for first, last in _runs(sorted(starts), 2 * budget):
+                if any(text.startswith(item, start) for start in {max(first, 0), max(last, 0)}):
                     distance = 0
                 if distance:
-                    distance = min(distance, best_distance(item, text[begin:end], masks)[0])
+                    window = text[max(0, first - budget):last + len(item) + budget]
+                    distance = min(distance, best_distance(item, window, masks)[0])
             if distance <= budget:
                 out.append((item_id, distance))
         return out
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """Every document that holds a benchmark item: doc_id, item_id and distance.
-
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Items are
-    searched for in blocks of bounded size, each in one pass over all documents.
-    NULL texts hold nothing; items that are NULL or shorter than 25 normalised
-    characters are not searched for.  Equal rows are reported once.
-    """
-    spark, found = docs.sparkSession, None
+def _item_blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
+    """Normalised items with their ids, in blocks of bounded size."""
     blocks: list[list[tuple[int, str]]] = [[]]
     size = 0
     rows = benchmark.where(F.length("text") >= SHORTEST_ITEM).select("item_id", "text").distinct()
@@ -131,17 +131,37 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
             size = 0
         blocks[-1].append((row["item_id"], item))
         size += len(item)
-    for block in blocks:
-        items = spark.sparkContext.broadcast(block)
-
-        def search(batches: Iterator[pd.DataFrame], items=items) -> Iterator[pd.DataFrame]:
-            finder = ItemFinder(items.value, error_rate) if items.value else None
-            for batch in batches:
-                hits = [(doc_id, *hit) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                        for hit in (finder.find(text) if finder else [])]
-                yield pd.DataFrame(hits, columns=["doc_id", "item_id", "distance"])
-
-        part = (docs.where(F.col("text").isNotNull()).select("doc_id", "text")
-                .mapInPandas(search, "doc_id long, item_id long, distance int"))
-        found = part if found is None else found.union(part)
-    return found.distinct()
+    return blocks if blocks[0] else []
+
+
+def _search(items: Broadcast, error_rate: float):
+    """The function that finds one block of items in a column of texts."""
+    @F.pandas_udf(FOUND_ITEMS)
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = ItemFinder(items.value, error_rate)
+        for texts in batches:
+            yield pd.Series([[{"item_id": item_id, "distance": distance} for item_id, distance in finder.find(text)]
+                             for text in texts], dtype=object)
+    return search
+
+
+def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+    """Add ``benchmark_items`` to every document: the items that its whole text holds.
+
+    ``docs`` has a text column, ``benchmark`` item_id and text.  Each entry is
+    (item_id, distance), an edit distance within the item's budget.  Items are
+    searched for in blocks of bounded size.  NULL texts hold nothing; items that
+    are NULL or shorter than 25 normalised characters are not searched for.
+    """
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    found = [_search(broadcast(block), error_rate)(F.coalesce("text", F.lit(""))) for block in _item_blocks(benchmark)]
+    return docs.withColumn("benchmark_items", F.concat(*found) if found else F.array().cast(FOUND_ITEMS))
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+    """Every document that holds a benchmark item: doc_id, item_id and distance.
+
+    See ``with_benchmark_items``.  Equal rows are reported once.
+    """
+    return (with_benchmark_items(docs.select("doc_id", "text"), benchmark, error_rate)
+            .select("doc_id", F.inline("benchmark_items")).distinct())

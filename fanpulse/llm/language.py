@@ -102,14 +102,14 @@ class KernelClassifier:
         return names, np.where(has_letters, np.clip(values[np.arange(len(texts)), best], 0, 1), 0.0)
 
 
-def identify_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int = 0,
-                      per_language: int = TRAINING_PER_LANGUAGE) -> DataFrame:
-    """Predict the language of every document's whole text.
-
-    ``docs`` has doc_id, text and lang.  The classifier learns from text and
-    known lang of documents outside the held-out fold of doc_id, at most
-    ``per_language`` of each language, those with the lowest hash of their id.
-    Returns doc_id, held_out, lang_pred and score (0 to 1).  A NULL text or one
+def with_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int = 0,
+                  per_language: int = TRAINING_PER_LANGUAGE) -> DataFrame:
+    """Add held_out, lang_pred and score (0 to 1) to every document, by its whole text.
+
+    ``docs`` has doc_id, text and lang; of the added columns, ones that it has
+    already are replaced.  The classifier learns from text and known lang of
+    documents outside the held-out fold of doc_id, at most ``per_language`` of
+    each language, those with the lowest hash of their id.  A NULL text or one
     without letters is ``und`` with score 0, as is every text when no language is known.
     """
     held_out = crc_fold(F.col("doc_id"), key_folds) == held_out_fold
@@ -136,5 +136,12 @@ def identify_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int =
         return pd.DataFrame({"lang_pred": np.concatenate([np.zeros(0, object), *[names for names, _ in found]]),
                              "score": np.concatenate([np.zeros(0), *[scores for _, scores in found]])})
 
-    return (docs.select("doc_id", held_out.alias("held_out"), predict(F.coalesce("text", F.lit(""))).alias("p"))
-            .select("doc_id", "held_out", "p.lang_pred", "p.score"))
+    return (docs.withColumn("found", predict(F.coalesce("text", F.lit(""))))
+            .withColumns({"held_out": held_out, "lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")})
+            .drop("found"))
+
+
+def identify_language(docs: DataFrame, **settings) -> DataFrame:
+    """doc_id, held_out, lang_pred and score of every document; see ``with_language``."""
+    return with_language(docs.select("doc_id", "text", "lang"), **settings).select(
+        "doc_id", "held_out", "lang_pred", "score")

@@ -175,6 +175,21 @@ def test_benchmark_items(spark, documents):
     assert decontaminate.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
+def test_items_of_repeated_phrases_are_found():
+    # Pieces that occur again elsewhere point at places before and after the true one.
+    chosen = random.Random(6)
+    for _ in range(400):
+        item = " ".join(chosen.choices(["abab", "abba", "ba", "aab"], k=12))
+        text = " ".join([*chosen.choices(["abab", "abba", "ba", "aab"], k=6), item, item[:chosen.randint(1, 30)]]).strip()
+        for _ in range(chosen.randint(0, 9)):
+            at = chosen.randrange(len(text))
+            text = text[:at] + chosen.choice("ab") + text[at + 1:]
+        budget = int(len(item) * 0.1)
+        distance = edit_distance(item, decontaminate.normalise(text))
+        found = decontaminate.ItemFinder([(1, item)], 0.1).find(text)
+        assert found == ([(1, distance)] if distance <= budget else [])
+
+
 def test_forward_recursion_sums_over_all_paths():
     model = hidden_markov.HiddenMarkov(np.array([0.6, 0.4]), np.array([[0.7, 0.3], [0.2, 0.8]]),
                                        np.array([[0.5, 0.1], [0.3, 0.2], [0.2, 0.7]]))
