@@ -136,7 +136,8 @@ def with_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int = 0,
         return pd.DataFrame({"lang_pred": np.concatenate([np.zeros(0, object), *[names for names, _ in found]]),
                              "score": np.concatenate([np.zeros(0), *[scores for _, scores in found]])})
 
-    return (docs.withColumn("found", predict(F.coalesce("text", F.lit(""))))
+    # Spark would run a deterministic function again for each filter on its result.
+    return (docs.withColumn("found", predict.asNondeterministic()(F.coalesce("text", F.lit(""))))
             .withColumns({"held_out": held_out, "lang_pred": F.col("found.lang_pred"), "score": F.col("found.score")})
             .drop("found"))
 
