@@ -21,7 +21,7 @@ from fanpulse.llm.language import UNKNOWN, with_language
 from fanpulse.llm.mixing import mix_sources
 from fanpulse.llm.personal_data import redact
 from fanpulse.llm.simhash import near_duplicate_texts
-from fanpulse.session import materialize, shared_dir
+from fanpulse.session import shared_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -45,9 +45,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """
     docs = docs.select(*COLUMNS)
     groups = near_duplicate_texts(docs, shingle=3, max_bits=2)
-    kept = materialize(groups.groupBy(F.col("doc_id").alias("kept_id")).agg(
+    kept = groups.groupBy(F.col("doc_id").alias("kept_id")).agg(
         F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("is_first"),
-        (F.count(F.lit(1)) > 1).alias("is_repeated")).where("is_first"))
+        (F.count(F.lit(1)) > 1).alias("is_repeated")).where("is_first")
     once = docs.join(kept.where("NOT is_repeated"), _same_id("kept_id"), "left_semi").select(*COLUMNS)
     repeated = kept.where("is_repeated")
     if repeated.isEmpty():
