@@ -11,6 +11,8 @@ nobody's data.  The score above which a span counts is calibrated for precision.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import islice
 from random import Random
 
 import numpy as np
@@ -40,7 +42,11 @@ _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 
 _LOOSE_EMAIL = re.compile(r"[\w.+-]{1,64} ?(?:\[at\]|\(at\)|@| at ) ?[\w-]{1,64}"
                           r"(?: ?(?:\[dot\]|\(dot\)| dot ) ?[\w-]{1,64}){1,4}", re.I)
-_LOOSE_NUMBER = re.compile(r"[+(]?[0-9](?:[ ().\-/]{0,2}[0-9]){6,24}")
+_DIGITS = re.compile(r"[0-9]+")
+# Digit groups with at most so much between them that they may belong together.
+_GROUPS = re.compile(r"[0-9](?:[ ().\-/]{0,2}[0-9]){6,}")
+# Digits of the shortest phone number and of the longest card number.
+NUMBER_DIGITS = (7, 19)
 
 
 def digits_of(text: str) -> str:
@@ -92,6 +98,22 @@ def _kind(found: str) -> str:
     return "card" if len(digits) >= 16 else "phone"
 
 
+def _number_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Every run of whole digit groups with a plausible number of digits, overlapping ones too."""
+    fewest, most = NUMBER_DIGITS
+    for near in _GROUPS.finditer(text):
+        groups = [m.span() for m in _DIGITS.finditer(text, *near.span())]
+        for i, (start, _) in enumerate(groups):
+            opened = start - (start > 0 and text[start - 1] in "+(")
+            digits = 0
+            for first, end in islice(groups, i, None):
+                digits += end - first
+                if digits > most:
+                    break
+                if digits >= fewest:
+                    yield opened, end
+
+
 def candidates(text: str) -> list[Span]:
     """Everything that might be personal data; spans may overlap."""
     found = []
@@ -99,7 +121,7 @@ def candidates(text: str) -> list[Span]:
     if "dot" in lower and ("at" in lower or "@" in text):
         found += [m.span() for m in _LOOSE_EMAIL.finditer(text)]
     if _DIGIT.search(text):
-        found += [m.span() for m in _LOOSE_NUMBER.finditer(text)]
+        found += _number_spans(text)
     return [(_kind(text[a:b]), a, b) for a, b in found]
 
 
@@ -130,7 +152,8 @@ def _respelled(kind: str, found: str, random: Random) -> str:
     if kind == "ip":
         return found.replace(".", " . ")
     if kind == "card":
-        mark = random.choice([".", "/", " - "])
+        # Plain spaces and dashes too: rules miss a card that stands right beside other digits.
+        mark = random.choice([".", "/", " - ", " ", "-"])
         return mark.join(digits[i:i + 4] for i in range(0, len(digits), 4))
     return random.choice([f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", f"{digits[-10:-7]}-{digits[-7:-4]}-{digits[-4:]}",
                           f"{digits[-10:-7]}.{digits[-7:-4]}.{digits[-4:]}"])
@@ -145,7 +168,7 @@ def _harmless(random: Random) -> str:
     return random.choice([
         number(random.randint(7, 15)), number(random.randint(20, 25)), f"20{number(2)}-0{number(1)}-1{number(1)} 1{number(1)}:00",
         f"{number(3)}.{number(3)}.{number(3)}", f"19{number(2)}-20{number(2)}", f"1.{number(1)}.{number(1)}.{number(4)}",
-        "-".join(card[i:i + 4] for i in range(0, 16, 4)), ".".join(card[i:i + 4] for i in range(0, 16, 4)),
+        random.choice("- ").join(card[i:i + 4] for i in range(0, 16, 4)), ".".join(card[i:i + 4] for i in range(0, 16, 4)),
         f"id={number(12)}", f'"{number(9)}f{number(8)}"', f"{number(4)} {number(4)} {number(4)}",
         f"look at the dot {number(7)}", f"{number(1)},{number(3)},{number(3)}.{number(2)}", f"97{number(1)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}"])
 
@@ -169,7 +192,8 @@ class SpanJudge:
                     for span in candidates(line):
                         if span[1] < len(left) + len(inside) and span[2] > len(left):
                             rows.append(span_features(line, span))
-                            labels.append(label and abs(span[1] - len(left)) <= 1)
+                            labels.append(label and abs(span[1] - len(left)) <= 1
+                                          and span[2] == len(left) + len(inside))
         if len(set(labels)) < 2:
             return cls(None)
         rows, labels = np.array(rows, float), np.array(labels, int)

@@ -246,6 +246,27 @@ def test_respelled_personal_data_is_added():
     assert not judge.added_spans(prose(3, 200), [])
 
 
+def test_cards_side_by_side_are_added():
+    # Made-up card numbers with a valid check digit.
+    chosen = random.Random(8)
+
+    def card(mark=" "):
+        digits = "4" + "".join(chosen.choices("0123456789", k=14))
+        digits += next(d for d in "0123456789" if personal_data.passes_luhn(digits + d))
+        return mark.join(digits[i:i + 4] for i in range(0, 16, 4))
+
+    texts = [f"{prose(i, 8)} {card(' -'[i % 2])} {prose(i + 1, 6)} +1 ({200 + i}) 555-{1000 + i} ok" for i in range(600)]
+    judge = personal_data.SpanJudge.learn(texts)
+    found = 0
+    for i in range(40):
+        one, other = card(), card()
+        text = f"{prose(i, 5)} {one} {other} {prose(i + 1, 5)}"
+        expected = {("card", text.index(c), text.index(c) + 19) for c in (one, other)}
+        assert expected <= set(personal_data.candidates(text))
+        found += set(judge.added_spans(text, personal_data.rule_spans(text))) == expected
+    assert found >= 30
+
+
 def test_languages(documents):
     rows = language.identify_language(documents).collect()
     by_id = {r["doc_id"]: r for r in rows}
