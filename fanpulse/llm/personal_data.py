@@ -40,11 +40,12 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
-_LOOSE_EMAIL = re.compile(r"[\w.+-]{1,64} ?(?:\[at\]|\(at\)|@| at ) ?[\w-]{1,64}"
-                          r"(?: ?(?:\[dot\]|\(dot\)| dot ) ?[\w-]{1,64}){1,4}", re.I)
+_LOOSE_LOCAL = re.compile(r"[\w.+-]{1,64}\Z")
+_LOOSE_HOST = re.compile(r" ?(?:\[at\]|\(at\)|@| at ) ?[\w-]{1,64}"
+                         r"(?:(?: ?(?:\[dot\]|\(dot\)| dot ) ?|\.)[\w-]{1,64}){1,4}", re.I)
 _DIGITS = re.compile(r"[0-9]+")
 # Digit groups with at most so much between them that they may belong together.
-_GROUPS = re.compile(r"[0-9](?:[ ().\-/]{0,2}[0-9]){6,}")
+_GROUPS = re.compile(r"[0-9](?:[ ().\-/]{0,3}[0-9]){3,}")
 # Digits of the shortest phone number and of the longest card number.
 NUMBER_DIGITS = (7, 19)
 
@@ -99,27 +100,33 @@ def _kind(found: str) -> str:
 
 
 def _number_spans(text: str) -> Iterator[tuple[int, int]]:
-    """Every run of whole digit groups with a plausible number of digits, overlapping ones too."""
+    """Every run of whole digit groups with a plausible number of digits, overlapping ones too.
+
+    An IP address may have fewer digits than any other number.
+    """
     fewest, most = NUMBER_DIGITS
     for near in _GROUPS.finditer(text):
         groups = [m.span() for m in _DIGITS.finditer(text, *near.span())]
         for i, (start, _) in enumerate(groups):
             opened = start - (start > 0 and text[start - 1] in "+(")
             digits = 0
-            for first, end in islice(groups, i, None):
+            for place, (first, end) in enumerate(islice(groups, i, None)):
                 digits += end - first
                 if digits > most:
                     break
-                if digits >= fewest:
+                if place == 3 and _kind(text[start:end]) == "ip":
+                    yield start, end
+                elif digits >= fewest:
                     yield opened, end
 
 
 def candidates(text: str) -> list[Span]:
     """Everything that might be personal data; spans may overlap."""
     found = []
-    lower = text.lower()
-    if "dot" in lower and ("at" in lower or "@" in text):
-        found += [m.span() for m in _LOOSE_EMAIL.finditer(text)]
+    for m in _LOOSE_HOST.finditer(text):
+        name = _LOOSE_LOCAL.search(text[max(0, m.start() - 64):m.start()])
+        if name:
+            found.append((m.start() - len(name.group()), m.end()))
     if _DIGIT.search(text):
         found += _number_spans(text)
     return [(_kind(text[a:b]), a, b) for a, b in found]
@@ -145,15 +152,16 @@ def span_features(text: str, span: Span) -> list[float]:
 def _respelled(kind: str, found: str, random: Random) -> str:
     """One of the ways in which people write this kind of data to get past filters."""
     if kind == "email":
-        at, dot = random.choice([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("@", " dot ")])
+        at, dot = random.choice([(" at ", " dot "), (" [at] ", " [dot] "), ("(at)", "(dot)"), ("@", " dot "),
+                                 (" [at] ", "."), ("(at)", ".")])
         name, host = found.split("@", 1)
         return name + at + host.replace(".", dot)
     digits = digits_of(found)
     if kind == "ip":
         return found.replace(".", " . ")
     if kind == "card":
-        # Plain spaces and dashes too: rules miss a card that stands right beside other digits.
-        mark = random.choice([".", "/", " - ", " ", "-"])
+        # Plain forms too: rules miss a card that stands right beside other digits.
+        mark = random.choice([".", "/", " - ", " ", "-", ""])
         return mark.join(digits[i:i + 4] for i in range(0, len(digits), 4))
     return random.choice([f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", f"{digits[-10:-7]}-{digits[-7:-4]}-{digits[-4:]}",
                           f"{digits[-10:-7]}.{digits[-7:-4]}.{digits[-4:]}"])
@@ -168,9 +176,9 @@ def _harmless(random: Random) -> str:
     return random.choice([
         number(random.randint(7, 15)), number(random.randint(20, 25)), f"20{number(2)}-0{number(1)}-1{number(1)} 1{number(1)}:00",
         f"{number(3)}.{number(3)}.{number(3)}", f"19{number(2)}-20{number(2)}", f"1.{number(1)}.{number(1)}.{number(4)}",
-        random.choice("- ").join(card[i:i + 4] for i in range(0, 16, 4)), ".".join(card[i:i + 4] for i in range(0, 16, 4)),
+        random.choice(["-", " ", ""]).join(card[i:i + 4] for i in range(0, 16, 4)), ".".join(card[i:i + 4] for i in range(0, 16, 4)),
         f"id={number(12)}", f'"{number(9)}f{number(8)}"', f"{number(4)} {number(4)} {number(4)}",
-        f"look at the dot {number(7)}", f"{number(1)},{number(3)},{number(3)}.{number(2)}", f"97{number(1)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}"])
+        f"look at the dot {number(7)}", f"more at www.{random.choice(['news', 'shop', 'example'])}.com", f"{number(2)} at {number(1)}.{number(2)}", f"{number(1)},{number(3)},{number(3)}.{number(2)}", f"97{number(1)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}"])
 
 
 class SpanJudge:
@@ -203,7 +211,8 @@ class SpanJudge:
         order = np.argsort(-scores, kind="stable")
         right = truth[order].cumsum() / np.arange(1, len(order) + 1)
         good = np.flatnonzero(right >= PRECISION)
-        return cls(trees, max(0.5, float(scores[order][good[-1]])) if len(good) else 1.0)
+        # The best example that must stay out sets the threshold.
+        return cls(trees, max([0.5, *scores[order][good[-1] + 1:][:1].tolist()]) if len(good) else 1.0)
 
     def added_spans(self, text: str, known: list[Span]) -> list[Span]:
         """Accepted candidates that touch no span found by rule and no better candidate."""

@@ -246,6 +246,18 @@ def test_respelled_personal_data_is_added():
     assert not judge.added_spans(prose(3, 200), [])
 
 
+def test_every_respelling_is_proposed():
+    # Made-up personal data.
+    plain_forms = {"email": ["jane@example.com", "j.d+x@mail.example.org"], "ip": ["10.0.0.255", "1.2.3.4"],
+                   "card": ["4111 1111 1111 1111", "4111-1111-1111-1111-110"], "phone": ["+1 (372) 555-3866", "+49 301 2345"]}
+    for kind, forms in plain_forms.items():
+        for form in forms:
+            for seed in range(40):
+                spelled = personal_data._respelled(kind, form, random.Random(seed))
+                text = f"so {spelled}, yes"
+                assert (kind, 3, 3 + len(spelled)) in personal_data.candidates(text), spelled
+
+
 def test_cards_side_by_side_are_added():
     # Made-up card numbers with a valid check digit.
     chosen = random.Random(8)
