@@ -1,11 +1,12 @@
 """Hidden Markov language model trained by Baum-Welch over the whole corpus.
 
 Words follow latent states: each state has its own word distribution and the
-states follow one another with learned probabilities.  Frequent words are symbols
-of their own.  All other words share a bounded number of symbols by their last
-two bytes, and a word's share of its symbol follows its corpus count, which joins
-in from the table of word counts; so the vocabulary is never sent anywhere whole.
-Unseen words get the share of a word with count zero.
+states follow one another with learned probabilities.  Every word has expected
+counts per state of its own.  They are kept in a table and join the distinct words
+of each block of texts; only those of frequent words are sent to all tasks, which
+saves most of the join and changes no result.  A word's chance in a state is its
+smoothed corpus frequency times how much likelier the state is with it than
+overall.  Few or no occurrences are filled up by words with the same last two bytes.
 """
 
 from __future__ import annotations
@@ -23,15 +24,20 @@ from pyspark.sql import functions as F
 from fanpulse.llm.texts import crc_fold, lower_words, sample_rows, slices
 from fanpulse.session import materialize
 
-# Words with symbols of their own at most, and symbols that all others share.
+# Words whose state counts are sent to all tasks at most.
 FREQUENT_WORDS = 65_536
-SHARED_SYMBOLS = 64
+# Classes of words by their last two bytes, and by the whole word for the first guess.
+ENDINGS = 64
+GUESS_CLASSES = 16_384
+# Occurrences that a word's class counts for.
+CLASS_WEIGHT = 1.0
 STATES = 8
 ITERATIONS = 2
 # Documents that set the first guess of the states, about.
 SEED_DOCUMENTS = 400
-# Words per stretch in training, where a batch's stretches run side by side.
+# Words per stretch in training, and stretches that run side by side.
 STRETCH = 64
+STRETCHES = 5_000
 # Added to each word count, as in the baseline.
 SMOOTHING = 0.1
 # The end of a text is a token of its own; no word is empty.
@@ -39,29 +45,11 @@ END = b""
 FLUSH_WORDS = 400_000
 
 
-@dataclass
-class WordSymbols:
-    """Numbers the symbols: frequent words first, then the shared ones."""
-    frequent: dict[bytes, int]
-
-    def __len__(self) -> int:
-        return len(self.frequent) + SHARED_SYMBOLS
-
-    def rare(self, word: bytes) -> int:
-        return len(self.frequent) + crc32(word[-2:]) % SHARED_SYMBOLS
-
-    def encode(self, words: list[bytes]) -> list[int]:
-        found = list(map(self.frequent.get, words))
-        if None in found:
-            found = [self.rare(w) if s is None else s for w, s in zip(words, found)]
-        return found
-
-
 @dataclass
 class HiddenMarkov:
     start: np.ndarray      # state
     move: np.ndarray       # state x next state
-    emit: np.ndarray       # symbol x state
+    emit: np.ndarray       # symbol x state, up to a factor per symbol
 
     def log_likelihood(self, texts: list[list[int]]) -> np.ndarray:
         """Natural log probability of each symbol sequence, by the scaled forward recursion."""
@@ -111,21 +99,36 @@ class HiddenMarkov:
         return uses, moves
 
 
-def _smoothed(uses: np.ndarray, moves: np.ndarray) -> HiddenMarkov:
-    """A model from expected counts; every symbol keeps some of its overall share in each state."""
-    overall = (uses.sum(axis=1) + 0.01) / (uses.sum() + 0.01 * len(uses))
-    emit = uses + 50 * overall[:, None]
-    moves = moves + 0.1
-    start = uses.sum(axis=0) + 1
-    return HiddenMarkov(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+@dataclass
+class WordStates:
+    """What all tasks know of the model; the state counts of other words come with each block."""
+    share: np.ndarray      # state: of all words
+    move: np.ndarray       # state x next state
+    classes: np.ndarray    # class x state: share of the states in the class
+    by_ending: bool
+    frequent: np.ndarray   # frequent word x state: how much likelier the state is with the word
+
+    def lift(self, words: list[bytes], uses: np.ndarray) -> np.ndarray:
+        """How much likelier each state is with each word than overall."""
+        held = self.classes[[crc32(word[-2:] if self.by_ending else word) % len(self.classes) for word in words]]
+        held = held.reshape(len(words), len(self.share))
+        return (uses + CLASS_WEIGHT * held) / (uses.sum(axis=1, keepdims=True) + CLASS_WEIGHT) / self.share
+
+    def model(self, words: list[bytes], uses: np.ndarray) -> HiddenMarkov:
+        """The model over the frequent words, then ``words``."""
+        return HiddenMarkov(self.share, self.move, np.concatenate([self.frequent, self.lift(words, uses)]))
+
 
+def _shares(uses: np.ndarray, overall: np.ndarray) -> np.ndarray:
+    return (uses + overall) / (uses.sum(axis=1, keepdims=True) + 1)
 
-def _first_guess(texts: list[list[int]], size: int, states: int) -> HiddenMarkov:
-    """States from a clustering of a few documents by the symbols they hold."""
-    texts = texts or [[0]]
-    held = np.zeros((len(texts), size), np.float32)
+
+def _first_guess(texts: list[list[bytes]], frequent: list[bytes], states: int) -> WordStates:
+    """States from a clustering of a few documents by the words they hold."""
+    texts = texts or [[END]]
+    held = np.zeros((len(texts), GUESS_CLASSES), np.float32)
     for row, text in zip(held, texts):
-        np.add.at(row, text, 1)
+        np.add.at(row, [crc32(word) % GUESS_CLASSES for word in text], 1)
     unit = np.sqrt(held / held.sum(axis=1, keepdims=True))
     centres = [0]
     while len(centres) < min(states, len(texts)):
@@ -136,8 +139,12 @@ def _first_guess(texts: list[list[int]], size: int, states: int) -> HiddenMarkov
         middle = np.stack([unit[nearest == k].mean(axis=0) if (nearest == k).any() else middle[k]
                            for k in range(len(middle))])
         middle /= np.sqrt((middle ** 2).sum(axis=1, keepdims=True))
-    uses = np.stack([held[nearest == k % len(middle)].sum(axis=0) + 1e-3 for k in range(states)], axis=1)
-    return _smoothed(uses.astype(float), np.full((states, states), 1.0) + np.eye(states) * 50 * states)
+    uses = np.stack([held[nearest == k % len(middle)].sum(axis=0) + 1e-3 for k in range(states)], axis=1).astype(float)
+    share = uses.sum(axis=0) / uses.sum()
+    move = np.full((states, states), 1.0) + np.eye(states) * 50 * states
+    guess = WordStates(share, move / move.sum(axis=1, keepdims=True), _shares(uses, share), False, np.empty((0, states)))
+    guess.frequent = guess.lift(frequent, np.zeros((len(frequent), states)))
+    return guess
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -160,43 +167,153 @@ def word_counts(texts: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
-def train(texts: DataFrame, symbols: WordSymbols, states: int, iterations: int) -> HiddenMarkov:
-    """Baum-Welch over all ``texts``: each iteration adds up expected counts across partitions."""
-    seeds = [symbols.encode([*lower_words(row["text"]), END])
-             for row in sorted(sample_rows(texts.select("doc_id", "text"), SEED_DOCUMENTS).collect())]
-    model = _first_guess(seeds, len(symbols), states)
-    broadcast = texts.sparkSession.sparkContext.broadcast
-    known = broadcast(symbols)
+def encode_blocks(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """Blocks of whole texts as word numbers: frequent words first, then the block's other words, listed in ``others``."""
+    known = texts.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(frequent)})
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = known.value
+        for batch in batches:
+            for first, part in slices(batch["text"]):
+                others: dict[bytes, int] = {}
+                rows = []
+                for text in part:
+                    words = [*lower_words(text), END]
+                    found = list(map(numbers.get, words))
+                    if None in found:
+                        found = [others.setdefault(w, len(numbers) + len(others)) if s is None else s
+                                 for w, s in zip(words, found)]
+                    rows.append(np.array(found, np.uint32))
+                flat, here = np.concatenate(rows), slice(first, first + len(part))
+                # The upper halves are mostly zero and compress well on their own.
+                yield pd.DataFrame({
+                    "ids": [batch["doc_id"].iloc[here].tolist()],
+                    "held_out": [batch["held_out"].iloc[here].to_numpy(bool).tobytes()],
+                    "sizes": [np.array([len(row) for row in rows], np.int64).tobytes()],
+                    "low": [(flat & 0xFFFF).astype(np.uint16).tobytes()],
+                    "high": [(flat >> 16).astype(np.uint16).tobytes()], "others": [list(others)]})
+
+    blocks = texts.select(F.col("doc_id").cast("string").alias("doc_id"), "held_out", "text").mapInPandas(
+        encode, "ids array<string>, held_out binary, sizes binary, low binary, high binary, others array<binary>")
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _texts_of(block: pd.Series) -> tuple[list[np.ndarray], np.ndarray]:
+    """Word numbers of each text of a block, and which texts are held out."""
+    flat = np.frombuffer(block["low"], np.uint16) + (np.frombuffer(block["high"], np.uint16).astype(np.int64) << 16)
+    return (np.split(flat, np.frombuffer(block["sizes"], np.int64).cumsum()[:-1]),
+            np.frombuffer(block["held_out"], bool))
+
+
+def _write(table: DataFrame) -> DataFrame:
+    """Write an intermediate table and free the shuffle files that only it needed, where Spark can."""
+    conf, key = table.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, None)
+    conf.set(key, "true")
+    try:
+        return materialize(table)
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
+
+
+def _with_state_counts(blocks: DataFrame, table: DataFrame, columns: list[str], work, schema: str) -> DataFrame:
+    """Call ``work(block, uses)`` for each block with the state counts of its other words."""
+    def one(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        # A block has one row.
+        row = block.iloc[0]
+        uses = np.zeros((len(row["others"]), len(columns)))
+        shares = np.stack([found[f"p{k // 3}"].to_numpy(np.int64) >> 21 * (k % 3) & 0x1FFFFF
+                           for k in range(len(columns))], axis=1).astype(float) ** 2
+        shares *= found["count"].to_numpy(float)[:, None] / shares.sum(axis=1, keepdims=True)
+        uses[found["place"].to_numpy(np.int64)] = shares
+        return work(row, uses)
+
+    # Rows are many, so they carry the count and roots of the states' shares, three to a number.
+    count = sum(F.col(c).cast("double") for c in columns)
+    share = lambda k: F.shiftleft(F.round(F.sqrt(F.col(columns[k]) / count) * 0x1FFFFF).cast("long"), 21 * (k % 3))
+    packed = [sum((share(k) for k in range(first, min(first + 3, len(columns)))), F.lit(0)).alias(f"p{first // 3}")
+              for first in range(0, len(columns), 3)]
+
+    found = (blocks.select(F.col("block").alias("of"), F.posexplode("others").alias("place", "word"))
+             .join(table.where("symbol < 0").select("word", F.round(count).cast("long").alias("count"), *packed),
+                   "word")
+             .drop("word"))
+    return blocks.groupBy("block").cogroup(found.groupBy("of")).applyInPandas(one, schema)
+
+
+def train(blocks: DataFrame, guess: WordStates, frequent: list[bytes], iterations: int) -> tuple[WordStates, DataFrame]:
+    """Baum-Welch over all texts that are not held out: each iteration adds up every word's expected counts.
+
+    Returns the model and the table of state counts: symbol (-1 for words that are not frequent), word, s0, s1, ...
+    """
+    spark, states = blocks.sparkSession, len(guess.share)
+    columns = [f"s{k}" for k in range(states)]
+    schema = "symbol int, word binary, " + ", ".join(f"{c} double" for c in columns)
+    names = spark.sparkContext.broadcast(frequent)
+    model, table = guess, None
     for _ in range(iterations):
-        current = broadcast(model)
+        current = spark.sparkContext.broadcast(model)
 
-        def expect(batches: Iterator[pd.DataFrame], current=current) -> Iterator[pd.DataFrame]:
-            numbers, hmm = known.value, current.value
+        def expect(block: pd.Series, known: np.ndarray, current=current) -> pd.DataFrame:
+            others, words = list(block["others"]), names.value
+            hmm = current.value.model(others, known)
             uses, moves = np.zeros(hmm.emit.shape), np.zeros(hmm.move.shape)
-            for batch in batches:
-                for _, part in slices(batch["text"], 2_000_000):
-                    # Stretches may span texts: the end is a symbol, so models learn to leave it.
-                    flat = np.array([s for text in part for s in numbers.encode([*lower_words(text), END])])
-                    padded = np.full(-(-len(flat) // STRETCH) * STRETCH, -1)
-                    padded[:len(flat)] = flat
-                    more_uses, more_moves = hmm.expected_counts(padded.reshape(-1, STRETCH))
-                    uses += more_uses
-                    moves += more_moves
+            # Stretches may span texts: the end is a symbol, so models learn to leave it.
+            flat = np.concatenate([np.zeros(0, np.int64), *[t for t, out in zip(*_texts_of(block)) if not out]])
+            padded = np.full(-(-len(flat) // STRETCH) * STRETCH, -1)
+            padded[:len(flat)] = flat
+            stretches = padded.reshape(-1, STRETCH)
+            for first in range(0, len(stretches), STRETCHES):
+                more_uses, more_moves = hmm.expected_counts(stretches[first:first + STRETCHES])
+                uses += more_uses
+                moves += more_moves
             used = np.flatnonzero(uses.any(axis=1))
-            # Moves travel as rows below zero, one per state.
-            yield pd.DataFrame({"symbol": np.concatenate([used, -1 - np.arange(len(moves))]),
-                                **{f"s{k}": np.concatenate([uses[used, k], moves[:, k]]) for k in range(len(moves))}})
-
-        columns = [f"s{k}" for k in range(states)]
-        sums = (texts.select("text")
-                .mapInPandas(expect, "symbol int, " + ", ".join(f"{c} double" for c in columns))
-                .groupBy("symbol").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
-        uses, moves = np.zeros((len(symbols), states)), np.zeros((states, states))
-        is_use = sums["symbol"] >= 0
-        uses[sums.loc[is_use, "symbol"]] = sums.loc[is_use, columns]
-        moves[-1 - sums.loc[~is_use, "symbol"]] = sums.loc[~is_use, columns]
-        model = _smoothed(uses, moves)
+            # Moves travel as rows without a word, one per state.
+            return pd.DataFrame({
+                "symbol": np.concatenate([np.where(used < len(words), used, -1), np.arange(states)]),
+                "word": [words[i] if i < len(words) else others[i - len(words)] for i in used] + [None] * states,
+                **{c: np.concatenate([uses[used, k], moves[:, k]]) for k, c in enumerate(columns)}})
+
+        def expect_first(batches: Iterator[pd.DataFrame], expect=expect) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, block in batch.iterrows():
+                    yield expect(block, np.zeros((len(block["others"]), states)))
+
+        # The first guess knows words by their class alone.
+        expected = (blocks.mapInPandas(expect_first, schema) if table is None
+                    else _with_state_counts(blocks, table, columns, expect, schema))
+        table = _write(expected.groupBy("symbol", "word").agg(*[F.sum(c).cast("float").alias(c) for c in columns]))
+        model = _model_of(table, columns, frequent)
         current.unpersist()
+    return model, table.where("word is not null")
+
+
+def _model_of(table: DataFrame, columns: list[str], frequent: list[bytes]) -> WordStates:
+    """The model that the expected counts in ``table`` make."""
+    states = len(columns)
+    words = table.where("word is not null")
+    count = sum(F.col(c).cast("double") for c in columns)
+    # Sums that give each state's share once words are smoothed by their class.
+    weight = (count + SMOOTHING) / (count + CLASS_WEIGHT)
+    sums = words.groupBy((F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("class")).agg(
+        F.sum(weight).alias("weight"), *[F.sum(c).alias(c) for c in columns],
+        *[F.sum(weight * F.col(c)).alias(f"w{c}") for c in columns]).toPandas()
+    uses, weights = np.zeros((ENDINGS, states)), np.zeros(ENDINGS)
+    uses[sums["class"]], weights[sums["class"]] = sums[columns], sums["weight"]
+    overall = (uses.sum(axis=0) + 1e-3) / (uses.sum() + 1e-3 * states)
+    classes = _shares(uses, overall)
+    share = (sums[[f"w{c}" for c in columns]].to_numpy(float).sum(axis=0) + CLASS_WEIGHT * weights @ classes
+             + SMOOTHING * overall)
+    moves = np.full((states, states), 0.1)
+    for row in table.where("word is null").collect():
+        moves[row["symbol"]] += [row[c] for c in columns]
+    model = WordStates(share / share.sum(), moves / moves.sum(axis=1, keepdims=True), classes, True, np.empty((0, states)))
+    known, top = np.zeros((len(frequent), states)), words.where("symbol >= 0").toPandas()
+    known[top["symbol"]] = top[columns]
+    model.frequent = model.lift(frequent, known)
     return model
 
 
@@ -226,71 +343,32 @@ def score_texts(docs: DataFrame, key_folds: int = 10, held_out_fold: int = 0, st
         lowest = row["level"]
     is_frequent = (level >= lowest) | (F.length("word") == 0)
     top = counts.where(is_frequent).toPandas().sort_values(["count", "word"], ignore_index=True)
-    symbols = WordSymbols({bytes(word): i for i, word in enumerate(top["word"])})
-    symbols.frequent.setdefault(END, len(symbols.frequent))
-    model = train(training, symbols, states, iterations)
-
-    frequent_logs = np.zeros(len(symbols.frequent))
-    frequent_logs[:len(top)] = top["count"]
-    seen = frequent_logs > 0
-    frequent_logs = np.log10(frequent_logs + SMOOTHING)
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast((symbols, model, seen, frequent_logs))
-    # All words of a shared symbol, and one unseen word, divide it by their counts.
-    shared = counts.where(~is_frequent)
-    sizes = np.full(SHARED_SYMBOLS, SMOOTHING)
-    for row in (shared.groupBy((F.crc32(F.substring("word", -2, 2)) % SHARED_SYMBOLS).alias("symbol"))
-                .agg(F.sum(F.col("count") + SMOOTHING).alias("size")).collect()):
-        sizes[row["symbol"]] += row["size"]
-    size_logs = np.log10(sizes)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, hmm, is_seen, logs = known.value
-        first_shared = len(numbers.frequent)
-        for batch in batches:
-            for first, part in slices(batch["text"]):
-                rows = [np.array(numbers.encode([*lower_words(text), END])) for text in part]
-                own = [row[row < first_shared] for row in rows]
-                rare = [np.bincount(row[row >= first_shared] - first_shared, minlength=SHARED_SYMBOLS) for row in rows]
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].to_numpy()[first:first + len(part)],
-                    "held_out": batch["held_out"].to_numpy()[first:first + len(part)],
-                    "print": [crc32(text) for text in part],
-                    "n_tokens": [len(row) for row in rows],
-                    "known": [int(is_seen[row].sum()) for row in own],
-                    "frequent_log": [logs[row].sum() for row in own],
-                    "rare": [int(counts.sum()) for counts in rare],
-                    "model_log": hmm.log_likelihood(rows) / np.log(10) - [float(counts @ size_logs) for counts in rare]})
-
-    def rare_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent = known.value[0].frequent
-        for batch in batches:
-            for first, part in slices(batch["text"]):
-                words, counts, sizes = [], [], []
-                for text in part:
-                    found = Counter([word for word in lower_words(text) if word not in frequent])
-                    words += found.keys()
-                    counts += found.values()
-                    sizes.append(len(found))
-                ids = batch["doc_id"].to_numpy()[first:first + len(part)]
-                yield pd.DataFrame({"doc_id": np.repeat(ids, sizes),
-                                    "print": np.repeat(np.array([crc32(text) for text in part], np.int64), sizes),
-                                    "word": words, "n": counts})
-
-    scored = materialize(texts.mapInPandas(
-        score, "doc_id long, held_out boolean, print long, n_tokens long, known long, frequent_log double, "
-               "rare long, model_log double"))
-    rare = (texts.mapInPandas(rare_words, "doc_id long, print long, word binary, n long")
-            .join(shared, "word", "left").groupBy("doc_id", "print")
-            .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-                 F.sum(F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("log")))
-    # Repeated rows add up in ``rare``; each gets its part back.
-    part = F.coalesce(F.col("rare") / F.col("n"), F.lit(0.0))
-    rare_log = F.coalesce(F.col("log") * part, F.lit(0.0))
-    return (scored.join(rare, ["doc_id", "print"], "left")
-            .select("doc_id", "held_out", "n_tokens",
-                    (F.col("known") + F.coalesce(F.round(F.col("n_known") * part), F.lit(0)).cast("long")).alias("n_known"),
-                    F.lit(int(total)).cast("long").alias("train_tokens"),
-                    (F.col("frequent_log") + rare_log
-                     - F.col("n_tokens") * float(np.log10(total + SMOOTHING * (words + 1)))).alias("base_score"),
-                    (F.col("model_log") + rare_log).alias("score")))
+    frequent = list(map(bytes, top["word"]))
+    logs = np.log10(top["count"].to_numpy(float) + SMOOTHING)
+    if END not in frequent:
+        # Without any text to learn from.
+        frequent, logs = [END], np.log10([SMOOTHING])
+    seeds = [[*lower_words(row["text"]), END]
+             for row in sorted(sample_rows(training.select("doc_id", "text"), SEED_DOCUMENTS).collect())]
+    blocks = encode_blocks(texts, frequent)
+    model, table = train(blocks, _first_guess(seeds, frequent, states), frequent, iterations)
+    known = docs.sparkSession.sparkContext.broadcast((model, logs))
+    all_log = float(np.log10(total + SMOOTHING * (words + 1)))
+
+    def score(block: pd.Series, uses: np.ndarray) -> pd.DataFrame:
+        shared, frequent_logs = known.value
+        rows, held_out = _texts_of(block)
+        # A word's state counts add up to its corpus count.
+        seen = np.rint(uses.sum(axis=1))
+        word_logs = np.concatenate([frequent_logs, np.log10(seen + SMOOTHING)]) - all_log
+        is_known = np.concatenate([np.full(len(frequent_logs), total > 0), seen > 0])
+        base = np.array([word_logs[row].sum() for row in rows])
+        return pd.DataFrame({
+            "doc_id": block["ids"], "held_out": held_out, "n_tokens": [len(row) for row in rows],
+            "n_known": [int(is_known[row].sum()) for row in rows], "train_tokens": int(total), "base_score": base,
+            "score": base + shared.model(list(block["others"]), uses).log_likelihood(rows) / np.log(10)})
+
+    scored = _with_state_counts(blocks, table, [f"s{k}" for k in range(states)], score,
+                                "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                "base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

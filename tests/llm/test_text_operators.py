@@ -220,6 +220,15 @@ def test_language_model_scores(documents, monkeypatch):
     assert hidden_markov.score_texts(documents.limit(0)).count() == 0
 
 
+def test_rare_words_have_states_of_their_own(documents, monkeypatch):
+    # How many words are sent to all tasks is a matter of cost alone.
+    scores = []
+    for frequent in (3, 60_000):
+        monkeypatch.setattr(hidden_markov, "FREQUENT_WORDS", frequent)
+        scores.append({r["doc_id"]: r["score"] for r in hidden_markov.score_texts(documents).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
 # Made-up personal data.
 PERSONAL = ["mail a.b@x.example.org, or c@@d.e f@g.h.", "at 10.0.0.256 10.0.0.255.1.2.3.4.5", "card 4111 1111 1111 1111.",
             "4111-1111-1111-1112", "+1 (372) 555-3866 +12 +49 30 1234567-", "é@x.yz " + "1" * 3000, None, "", "a@b",
