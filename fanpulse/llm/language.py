@@ -20,8 +20,9 @@ UNKNOWN = "und"
 # Documents per language fitted on at most, of which the first become landmarks.
 TRAINING_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 32
-# Languages learned at most, the most frequent ones.
-MAX_LANGUAGES = 200
+# Landmarks and documents fitted on in all: with very many languages each gets fewer.
+LANDMARKS = 6_400
+TRAINING_DOCUMENTS = 80_000
 NGRAM_BITS = 13
 NGRAM_SLOTS = 1 << NGRAM_BITS
 RIDGE = 1e-2
@@ -115,8 +116,10 @@ def with_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int = 0,
     held_out = crc_fold(F.col("doc_id"), key_folds) == held_out_fold
     usable = docs.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count()
-             .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
+             .orderBy(F.desc("count"), "lang").collect()}
     names = list(sizes)
+    per_language = min(per_language, max(2, TRAINING_DOCUMENTS // max(len(names), 1)))
+    landmarks = min(LANDMARKS_PER_LANGUAGE, max(1, LANDMARKS // max(len(names), 1)))
     # Each language is thinned to about twice what is needed where it is read, so that a
     # dominant language sends no more rows than others.
     share = F.element_at(F.create_map(*[F.lit(x) for name, size in sizes.items() for x in (
@@ -127,7 +130,7 @@ def with_language(docs: DataFrame, key_folds: int = 5, held_out_fold: int = 0,
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language))
     sample = (thinned.select("doc_id", "text").join(chosen.select("doc_id", "lang", "rank"), "doc_id")
               .toPandas().sort_values(["lang", "rank", "text"]))
-    model = KernelClassifier(sample["text"].to_list(), sample["lang"].to_list()) if names else None
+    model = KernelClassifier(sample["text"].to_list(), sample["lang"].to_list(), landmarks) if names else None
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(text: pd.Series) -> pd.DataFrame:

@@ -295,3 +295,13 @@ def test_languages(documents):
     assert all(by_id[i]["lang_pred"] == ("de" if i % 3 == 0 else "en") for i in range(3, 40))
     assert {i for i, r in by_id.items() if r["lang_pred"] == "und"} == {40, 41, 42, 46}
     assert language.identify_language(documents.limit(0)).count() == 0
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with letters of its own.
+    chosen = random.Random(9)
+    rows = [(i, "".join(chosen.choices([chr(0x4E00 + 20 * (i % 210) + k) for k in range(20)], k=80)), f"l{i % 210}")
+            for i in range(1680)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify_language(frame).collect()}
+    assert found == {i: lang for i, _, lang in rows}
