@@ -506,10 +506,14 @@ def completed_week_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekly event demand reshaped into long metric rows."""
-    _prepare(spark)
-    wide = feeds.event_demand_weekly(src.read_feed_landing(spark, tables_dir))
-    return feeds.normalize_metrics(wide, "seatgeek", ["avg_event_popularity", "avg_event_score"])
+    """Weekly event demand, search interest and page views reshaped into long metric rows."""
+    _prepare(spark)
+    landing = src.read_feed_landing(spark, tables_dir)
+    demand = feeds.normalize_metrics(feeds.event_demand_weekly(landing), "seatgeek",
+                                     ["avg_event_popularity", "avg_event_score"])
+    interest = feeds.normalize_metrics(feeds.search_interest_weekly(landing), "google_trends", ["search_interest_score"])
+    views = feeds.normalize_metrics(feeds.pageviews_weekly(landing), "wikipedia_pageviews", ["pageview_count"])
+    return demand.unionByName(interest).unionByName(views)
 
 
 def member_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

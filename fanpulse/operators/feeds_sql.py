@@ -142,5 +142,5 @@ FROM feed_landing
 """
 
 NORMALIZE_METRICS = "WITH" + _LANDINGS + _METRICS + """
-SELECT * FROM metrics WHERE source = 'seatgeek'
+SELECT * FROM metrics
 """

@@ -4,9 +4,11 @@ Payloads below are made up for the tests.
 """
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from fanpulse import jobs
 from fanpulse.functions.columns import iso_monday
 from fanpulse.operators import feeds
 
@@ -104,3 +106,10 @@ def test_wide_metrics_null_on_conflict_and_repeats_once(spark):
     got = {r.week_start_date: r for r in feeds.external_metrics_wide(log).collect()}
     assert got[w].avg_event_score == 0.5 and got[w].search_interest_score is None
     assert got[w].pageview_count is None and got[dt.date(2025, 6, 9)].avg_event_score is None
+
+
+def test_normalized_metrics_hold_every_source(spark, data_root):
+    rows = jobs.normalize_metrics(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert {(r["source"], r["metric_name"]) for r in rows} == {
+        ("seatgeek", "avg_event_popularity"), ("seatgeek", "avg_event_score"),
+        ("google_trends", "search_interest_score"), ("wikipedia_pageviews", "pageview_count")}
