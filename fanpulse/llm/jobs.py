@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fanpulse.llm import (decontaminate, embeddings, hidden_markov, language, mixing, personal_data, quality, simhash,
-                          tokens)
+from fanpulse.llm import (decontaminate, embeddings, hidden_markov, language, mixing, personal_data, phrases, quality,
+                          secret_scan, simhash, tokens)
 from fanpulse.sources.tables import table_path
 
 
@@ -73,3 +73,18 @@ def personal_data_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document."""
     return language.identify_language(read(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.top_phrases(read(spark, tables_dir, "documents"))
+
+
+def secret_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and a digest of the secrets found in every document."""
+    found = secret_scan.find_secrets(read(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("rule_spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS],
+        F.sha2(secret_scan.span_line("rule_spans"), 256).alias("base_sha256"),
+        secret_scan.span_line("spans").alias("spans"))
