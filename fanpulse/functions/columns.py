@@ -19,8 +19,8 @@ def flag(c: Column) -> Column:
 
 
 def normalized_plan(c: Column) -> Column:
-    """Plan label trimmed and lower-cased; NULL stays NULL, unknown labels are kept."""
-    return F.lower(F.trim(c))
+    """Plan label without white space around it, lower-cased; NULL stays NULL, unknown labels are kept."""
+    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
 def tier_of(score: Column) -> Column:

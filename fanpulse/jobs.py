@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fanpulse import schemas
-from fanpulse.operators import churn, feeds, quality, reports, scoring, stats, validation
-from fanpulse.plans import backtest, export, ingest, publish, revisions, season, summary
+from fanpulse.operators import churn, feeds, quality, reports, scoring, segments, stats, validation
+from fanpulse.plans import backtest, export, ingest, models, publish, retention, revisions, season, summary
 from fanpulse.session import apply_job_conf, materialize, new_run_dir
 from fanpulse.sources import tables as src
 
@@ -120,6 +120,52 @@ def snapshot_revisions(spark: SparkSession, tables_dir: str, grace_days: int = 7
                                         src.read_table(spark, tables_dir, "season_calendar"), grace_days)
 
 
+# ---- learned models and outreach ------------------------------------------
+
+def churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned probability that each member is churning, per week."""
+    _prepare(spark)
+    return models.churn_classifier(src.read_signals(spark, tables_dir), src.read_members(spark, tables_dir))
+
+
+def churn_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The churn classifier beside the churn rule on members held out of learning, per week."""
+    _prepare(spark)
+    return models.churn_model_comparison(src.read_signals(spark, tables_dir), src.read_members(spark, tables_dir))
+
+
+def purchase_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected purchases of every member in the next four weeks, with a backtest on the last four."""
+    _prepare(spark)
+    return models.purchase_forecast(src.read_signals(spark, tables_dir))
+
+
+def member_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavioural segment of every member in the latest week."""
+    _prepare(spark)
+    return segments.member_segments(src.read_signals(spark, tables_dir))
+
+
+def decline_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each signal contributed to the falling score behind every churn-risk flag."""
+    _prepare(spark)
+    return retention.decline_drivers(src.read_signals(spark, tables_dir))
+
+
+def detection_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks from the start of a decline to the first churn-risk flag, over the labelled cohort."""
+    _prepare(spark)
+    return retention.detection_delay(season.score_season(src.read_signals(spark, tables_dir)),
+                                     src.read_members(spark, tables_dir))
+
+
+def lapsed_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members who are no longer scored because their signals stopped, with their last standing."""
+    _prepare(spark)
+    signals = src.read_signals(spark, tables_dir)
+    return retention.lapsed_members(signals, season.score_season(signals), src.read_members(spark, tables_dir))
+
+
 # ---- members and data quality ---------------------------------------------
 
 def member_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,19 +129,26 @@ def risk_threshold(snapshots: DataFrame, q: float = config.RISK_PERCENTILE) -> D
 # Relative rank accuracy of the approximate percentile sketches: rank error at
 # most n / APPROX_ACCURACY.
 APPROX_ACCURACY = 10000
+# Shares at which the sketches are read; weeks of up to half as many scores get exact positions.
+THRESHOLD_STEPS = 400
 
 
 def approx_risk_threshold(snapshots: DataFrame, q: float = config.RISK_PERCENTILE) -> DataFrame:
     """Approximate q-th percentile of each week's scores from mergeable sketches.
 
     ``percentile_approx`` combines partial sketches map-side, so no week's
-    scores are ever sorted or gathered in one place.  The returned value is a
-    score of the week whose rank is within n / APPROX_ACCURACY of the target.
+    scores are ever sorted or gathered in one place.  The result is a score of the
+    week: the one nearest to the position 1 + (n - 1) q / 100 in weeks of up to 200 scores,
+    and one within half a percent of all positions in larger ones.
     """
-    return snapshots.groupBy("week").agg(
-        F.percentile_approx("engagement_score", float(q) / 100.0, APPROX_ACCURACY)
-        .alias("approx_threshold"),
+    shares = [i / THRESHOLD_STEPS for i in range(1, THRESHOLD_STEPS + 1)]
+    sketches = snapshots.groupBy("week").agg(
+        F.percentile_approx("engagement_score", shares, APPROX_ACCURACY).alias("steps"),
         F.count("engagement_score").alias("n_scored"))
+    # A share s gives the score at position ceil(s n); half a position less is surely within the wanted one.
+    position = F.round((F.col("n_scored") - 1) * F.lit(float(q) / 100)) + 0.5
+    step = F.ceil(F.lit(float(THRESHOLD_STEPS)) * position / F.nullif(F.col("n_scored"), F.lit(0)))
+    return sketches.select("week", F.try_element_at("steps", step.cast("int")).alias("approx_threshold"), "n_scored")
 
 
 def stored_risk_gate(snapshots: DataFrame, q: float = config.RISK_PERCENTILE) -> DataFrame:

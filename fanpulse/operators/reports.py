@@ -10,6 +10,7 @@ from fanpulse.functions.columns import flag, lifetime_value, normalized_plan, ti
 from fanpulse.functions.columns import nan_to_null
 from fanpulse.operators.quality import member_keys
 from fanpulse.operators.ranking import ordered_row_numbers
+from fanpulse.session import materialize
 
 
 def typed_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def value_at_risk(snapshots: DataFrame, members: DataFrame) -> DataFrame:
 
 def at_risk_current(snapshots: DataFrame, members: DataFrame) -> DataFrame:
     """Flagged members of the latest week, lowest score first, with lifetime value."""
-    latest = snapshots.where((F.col("week") == latest_week(snapshots)) & flag(F.col("at_risk")))
+    # Written once: numbering reads the rows several times.
+    latest = materialize(snapshots.where((F.col("week") == latest_week(snapshots)) & flag(F.col("at_risk"))))
     numbered = ordered_row_numbers(latest, "engagement_score", ["fan_id"])
     valued = numbered.join(member_keys(members).select("fan_id", "plan_tier"), on="fan_id", how="left")
     return valued.select(

@@ -11,7 +11,7 @@ dim AS (SELECT DISTINCT fan_id, tenure_years, plan_tier, baseline_engagement,
 """
 
 MEMBER_DIMENSION = """
-SELECT DISTINCT fan_id, tenure_years, lower(trim(plan_tier)) AS plan_tier, baseline_engagement,
+SELECT DISTINCT fan_id, tenure_years, lower(regexp_replace(plan_tier, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS plan_tier, baseline_engagement,
        is_planted_churn = 1 AS is_planted_churn, decline_start_week
 FROM members
 """
@@ -30,20 +30,20 @@ FROM snapshots
 
 ENRICHED_SNAPSHOTS = "WITH" + _DIM + """
 SELECT s.fan_id, s.week, s.engagement_score, s.tier, s.at_risk = 1 AS at_risk,
-       lower(trim(d.plan_tier)) AS plan_tier, d.tenure_years, d.is_planted_churn, d.decline_start_week
+       lower(regexp_replace(d.plan_tier, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS plan_tier, d.tenure_years, d.is_planted_churn, d.decline_start_week
 FROM snapshots s JOIN dim d USING (fan_id)
 """
 
 ENGAGEMENT_BY_PLAN = "WITH" + _DIM + """
-SELECT s.week, lower(trim(d.plan_tier)) AS plan_tier, avg(s.engagement_score) AS avg_engagement_score,
+SELECT s.week, lower(regexp_replace(d.plan_tier, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS plan_tier, avg(s.engagement_score) AS avg_engagement_score,
        count(*) AS n_fans
 FROM snapshots s JOIN dim d USING (fan_id)
-GROUP BY s.week, lower(trim(d.plan_tier))
+GROUP BY s.week, lower(regexp_replace(d.plan_tier, '^[[:space:]]+|[[:space:]]+$', '', 'g'))
 """
 
 # Placeholder lifetime value: plan value x years by tier x 0.5 when at risk.
 _CLV = """
-CASE lower(trim(d.plan_tier)) WHEN 'standard' THEN 2000.0 WHEN 'premium' THEN 6000.0
+CASE lower(regexp_replace(d.plan_tier, '^[[:space:]]+|[[:space:]]+$', '', 'g')) WHEN 'standard' THEN 2000.0 WHEN 'premium' THEN 6000.0
      WHEN 'club' THEN 15000.0 END::DOUBLE
 * CASE s.tier WHEN 'Dormant' THEN 0.5 WHEN 'Cooling' THEN 2.0 WHEN 'Engaged' THEN 5.0
      WHEN 'Super Fan' THEN 8.0 END::DOUBLE
@@ -51,7 +51,7 @@ CASE lower(trim(d.plan_tier)) WHEN 'standard' THEN 2000.0 WHEN 'premium' THEN 60
 """
 
 MEMBER_LIFETIME_VALUE = "WITH" + _DIM + f"""
-SELECT s.fan_id, s.week, lower(trim(d.plan_tier)) AS plan_tier, s.tier, s.at_risk = 1 AS at_risk,
+SELECT s.fan_id, s.week, lower(regexp_replace(d.plan_tier, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS plan_tier, s.tier, s.at_risk = 1 AS at_risk,
        {_CLV} AS clv
 FROM snapshots s JOIN dim d USING (fan_id)
 """

@@ -95,7 +95,7 @@ def recency_weighted_avg(signals: DataFrame, window: int = config.WINDOW,
     return window_means(member_week_totals(signals).repartition("fan_id"), F.lit(first), F.lit(last), F.lit(window))
 
 
-def _with_rank_counts(means: DataFrame, keys: list[str]) -> DataFrame:
+def with_rank_counts(means: DataFrame, keys: list[str]) -> DataFrame:
     """Attach, per signal mean, twice its average rank and the number of ranked members."""
     out, cuts = means, value_cuts(means, list(config.MEAN_COLUMNS))
     for mean in config.MEAN_COLUMNS:
@@ -110,7 +110,7 @@ def _with_rank_counts(means: DataFrame, keys: list[str]) -> DataFrame:
 
 def percentile_ranks(means: DataFrame) -> DataFrame:
     """Percentile rank (100 x average rank / n) of each mean within its week."""
-    ranked = _with_rank_counts(means, ["week"])
+    ranked = with_rank_counts(means, ["week"])
     return ranked.select(
         "fan_id", "week",
         *[(F.lit(50.0) * F.col(f"_{m}_r2") / F.col(f"_{m}_n")).alias(MEAN_TO_PCT[m])
@@ -145,7 +145,7 @@ def score_means(means: DataFrame, scoring: tuple[str, ...] = ()) -> DataFrame:
     Three rank passes read ``means``, so it should be a table.  ``scoring`` names columns
     that tell several scorings in it apart; each is ranked on its own.
     """
-    scored = _with_rank_counts(means, [*scoring, "week"]).select(
+    scored = with_rank_counts(means, [*scoring, "week"]).select(
         *scoring, "fan_id", "week", composite_score().alias("engagement_score"))
     return scored.withColumn("tier", tier_of(F.col("engagement_score")))
 

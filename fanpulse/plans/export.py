@@ -15,7 +15,7 @@ CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
 
 def export_weekly_snapshots(snapshots: DataFrame, path: str) -> None:
     """Write week=N CSV folders with a header line; only the exported weeks are replaced."""
-    (snapshots.withColumn("at_risk", flag(F.col("at_risk")))
+    (snapshots.withColumn("at_risk", flag(F.col("at_risk"))).hint("rebalance", "week")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_OPTIONS).partitionBy("week").csv(path))
 

@@ -9,16 +9,18 @@ from fanpulse.operators.churn import risk_threshold
 from fanpulse.operators.reports import latest_week
 from fanpulse.operators.stats import cohort_rank_test, detection_intervals, detection_vs_chance
 from fanpulse.operators.validation import detection_metrics
+from fanpulse.session import materialize
 
 
 def season_validation_summary(snapshots: DataFrame, members: DataFrame) -> DataFrame:
     """Detection quality, threshold, rank test, intervals and chance test of the latest week.
 
-    Every part is restricted to the latest week before it is computed, so the
-    report reads one week partition rather than the whole season.
+    The latest week and the members, each once, are written first, and every part is
+    computed from there.
     """
-    week = snapshots.select(F.max("week").alias("week"))
-    latest = snapshots.where(F.col("week") == latest_week(snapshots))
+    latest = materialize(snapshots.where(F.col("week") == latest_week(snapshots)))
+    members = materialize(members.dropDuplicates(["fan_id"]))
+    week = latest.select(F.max("week").alias("week"))
     parts = [
         detection_metrics(latest, members),
         risk_threshold(latest).select("week", "risk_threshold"),

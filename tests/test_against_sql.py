@@ -10,7 +10,7 @@ import pytest
 
 from fanpulse import jobs
 from fanpulse.operators import feeds_sql, reports_sql
-from fanpulse.plans import season_sql
+from fanpulse.plans import retention_sql, season_sql
 from fanpulse.testing import diff_frames, duckdb_frame
 
 PAIRS = [
@@ -32,6 +32,9 @@ PAIRS = [
     ("risk_episodes", season_sql.RISK_EPISODES),
     ("scorer_comparison", season_sql.SCORER_COMPARISON),
     ("snapshot_revisions", season_sql.SNAPSHOT_REVISIONS),
+    ("decline_drivers", retention_sql.DECLINE_DRIVERS),
+    ("detection_delay", retention_sql.DETECTION_DELAY),
+    ("lapsed_members", retention_sql.LAPSED_MEMBERS),
     ("member_dimension", reports_sql.MEMBER_DIMENSION),
     ("key_violations", reports_sql.KEY_VIOLATIONS),
     ("signal_restatements", reports_sql.SIGNAL_RESTATEMENTS),

@@ -1,6 +1,8 @@
 """Decline streak, percentile gate and threshold on small built rows."""
 
-from fanpulse.operators.churn import churn_flags, decline_streak, risk_episodes, risk_threshold
+import random
+
+from fanpulse.operators.churn import approx_risk_threshold, churn_flags, decline_streak, risk_episodes, risk_threshold
 
 SNAP = "fan_id long, week int, engagement_score double"
 
@@ -56,3 +58,18 @@ def test_risk_episodes_last_until_the_score_recovers(spark):
     scores = spark.createDataFrame(rows, "fan_id long, week int, engagement_score double")
     # Member 1 falls in weeks 5 and 9 and stays low between; member 2 falls in the last week.
     assert sorted(tuple(r) for r in risk_episodes(scores, k=1).collect()) == [(1, 5, 9, 2, False), (2, 10, 10, 1, True)]
+
+
+def test_approximate_threshold_is_nearest_in_weeks_of_any_size(spark):
+    chosen = random.Random(1)
+    # Weeks of 0 to 200 scores, every other one with many ties; each has a row without a score.
+    weeks = {n: sorted(float(chosen.randint(1, 40 if n % 2 else 10 ** 6)) for _ in range(n)) for n in range(201)}
+    rows = [(i, n, score) for n, scores in weeks.items() for i, score in enumerate([*scores, None])]
+    for q in (25.0, 60.0):
+        found = approx_risk_threshold(spark.createDataFrame(rows, SNAP).repartition(5), q).collect()
+        assert len(found) == 201
+        for week, threshold, n in found:
+            scores = weeks[week]
+            assert n == len(scores) and (threshold is None) == (n == 0)
+            target = 1 + (n - 1) * q / 100
+            assert not n or min(abs(i - target) for i, s in enumerate(scores, 1) if s == threshold) <= max(0.5, 0.01 * n)

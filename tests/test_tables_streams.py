@@ -62,6 +62,36 @@ def test_publish_twice_does_not_accumulate(spark, data_root, scratch):
         F.col("week") == snaps.agg(F.max("week")).first()[0]).where("at_risk = 1").count()
 
 
+def test_readers_find_the_old_rows_until_the_new_ones_are_complete(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS fp_switch")
+    old, new = spark.range(3), spark.range(10, 15)
+    publish.switch_table(spark, "fp_switch.numbers", old, os.path.join(scratch, "a"))
+    running = spark.table("fp_switch.numbers")
+
+    # The table still shows the old rows after the new ones are written, until it is switched.
+    new.write.parquet(os.path.join(scratch, "half-done"))
+    assert _rows(spark.table("fp_switch.numbers")) == _rows(old)
+    publish.switch_table(spark, "fp_switch.numbers", new, os.path.join(scratch, "b"))
+    assert _rows(spark.table("fp_switch.numbers")) == _rows(new)
+    assert _rows(running) == _rows(old)
+    wider = new.withColumn("name", F.lit("x"))
+    publish.switch_table(spark, "fp_switch.numbers", wider, os.path.join(scratch, "c"))
+    assert _rows(spark.table("fp_switch.numbers")) == _rows(wider)
+
+
+def test_weeks_have_few_files_however_many_tasks_score_them(spark, scratch):
+    rows = spark.range(20_000).repartition(40).selectExpr(
+        "id AS fan_id", "CAST(id % 5 + 1 AS INT) AS week", "CAST(id AS DOUBLE) AS engagement_score", "'Cooling' AS tier",
+        "false AS at_risk")
+    table, csv = os.path.join(scratch, "snapshots"), os.path.join(scratch, "csv")
+    season.write_snapshot_table(rows, table)
+    export.export_weekly_snapshots(rows, csv)
+    for path, end in ((table, ".parquet"), (csv, ".csv")):
+        files = [sum(f.endswith(end) for f in os.listdir(os.path.join(path, f"week={week}"))) for week in range(1, 6)]
+        assert max(files) <= 2, files
+    assert season.read_snapshot_table(spark, table).count() == 20_000
+
+
 def test_ingest_twice_appends_nothing_the_second_time(spark, data_root, scratch):
     d = os.path.join(data_root, "sf0.001")
     landing, log_text = src.read_feed_landing(spark, d), src.read_metric_log_text(spark, d)
