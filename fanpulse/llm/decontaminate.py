@@ -6,11 +6,13 @@ edits is split into k + 1 pieces: every match leaves at least one piece untouche
 so exact hits of pieces, found for all items in one pass over a text, give all
 candidate places.  Myers' bit-parallel algorithm then measures the distance there.
 Letter case, punctuation and white space are evened out on both sides first.
+Short items have to stand in a document as they are, between word borders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import ahocorasick
 import pandas as pd
@@ -18,13 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fanpulse.session import materialize
+
 # Edits allowed per character of an item.
 ERROR_RATE = 0.05
-# Characters of benchmark items searched for in one pass; larger benchmarks take more passes.
-BLOCK_CHARS = 20_000_000
-# Normalised items shorter than this match ordinary prose and are not searched for.
-SHORTEST_ITEM = 25
-FOUND_ITEMS = "array<struct<item_id:long,distance:int>>"
+# Characters of benchmark items that one finder searches for, and finders that a task holds at a time.
+BLOCK_CHARS = 2_000_000
+BLOCKS_AT_ONCE = 4
+# Normalised items shorter than this are found without edits only.
+SHORT_ITEM = 25
+# Short items of fewer words may stand in ordinary prose by chance.
+TELLING_WORDS = 4
+FOUND_ITEMS = "array<struct<item_id:long,distance:int,may_be_chance:boolean>>"
 
 _EVEN = bytes.maketrans(b"".join(bytes([c]) for c in range(128) if not chr(c).isalnum()),
                         b" " * sum(not chr(c).isalnum() for c in range(128)))
@@ -85,7 +92,9 @@ class ItemFinder:
     """Finds the items of one block in texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item_id, text, int(len(text) * error_rate), char_masks(text)) for item_id, text in items]
+        # A short item's word borders are part of it.
+        self.items = [(item_id, text, int(len(text) * error_rate), char_masks(text)) if len(text) >= SHORT_ITEM
+                      else (item_id, f" {text} ", 0, {}) for item_id, text in items]
         found: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, budget, _) in enumerate(self.items):
             for offset, piece in pieces(text, budget):
@@ -95,9 +104,9 @@ class ItemFinder:
             self.automaton.add_word(piece, (len(piece), places))
         self.automaton.make_automaton()
 
-    def find(self, text: str) -> list[tuple[int, int]]:
-        """(item_id, edit distance) of every item within its budget somewhere in the text."""
-        text = normalise(text)
+    def find(self, text: str) -> list[tuple[int, int, bool]]:
+        """(item_id, edit distance, may be chance) of every item within its budget somewhere in the text."""
+        text = f" {normalise(text)} "
         begins: dict[int, set[int]] = {}
         for end, (size, places) in self.automaton.iter(text):
             for number, offset in places:
@@ -113,25 +122,24 @@ class ItemFinder:
                     window = text[max(0, first - budget):last + len(item) + budget]
                     distance = min(distance, best_distance(item, window, masks)[0])
             if distance <= budget:
-                out.append((item_id, distance))
+                out.append((item_id, distance, len(item) < SHORT_ITEM + 2 and len(item.split()) < TELLING_WORDS))
         return out
 
 
-def _item_blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
-    """Normalised items with their ids, in blocks of bounded size."""
-    blocks: list[list[tuple[int, str]]] = [[]]
-    size = 0
-    rows = benchmark.where(F.length("text") >= SHORTEST_ITEM).select("item_id", "text").distinct()
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """Normalised items with their ids, in blocks of bounded size, read one after the other."""
+    block, size = [], 0
+    rows = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     for row in rows.orderBy("item_id", "text").toLocalIterator():
         item = normalise(row["text"])
-        if len(item) < SHORTEST_ITEM:
-            continue
-        if size + len(item) > BLOCK_CHARS:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((row["item_id"], item))
-        size += len(item)
-    return blocks if blocks[0] else []
+        if block and size + len(item) > BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+        if item:
+            block.append((row["item_id"], item))
+            size += len(item)
+    if block:
+        yield block
 
 
 def _search(items: Broadcast, error_rate: float):
@@ -140,7 +148,7 @@ def _search(items: Broadcast, error_rate: float):
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = ItemFinder(items.value, error_rate)
         for texts in batches:
-            yield pd.Series([[{"item_id": item_id, "distance": distance} for item_id, distance in finder.find(text)]
+            yield pd.Series([[dict(zip(("item_id", "distance", "may_be_chance"), found)) for found in finder.find(text)]
                              for text in texts], dtype=object)
     return search
 
@@ -149,17 +157,28 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     """Add ``benchmark_items`` to every document: the items that its whole text holds.
 
     ``docs`` has a text column, ``benchmark`` item_id and text.  Each entry is
-    (item_id, distance), an edit distance within the item's budget.  Items are
-    searched for in blocks of bounded size.  NULL texts hold nothing; items that
-    are NULL or shorter than 25 normalised characters are not searched for.
+    (item_id, distance, may_be_chance), an edit distance within the item's budget.  Items of
+    under 25 normalised characters count where they stand unchanged between word borders;
+    ``may_be_chance`` marks those of one to three words, which clean prose may hold too.
+    Items are searched for in blocks of bounded size.  With more than a few blocks, documents are
+    written with what was found so far, and tasks never hold more than those few.
+    NULL texts hold nothing; items without letters or digits are not searched for.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast
-    found = [_search(broadcast(block), error_rate)(F.coalesce("text", F.lit(""))) for block in _item_blocks(benchmark)]
-    return docs.withColumn("benchmark_items", F.concat(*found) if found else F.array().cast(FOUND_ITEMS))
+    docs = docs.withColumn("benchmark_items", F.array().cast(FOUND_ITEMS))
+    blocks, text = _item_blocks(benchmark), F.coalesce("text", F.lit(""))
+    held = list(islice(blocks, BLOCKS_AT_ONCE))
+    while held:
+        docs = docs.withColumn("benchmark_items", F.concat(
+            "benchmark_items", *[_search(broadcast(block), error_rate)(text) for block in held]))
+        held = list(islice(blocks, BLOCKS_AT_ONCE))
+        if held:
+            docs = materialize(docs)
+    return docs
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
-    """Every document that holds a benchmark item: doc_id, item_id and distance.
+    """Every document that holds a benchmark item: doc_id, item_id, distance and may_be_chance.
 
     See ``with_benchmark_items``.  Equal rows are reported once.
     """

@@ -11,8 +11,8 @@ nobody's data.  The score above which a span counts is calibrated for precision.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right, insort
 from collections.abc import Iterator
-from itertools import islice
 from random import Random
 
 import numpy as np
@@ -20,13 +20,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fanpulse.llm.texts import sample_rows
+from fanpulse.llm.texts import hash_share, sample_key
 from fanpulse.llm.trees import BoostedTrees, fit_trees
 
 KINDS = ("email", "ip", "card", "phone")
-# Documents looked through for examples to learn from, about, and used at most.
+# Documents looked through for examples to learn from, and documents whose spans are used, about.
 SAMPLED_DOCUMENTS = 60_000
 TRAINING_DOCUMENTS = 2_000
+SPANS_PER_DOCUMENT = 20
+# Characters on each side of a span that training sees.
+SURROUNDINGS = 40
+# Candidates scored at once.
+SCORED_SPANS = 20_000
 # Share of accepted spans that must be right on the calibration half.
 PRECISION = 0.995
 
@@ -110,7 +115,8 @@ def _number_spans(text: str) -> Iterator[tuple[int, int]]:
         for i, (start, _) in enumerate(groups):
             opened = start - (start > 0 and text[start - 1] in "+(")
             digits = 0
-            for place, (first, end) in enumerate(islice(groups, i, None)):
+            # Each group has a digit at least.
+            for place, (first, end) in enumerate(groups[i:i + most]):
                 digits += end - first
                 if digits > most:
                     break
@@ -181,6 +187,32 @@ def _harmless(random: Random) -> str:
         f"look at the dot {number(7)}", f"more at www.{random.choice(['news', 'shop', 'example'])}.com", f"{number(2)} at {number(1)}.{number(2)}", f"{number(1)},{number(3)},{number(3)}.{number(2)}", f"97{number(1)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}"])
 
 
+def found_examples(text: str) -> list[tuple[str, str, str, str]]:
+    """(kind, text before, span, text after) of the first rule spans of a text."""
+    return [(kind, text[max(0, start - SURROUNDINGS):start], text[start:end], text[end:end + SURROUNDINGS])
+            for kind, start, end in rule_spans(text)[:SPANS_PER_DOCUMENT]]
+
+
+class Cover:
+    """Stretches of a text that spans take up, in order and apart from each other."""
+
+    def __init__(self, spans: list[Span]):
+        self.stretches: list[tuple[int, int]] = []
+        for _, start, end in sorted(spans, key=lambda s: s[1:]):
+            if self.stretches and start <= self.stretches[-1][1]:
+                self.stretches[-1] = (self.stretches[-1][0], max(end, self.stretches[-1][1]))
+            else:
+                self.stretches.append((start, end))
+
+    def touches(self, span: Span) -> bool:
+        after = bisect_right(self.stretches, span[1], key=lambda s: s[1])
+        return after < len(self.stretches) and self.stretches[after][0] < span[2]
+
+    def add(self, span: Span) -> None:
+        """Take up a span that touches no other."""
+        insort(self.stretches, span[1:])
+
+
 class SpanJudge:
     """Boosted trees over candidate spans with a calibrated threshold."""
 
@@ -188,20 +220,16 @@ class SpanJudge:
         self.trees, self.threshold = trees, threshold
 
     @classmethod
-    def learn(cls, texts: list[str]) -> SpanJudge:
-        """Fit on half of the examples made from ``texts`` and calibrate on the other half."""
+    def learn(cls, examples: list[tuple[str, str, str, str]]) -> SpanJudge:
+        """Fit on half of the lines made from ``found_examples`` and calibrate on the other half."""
         random, rows, labels = Random(7), [], []
-        for text in texts:
-            for kind, start, end in rule_spans(text)[:20]:
-                left, right = text[max(0, start - 40):start], text[end:end + 40]
-                for inside, label in ((_respelled(kind, text[start:end], random), 1), (_harmless(random), 0),
-                                      (_harmless(random), 0)):
-                    line = left + inside + right
-                    for span in candidates(line):
-                        if span[1] < len(left) + len(inside) and span[2] > len(left):
-                            rows.append(span_features(line, span))
-                            labels.append(label and abs(span[1] - len(left)) <= 1
-                                          and span[2] == len(left) + len(inside))
+        for kind, left, found, right in examples:
+            for inside, label in ((_respelled(kind, found, random), 1), (_harmless(random), 0), (_harmless(random), 0)):
+                line = left + inside + right
+                for span in candidates(line):
+                    if span[1] < len(left) + len(inside) and span[2] > len(left):
+                        rows.append(span_features(line, span))
+                        labels.append(label and abs(span[1] - len(left)) <= 1 and span[2] == len(left) + len(inside))
         if len(set(labels)) < 2:
             return cls(None)
         rows, labels = np.array(rows, float), np.array(labels, int)
@@ -216,25 +244,36 @@ class SpanJudge:
 
     def added_spans(self, text: str, known: list[Span]) -> list[Span]:
         """Accepted candidates that touch no span found by rule and no better candidate."""
-        found = candidates(text) if self.trees else []
-        found = [s for s in found if not any(s[1] < end and start < s[2] for _, start, end in known)]
-        if not found:
-            return []
-        scores = self.trees.score(np.array([span_features(text, s) for s in found], float))
-        taken: list[Span] = []
-        for i in np.argsort(-scores, kind="stable"):
-            span = found[i]
-            if scores[i] > self.threshold and not any(span[1] < end and start < span[2] for _, start, end in taken):
-                taken.append(span)
+        cover = Cover(known)
+        found = [s for s in candidates(text) if not cover.touches(s)] if self.trees else []
+        good: list[tuple[float, int]] = []
+        for first in range(0, len(found), SCORED_SPANS):
+            scores = self.trees.score(np.array([span_features(text, s) for s in found[first:first + SCORED_SPANS]], float))
+            good += [(-scores[i], first + i) for i in np.flatnonzero(scores > self.threshold)]
+        taken, cover = [], Cover([])
+        for _, i in sorted(good):
+            if not cover.touches(found[i]):
+                cover.add(found[i])
+                taken.append(found[i])
         return taken
 
 
 def learn_judge(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SpanJudge:
     """Learn from documents of a sample that may hold personal data, the same ones in every run."""
-    promising = sample_rows(docs.select("doc_id", "text"), SAMPLED_DOCUMENTS).where(
-        F.col("text").contains("@") | F.col("text").rlike(r"\+[0-9]|[0-9]{3}"))
-    found = promising.select(F.xxhash64("doc_id").alias("hash"), "text").collect()
-    return SpanJudge.learn([row["text"] for row in sorted(found)[:training_documents]])
+    def promising(share: float) -> DataFrame:
+        return docs.select("doc_id", "text").where(hash_share(sample_key(), share)).where(
+            F.col("text").contains("@") | F.col("text").rlike(r"\+[0-9]|[0-9]{3}"))
+
+    @F.pandas_udf("array<struct<kind:string,left:string,found:string,right:string>>")
+    def examples(text: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("kind", "left", "found", "right"), e)) for e in found_examples(t)] for t in text],
+                         dtype=object)
+
+    # Thinned before anything leaves the tasks, which then send short pieces of texts only.
+    share = min(1.0, SAMPLED_DOCUMENTS / max(docs.count(), 1))
+    thinned = promising(share * min(1.0, training_documents / max(promising(share).count(), 1)))
+    found = thinned.select(sample_key().alias("key"), examples("text").alias("examples")).collect()
+    return SpanJudge.learn([tuple(example) for row in sorted(found) for example in row["examples"]])
 
 
 def ordered(spans: list[Span]) -> list[Span]:

@@ -21,13 +21,19 @@ def hash_share(key: Column, share: Column | float) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.lit(float(1 << 30)) * share
 
 
+def sample_key() -> Column:
+    """What documents are sampled by: doc_id, or the text of documents without one."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+
+
 def sample_rows(rows: DataFrame, size: int) -> DataFrame:
-    """About ``size`` rows chosen by the hash of doc_id, or all if there are no more.
+    """About ``size`` rows chosen by the hash of doc_id (without one, of the text), or all if there are no more.
 
     Tables are thinned where they are read, so what leaves a task does not grow
     with the number of tasks as it does for an ordered limit.
     """
-    return rows.where(hash_share(F.col("doc_id"), size / max(rows.count(), 1)))
+    key = sample_key() if "text" in rows.columns else F.col("doc_id")
+    return rows.where(hash_share(key, size / max(rows.count(), 1)))
 
 
 def lower_words(text: bytes) -> list[bytes]:

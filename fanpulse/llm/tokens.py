@@ -6,7 +6,7 @@ deterministic: a state holds the places where a token could still be open, each
 with the token before it and its token count relative to the whole prefix.  That
 is enough because a sequence of tokens is the encoding of its text exactly when
 each neighbouring pair encodes to itself.  States and transitions are compiled
-when a text first needs them and kept for later texts.
+when a text first needs them and kept for later texts, up to a fixed number.
 
 No token spans the border between a character and a following space, so the
 transducer is in its start state at every such border whatever came before.
@@ -30,6 +30,8 @@ from fanpulse.llm.texts import slices
 
 SPACE = "▁"
 START = 0
+# States kept in each Python worker; beyond, all compiled parts are dropped and compiled anew as needed.
+KEPT_STATES = 100_000
 # Chunks kept with their counts in each Python worker, and the longest one kept.
 KEPT_CHUNKS = 400_000
 KEPT_LENGTH = 40
@@ -41,13 +43,26 @@ class TokenCounter:
     def __init__(self, scores: dict[str, float]):
         self.scores = scores
         self.open_prefixes = {piece[:k] for piece in scores for k in range(1, len(piece))}
+        self.chunks: dict[str, int] = {}
+        self._forget()
+
+    def _forget(self, state: int | None = None) -> int:
+        """Drop everything compiled but the start and ``state``; returns the latter's new number."""
+        held = None if state is None else self.states[state]
         self.stable: dict[str, bool] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
         # A state is a set of (open text, token before it, tokens before it less tokens so far).
         self.states = [(("", "", 0),)]
         self.numbers = {self.states[START]: START}
         self.moves: list[dict[str, tuple[int, int]]] = [{}]
-        self.chunks: dict[str, int] = {}
+        return START if held is None else self._number(held)
+
+    def _number(self, state: tuple) -> int:
+        if state not in self.numbers:
+            self.numbers[state] = len(self.states)
+            self.states.append(state)
+            self.moves.append({})
+        return self.numbers[state]
 
     @classmethod
     def from_model(cls, path: str) -> TokenCounter:
@@ -89,12 +104,7 @@ class TokenCounter:
                               if self._is_token(text + char) and self._can_follow(before, text + char))
         still_open = [(text + char, before, count - emitted) for text, before, count in self.states[state]
                       if text + char in self.open_prefixes]
-        reached = tuple([*still_open, ("", token, 0)])
-        if reached not in self.numbers:
-            self.numbers[reached] = len(self.states)
-            self.states.append(reached)
-            self.moves.append({})
-        return self.numbers[reached], emitted
+        return self._number(tuple([*still_open, ("", token, 0)])), emitted
 
     def run(self, text: str) -> int:
         """Feed one chunk to the transducer from its start state and add up what it emits."""
@@ -102,6 +112,8 @@ class TokenCounter:
         for char in text:
             move = moves[state].get(char)
             if move is None:
+                if len(self.states) > KEPT_STATES:
+                    state, moves = self._forget(state), self.moves
                 move = moves[state][char] = self._compile(state, char)
             state, emitted = move
             total += emitted

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 
 from fanpulse.llm import (chat, decontaminate, embeddings, hidden_markov, language, mixing, personal_data, quality,
-                          simhash, tokens, trees)
+                          simhash, texts, tokens, trees)
 from fanpulse.llm.components import connected_components
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score string, word string, id long"
@@ -87,6 +88,17 @@ def test_token_counts(spark, documents):
     assert counter.counts(made).tolist() == [len(model.encode(t)) for t in made]
 
 
+def test_token_counter_forgets_states_without_changing_counts(monkeypatch):
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, counter = sentencepiece.SentencePieceProcessor(model_file=path), tokens.TokenCounter.from_model(path)
+    monkeypatch.setattr(tokens, "KEPT_STATES", 50)
+    chosen = random.Random(4)
+    made = ["".join(chosen.choices("abcdeinorst", k=chosen.randint(0, 300))) for _ in range(100)]
+    assert counter.counts(made).tolist() == [len(model.encode(t)) for t in made]
+    assert len(counter.states) <= 52
+
+
 def test_trees_learn_an_interaction():
     rows = np.random.default_rng(0).uniform(size=(2000, 4))
     labels = (rows[:, 0] > 0.5) ^ (rows[:, 2] > 0.3)
@@ -164,14 +176,21 @@ def test_bit_parallel_distance():
         assert decontaminate.best_distance(item, text)[0] == edit_distance(item, text)
 
 
-def test_benchmark_items(spark, documents):
+def test_benchmark_items(spark, documents, monkeypatch):
     item = "Seven green birds walk along the river, and nobody counts the stones below them."
     edited = item.replace("green", "grey").replace("stones", "stone")
     planted = [(500, f"before {item} after"), (501, edited.upper()), (502, item[:40]), (503, None), (503, item)]
     docs = documents.select("doc_id", "text").union(spark.createDataFrame(planted, "doc_id long, text string"))
-    bench = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "short")], "item_id long, text string")
-    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in decontaminate.find_benchmark_items(docs, bench).collect()}
-    assert found == {(500, 1, 0), (501, 1, 3), (503, 1, 0)}
+    docs = docs.union(spark.createDataFrame([(600, "So: who PAINTED it -- first?"), (601, "who painted it firstly"),
+                                             (602, "a shorty"), (603, "Short.")], "doc_id long, text string"))
+    bench = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "short"), (4, "Who painted it first?"), (5, "?!")],
+                                  "item_id long, text string")
+    expected = {(500, 1, 0, False), (501, 1, 3, False), (503, 1, 0, False), (600, 4, 0, False), (603, 3, 0, True)}
+    assert {tuple(r) for r in decontaminate.find_benchmark_items(docs, bench).collect()} == expected
+    # One item per block, one block at a time.
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 1)
+    monkeypatch.setattr(decontaminate, "BLOCKS_AT_ONCE", 1)
+    assert {tuple(r) for r in decontaminate.find_benchmark_items(docs, bench).collect()} == expected
     assert decontaminate.find_benchmark_items(docs, bench.limit(0)).count() == 0
 
 
@@ -187,7 +206,7 @@ def test_items_of_repeated_phrases_are_found():
         budget = int(len(item) * 0.1)
         distance = edit_distance(item, decontaminate.normalise(text))
         found = decontaminate.ItemFinder([(1, item)], 0.1).find(text)
-        assert found == ([(1, distance)] if distance <= budget else [])
+        assert found == ([(1, distance, False)] if distance <= budget else [])
 
 
 def test_forward_recursion_sums_over_all_paths():
@@ -246,15 +265,38 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def learned(texts):
+    return personal_data.SpanJudge.learn([e for text in texts for e in personal_data.found_examples(text)])
+
+
 def test_respelled_personal_data_is_added():
     texts = [f"{prose(i, 8)} {'abcdefgh'[i % 8]}{i}@mail{i % 5}.example.com {prose(i + 1, 6)} +1 ({200 + i}) 555-{1000 + i} ok"
              for i in range(300)]
-    judge = personal_data.SpanJudge.learn(texts)
+    judge = learned(texts)
     assert judge.added_spans("please write jane at mail3 dot example dot com today", [])
     assert not judge.added_spans("built in 1998-2004 and sold 12,345,678.90 of them", [])
     assert not judge.added_spans(prose(3, 200), [])
 
 
+def test_long_lists_of_personal_data_take_linear_time():
+    # Made-up numbers and addresses.
+    judge = learned([f"{prose(i, 8)} a{i}@mail{i % 5}.example.com {prose(i, 6)} +1 ({200 + i}) 555-{1000 + i} ok" for i in range(200)])
+    chosen = random.Random(3)
+    for text in (" ".join(str(chosen.randint(1, 999)) for _ in range(60_000)),
+                 "; ".join(f"user{i}@mail.example.com or user{i} at mail dot example dot com" for i in range(20_000))):
+        started = time.time()
+        rules = personal_data.rule_spans(text)
+        added = judge.added_spans(text, rules)
+        assert time.time() - started < 60
+        spans = sorted(s[1:] for s in added)
+        assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_documents_without_an_id_are_sampled_by_text(spark):
+    rows = spark.createDataFrame([(None, f"text {i}") for i in range(4000)], "doc_id long, text string")
+    assert 100 < texts.sample_rows(rows, 200).count() < 400
+
+
 def test_every_respelling_is_proposed():
     # Made-up personal data.
     plain_forms = {"email": ["jane@example.com", "j.d+x@mail.example.org"], "ip": ["10.0.0.255", "1.2.3.4"],
@@ -277,7 +319,7 @@ def test_cards_side_by_side_are_added():
         return mark.join(digits[i:i + 4] for i in range(0, 16, 4))
 
     texts = [f"{prose(i, 8)} {card(' -'[i % 2])} {prose(i + 1, 6)} +1 ({200 + i}) 555-{1000 + i} ok" for i in range(600)]
-    judge = personal_data.SpanJudge.learn(texts)
+    judge = learned(texts)
     found = 0
     for i in range(40):
         one, other = card(), card()
