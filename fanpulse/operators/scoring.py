@@ -160,6 +160,17 @@ def engagement_scores(signals: DataFrame, window: int = config.WINDOW,
 QUANTILE_STEPS = 400
 
 
+def _steps_below(grid: Column, value: Column, or_equal: bool) -> Column:
+    """How many values of an ascending array are below ``value`` (or equal to it), by binary search."""
+    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(QUANTILE_STEPS.bit_length()))])
+
+    def step(at: Column, stride: Column) -> Column:
+        here = F.try_element_at(grid, at + stride)
+        return F.when((here <= value) if or_equal else (here < value), at + stride).otherwise(at)
+
+    return F.aggregate(strides, F.lit(0), step)
+
+
 def approx_percentiles(means: DataFrame) -> DataFrame:
     """Percentile ranks of the weekly means from per-week quantile sketches.
 
@@ -168,24 +179,21 @@ def approx_percentiles(means: DataFrame) -> DataFrame:
     mean of the shares of boundaries strictly below it and at or below it,
     plus half a position (an average rank counts the value itself by half), which
     tracks the average-rank percentile, ties included, to within about
-    100 / QUANTILE_STEPS points plus the sketch's rank error in weeks of any size.  The grid is a
-    small table (weeks x QUANTILE_STEPS values) joined to the distinct values.
+    100 / QUANTILE_STEPS points plus the sketch's rank error in weeks of any size.  The
+    grids have one row per week and are sent to all tasks, so members are looked up without a shuffle.
     """
     from fanpulse.operators.churn import APPROX_ACCURACY
     fractions = [i / QUANTILE_STEPS for i in range(1, QUANTILE_STEPS + 1)]
-    out = means
+    grids = means.groupBy("week").agg(*[
+        part for mean in MEAN_TO_PCT for part in (
+            F.percentile_approx(mean, fractions, APPROX_ACCURACY).alias(f"_{mean}_grid"), F.count(mean).alias(f"_{mean}_n"))])
+    looked_up = []
     for mean, pct in MEAN_TO_PCT.items():
-        grid = means.groupBy("week").agg(
-            F.percentile_approx(mean, fractions, APPROX_ACCURACY).alias("_grid"), F.count(mean).alias("_n"))
-        values = means.where(F.col(mean).isNotNull()).select("week", mean).distinct()
-        x = F.col(mean)
-        below = F.size(F.filter("_grid", lambda b: b < x))
-        at_or_below = F.size(F.filter("_grid", lambda b: b <= x))
-        looked_up = values.join(grid, on="week").select(
-            "week", mean, F.least(F.lit(100.0), F.lit(50.0) * (below + at_or_below) / F.lit(float(QUANTILE_STEPS))
-                                  + F.lit(50.0) / F.col("_n")).alias(pct))
-        out = out.join(looked_up, on=["week", mean], how="left")
-    return out.select("fan_id", "week", *config.PCT_COLUMNS)
+        value, grid = F.col(mean), F.col(f"_{mean}_grid")
+        steps = _steps_below(grid, value, False) + _steps_below(grid, value, True)
+        share = F.lit(50.0) * steps / F.lit(float(QUANTILE_STEPS)) + F.lit(50.0) / F.col(f"_{mean}_n")
+        looked_up.append(F.when(value.isNotNull(), F.least(F.lit(100.0), share)).alias(pct))
+    return means.join(F.broadcast(grids), "week").select("fan_id", "week", *looked_up)
 
 
 def approx_engagement_scores(signals: DataFrame, window: int = config.WINDOW) -> DataFrame:

@@ -25,19 +25,19 @@ def _metrics(spark, *args, **kwargs):
 
 
 def test_perfect_detection(spark):
-    m = _metrics(spark, [True, False, False], [True, False, False])
+    m = _metrics(spark, [False, True, True, False, True], [False, True, True, False, True])
     assert (m.precision, m.recall, m.f1) == (1.0, 1.0, 1.0)
 
 
 def test_no_flags_gives_zero_recall(spark):
-    m = _metrics(spark, [True, False], [False, False])
-    assert (m.true_positives, m.false_negatives, m.recall, m.precision, m.f1) == (0, 1, 0.0, 0.0, 0.0)
+    m = _metrics(spark, [True, False, True, True], [False] * 4)
+    assert (m.true_positives, m.false_negatives, m.recall, m.precision, m.f1) == (0, 3, 0.0, 0.0, 0.0)
 
 
 def test_mixed_counts(spark):
-    m = _metrics(spark, [True, True, True, False, False], [True, False, True, True, False])
-    assert (m.true_positives, m.false_positives, m.false_negatives) == (2, 1, 1)
-    assert m.precision == pytest.approx(2 / 3) and m.recall == pytest.approx(2 / 3)
+    m = _metrics(spark, [True] * 4 + [False] * 3, [True, False, False, False, True, True, True])
+    assert (m.true_positives, m.false_positives, m.false_negatives) == (1, 3, 3)
+    assert m.precision == pytest.approx(1 / 4) and m.recall == pytest.approx(1 / 4)
 
 
 def test_before_start_week_nothing_is_churning(spark):
