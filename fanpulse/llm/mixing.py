@@ -1,15 +1,17 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every document gets a rate, the copies of it that the mix would ideally take.
-Rates stay as close to one copy as the token targets allow, measured by
-relative entropy; the solution is an exponential tilt
+Rates stay as close to one copy as the token targets allow, measured by relative
+entropy.  Weighted by size plus mean size, so that short documents don't bear
+most of the change, the solution is an exponential tilt
 
     rate = min(max_copies, exp(tilt * size / (size + mean size of the source)))
 
-whose tilt per source solves the convex dual.  Newton steps for all sources
-run side by side on the table of distinct document sizes, so no step touches
-documents again.  Rates are then rounded into whole copies from the largest
-size to the smallest, each size passing its rounding error on to the next.
+whose tilt per source solves the convex dual.  Each Newton step is one grouped
+aggregation over the table of distinct sizes, for all sources at once; it adds up
+decimals, which give the same sums in any order.  Rates are then rounded into
+whole copies along the sizes, so that roundings cancel out, and the few words
+still missing or in excess are made up with the shortest documents.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from fanpulse.session import materialize
 
 NEWTON_STEPS = 40
 MAX_TILT = 500.0
+# Share of a target by which the ideal words may miss it; rounding makes up for it.
+TOLERANCE = 1e-7
 
 
 def target_tokens(sources: DataFrame, weights: tuple[int, ...], max_copies: int) -> DataFrame:
@@ -57,48 +61,58 @@ def _rate(size: Column, tilt: Column, mean: Column, max_copies: int) -> Column:
                    F.exp(F.least(tilt * size / (size + mean), F.lit(20.0))))
 
 
-def _solve_tilt(sizes: Column, target: Column, mean: Column, max_copies: int) -> Column:
-    """Newton iterations on the dual of one source, kept inside a shrinking bracket."""
-    def moments(tilt: Column) -> Column:
-        def add(acc: Column, s: Column) -> Column:
-            words = s["n"] * s["size"] * _rate(s["size"], tilt, mean, max_copies)
-            moving = _rate(s["size"], tilt, mean, max_copies) < max_copies
-            return F.struct((acc["sum"] + words).alias("sum"),
-                            (acc["slope"] + F.when(moving, words * s["size"] / (s["size"] + mean))
-                             .otherwise(0.0)).alias("slope"))
-        return F.aggregate(sizes, F.struct(F.lit(0.0).alias("sum"), F.lit(0.0).alias("slope")), add)
-
-    def step(state: Column, _: Column) -> Column:
-        # The moments are computed once and bound by a one-element transform.
-        def move(m: Column) -> Column:
-            low = F.when(m["sum"] < target, state["tilt"]).otherwise(state["low"])
-            high = F.when(m["sum"] < target, state["high"]).otherwise(state["tilt"])
-            newton = state["tilt"] - F.try_divide(m["sum"] - target, m["slope"])
-            inside = (newton > low) & (newton < high)
-            solved = F.abs(m["sum"] - target) <= 1e-9 * target
-            return F.struct(low.alias("low"), high.alias("high"),
-                            F.when(solved, state["tilt"]).when(inside, newton).otherwise((low + high) / 2).alias("tilt"),
-                            solved.alias("solved"))
-        return F.when(state["solved"], state).otherwise(F.transform(F.array(moments(state["tilt"])), move)[0])
-
-    start = F.struct(F.lit(-MAX_TILT).alias("low"), F.lit(MAX_TILT).alias("high"), F.lit(0.0).alias("tilt"),
-                     F.lit(False).alias("solved"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, step, lambda s: s["tilt"])
-
-
-def _round_copies(sizes: Column, max_copies: int) -> Column:
-    """Whole copies per size, largest first: (size, n, copies), the error carried along."""
-    empty = F.lit(None).cast("array<struct<size:double,n:double,copies:double>>")
-    start = F.struct(F.lit(0.0).alias("owed"), F.coalesce(empty, F.array()).alias("done"))
-
-    def add(acc: Column, s: Column) -> Column:
-        owed = acc["owed"] + s["n"] * s["size"] * s["rate"]
-        copies = F.greatest(F.lit(0.0), F.least(s["n"] * max_copies, F.round(owed / s["size"])))
-        return F.struct((owed - copies * s["size"]).alias("owed"),
-                        F.concat(acc["done"], F.array(F.struct(
-                            s["size"].alias("size"), s["n"].alias("n"), copies.alias("copies")))).alias("done"))
-
-    return F.aggregate(sizes, start, add, lambda acc: acc["done"])
+def solve_tilts(groups: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+    """Add ``tilt`` to ``sources`` by Newton steps on the dual, each kept inside a shrinking bracket.
+
+    ``groups`` has source, size and n (documents of that size), ``sources`` one row per
+    source with source_size, target and mean.
+    """
+    full = F.col("target") >= F.col("source_size") * F.lit(float(max_copies))
+    state = materialize(sources.select(
+        "*", F.lit(-MAX_TILT).alias("low"), F.lit(MAX_TILT).alias("high"),
+        # A source taken as often as allowed has no tilt that is large enough, so it gets a huge one.
+        F.when(full, 1e9).otherwise(0.0).alias("tilt"), full.alias("solved")))
+    size, total = F.col("size"), lambda value: F.sum(value.cast("decimal(28,6)")).cast("double")
+    rate = _rate(size, F.col("tilt"), F.col("mean"), max_copies)
+    words = F.col("n") * size * rate
+    for _ in range(NEWTON_STEPS):
+        open_sources = state.where("NOT solved")
+        if open_sources.isEmpty():
+            break
+        sums = (groups.join(open_sources, groups["source"].eqNullSafe(open_sources["source"]))
+                .groupBy(groups["source"].alias("s_source")).agg(
+                    total(words).alias("sum"),
+                    total(F.when(rate < max_copies, words * size / (size + F.col("mean"))).otherwise(0.0)).alias("slope")))
+        missed = F.col("sum") - F.col("target")
+        low, high = F.when(missed < 0, F.col("tilt")).otherwise(F.col("low")), F.when(missed < 0, F.col("high")).otherwise(F.col("tilt"))
+        newton = F.col("tilt") - F.try_divide(missed, F.col("slope"))
+        solved = F.abs(missed) <= TOLERANCE * F.col("target")
+        moved = F.when(solved, F.col("tilt")).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+        change = lambda name, value: F.when(F.col("solved"), F.col(name)).otherwise(value).alias(name)
+        state = materialize(state.join(sums, F.col("source").eqNullSafe(F.col("s_source")), "left").select(
+            *sources.columns, change("low", low), change("high", high), change("tilt", moved), change("solved", solved)))
+    return state.select(*sources.columns, "tilt")
+
+
+def round_copies(groups: DataFrame, max_copies: int) -> DataFrame:
+    """Whole ``copies`` of all documents of each size, from source, size, n, rate and target.
+
+    From the largest size down, running totals of ideal copies are rounded.  That leaves a
+    source off its target by less than its largest document, which copies of its shortest ones make up.
+    """
+    downwards = Window.partitionBy("source").orderBy(F.desc("size"))
+    upwards = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    most = F.col("n") * max_copies
+    so_far = groups.withColumn("so_far", F.round(F.sum(F.col("n") * F.col("rate")).over(
+        downwards.rowsBetween(Window.unboundedPreceding, 0))))
+    first = so_far.withColumn("copies", F.greatest(F.lit(0.0), F.least(
+        most, F.col("so_far") - F.coalesce(F.lag("so_far").over(downwards), F.lit(0.0)))))
+    missing = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(Window.partitionBy("source"))
+    room = F.when(F.col("missing") > 0, most - F.col("copies")).otherwise(F.col("copies"))
+    left = F.abs("missing") - F.coalesce(F.sum(F.col("room") * F.col("size")).over(upwards), F.lit(0.0))
+    change = F.greatest(F.lit(0.0), F.least(F.col("room"), F.round(left / F.col("size"))))
+    return (first.withColumn("missing", missing).withColumn("room", room)
+            .withColumn("copies", F.col("copies") + F.signum("missing") * change).drop("so_far", "missing", "room"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copies: int = 3,
@@ -119,25 +133,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_copie
     sized = materialize(sized.withColumn("bucket", F.pmod("hash", F.lit(spread)).cast("int")))
     # A third of the corpus may share one source and size: rows are counted per bucket first.
     cells = sized.groupBy("source", "size", "bucket").agg(F.count(F.lit(1)).alias("cell_n"))
-    groups = cells.groupBy("source", "size").agg(F.sum("cell_n").cast("double").alias("n"))
-    sources = groups.groupBy("source").agg(
-        F.sum(F.col("n") * F.col("size")).alias("source_size"),
-        F.sum(F.when(F.col("size") > 0, F.col("n"))).alias("worded"),
-        F.sort_array(F.collect_list(F.when(F.col("size") > 0, F.struct(
-            F.col("size").cast("double").alias("size"), "n"))), asc=False).alias("sizes"))
+    groups = materialize(cells.where("size > 0").groupBy("source", "size").agg(F.sum("cell_n").cast("double").alias("n")))
+    sources = cells.groupBy("source").agg(
+        F.sum(F.col("cell_n") * F.col("size")).alias("source_size"),
+        F.sum(F.when(F.col("size") > 0, F.col("cell_n"))).alias("worded"))
     targets = (target_tokens(sources, weights, max_copies)
                .withColumn("mean", F.coalesce(F.try_divide("source_size", "worded"), F.lit(1.0))))
-    # Written once: the optimizer would otherwise solve the tilt anew for every size.
-    tilted = materialize(targets.withColumn(
-        "tilt", _solve_tilt(F.col("sizes"), F.col("target"), F.col("mean"), max_copies)))
-    rated = tilted.withColumn("rated", F.transform("sizes", lambda s: F.struct(
-        s["size"].alias("size"), s["n"].alias("n"),
-        _rate(s["size"], F.col("tilt"), F.col("mean"), max_copies).alias("rate"))))
-    plan = (rated.select("source", "source_size", "target",
-                         F.explode_outer(_round_copies(F.col("rated"), max_copies)).alias("g"))
-            .select(F.col("source").alias("p_source"), F.col("g.size").cast("long").alias("p_size"),
-                    F.floor(F.col("g.copies") / F.col("g.n")).alias("each"),
-                    (F.col("g.copies") % F.col("g.n")).cast("long").alias("extra")))
+    tilted = solve_tilts(groups, targets, max_copies)
+    rated = groups.join(tilted.withColumnRenamed("source", "t_source"), F.col("source").eqNullSafe(F.col("t_source"))).select(
+        "source", "size", "n", "target", _rate(F.col("size"), F.col("tilt"), F.col("mean"), max_copies).alias("rate"))
+    plan = round_copies(rated, max_copies).select(
+        F.col("source").alias("p_source"), F.col("size").alias("p_size"), F.floor(F.col("copies") / F.col("n")).alias("each"),
+        (F.col("copies") % F.col("n")).cast("long").alias("extra"))
     # The first ``extra`` documents of a size, in bucket and hash order, get one more copy.
     in_group = Window.partitionBy("source", "size").orderBy("bucket")
     offsets = (cells.withColumn("offset", F.sum("cell_n").over(in_group) - F.col("cell_n"))

@@ -10,6 +10,7 @@ from collections import Counter
 import brute_force as plain
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fanpulse.llm import (chat, decontaminate, embeddings, hidden_markov, language, mixing, personal_data, quality,
                           simhash, texts, tokens, trees)
@@ -140,6 +141,51 @@ def test_source_mix(documents):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def plain_rates(sizes, target, most):
+    """Rates of documents by bisection on the tilt."""
+    mean, low, high = sum(sizes) / len(sizes), -500.0, 500.0
+    for _ in range(200):
+        tilt = (low + high) / 2
+        rates = [min(most, math.exp(min(20.0, tilt * s / (s + mean)))) for s in sizes]
+        low, high = (tilt, high) if sum(map(lambda s, r: s * r, sizes, rates)) < target else (low, tilt)
+    return rates
+
+
+def test_mixing_rates_and_copies(spark):
+    chosen = random.Random(7)
+    sizes = {"a": [chosen.randint(1, 400) for _ in range(3000)], None: [chosen.randint(1, 90) ** 2 for _ in range(3000)]}
+    targets = {"a": 1.7 * sum(sizes["a"]), None: 0.4 * sum(sizes[None])}
+    groups = spark.createDataFrame([(source, size, float(n)) for source, all_sizes in sizes.items()
+                                    for size, n in Counter(all_sizes).items()], "source string, size long, n double")
+    sources = spark.createDataFrame([(s, sum(v), targets[s], sum(v) / len(v)) for s, v in sizes.items()],
+                                    "source string, source_size long, target double, mean double")
+    tilts = {r["source"]: (r["tilt"], r["mean"]) for r in mixing.solve_tilts(groups, sources, 3).collect()}
+    rated = []
+    for source, all_sizes in sizes.items():
+        expected, (tilt, mean) = dict(zip(all_sizes, plain_rates(all_sizes, targets[source], 3))), tilts[source]
+        rates = {s: min(3.0, math.exp(tilt * s / (s + mean))) for s in all_sizes}
+        assert rates == pytest.approx(expected, rel=1e-4)
+        rated += [(source, s, float(n), rates[s], targets[source]) for s, n in Counter(all_sizes).items()]
+    copies = mixing.round_copies(spark.createDataFrame(
+        rated, "source string, size long, n double, rate double, target double"), 3).collect()
+    for source, target in targets.items():
+        assert sum(r["copies"] * r["size"] for r in copies if r["source"] == source) == pytest.approx(target, abs=200)
+    changed = sum(abs(r["copies"] - r["n"] * r["rate"]) > 1 for r in copies)
+    assert changed < 0.1 * len(copies)
+
+
+def test_many_sizes_in_one_source(spark):
+    sizes = spark.range(1, 300_001).selectExpr("'a' AS source", "id AS size", "1.0D AS n")
+    total = 300_000 * 300_001 / 2
+    sources = spark.createDataFrame([("a", int(total), 1.5 * total, 150_000.5)],
+                                    "source string, source_size long, target double, mean double")
+    started = time.time()
+    rated = sizes.crossJoin(mixing.solve_tilts(sizes, sources, 3).select("tilt", "mean", "target")).withColumn(
+        "rate", F.expr("least(3, exp(tilt * size / (size + mean)))"))
+    taken = mixing.round_copies(rated, 3).agg(F.sum(F.col("copies") * F.col("size"))).first()[0]
+    assert taken == pytest.approx(1.5 * total, abs=1000) and time.time() - started < 60
+
+
 def test_text_groups(documents):
     found = {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in simhash.near_duplicate_texts(documents).collect()}
     assert found == plain.text_groups(texts_of(documents))
