@@ -33,6 +33,8 @@ TABLE_BITS = 1 << 26
 COMMON = 0.001
 STRIPE_PARTS = 1024
 STRIPES_PER_BATCH = 50_000
+# Parts in which the phrases of a language are ranked first.
+RANKED_PARTS = 64
 
 # Stands between pieces of text; no UTF-8 text holds this byte.
 BREAK = b"\xff"
@@ -212,8 +214,11 @@ def top_phrases(docs: DataFrame, least: int = 10, top: int = 2000) -> DataFrame:
     score = F.call_function("div", whole("a", 15) * whole("a", 15) * F.lit(1_000_000).cast("decimal(7,0)"),
                             whole("l", 18) * whole("r", 18))
     best = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    order = F.desc("cut.score"), F.desc("a"), F.asc("phrase")
+    # Only the first phrases of each part of a language can be among its first ones.
+    parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))).orderBy(*order)
+    first = best.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = every.where("size = 0").select("lang", F.col("count").alias("n"))
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
