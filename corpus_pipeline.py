@@ -21,7 +21,7 @@ from fanpulse.llm.language import UNKNOWN, with_language
 from fanpulse.llm.mixing import mix_sources
 from fanpulse.llm.personal_data import redact
 from fanpulse.llm.simhash import near_duplicate_texts
-from fanpulse.session import shared_dir
+from fanpulse.session import remove_written, shared_dir, temporary_stages
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -59,9 +59,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item, unless it is so short that prose may hold it by chance."""
     checked = with_benchmark_items(docs, read(spark, tables_dir, "benchmark"))
-    return checked.where(F.size("benchmark_items") == 0).select(*COLUMNS)
+    return checked.where(~F.exists("benchmark_items", lambda item: ~item["may_be_chance"])).select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -90,11 +90,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is a table in the shared folder."""
+    """Apply all stages to ``documents``.
+
+    Each stage's result is a table in the shared folder, removed once the next one is written.
+    """
     docs = read(spark, tables_dir, "documents")
     folder = os.path.join(shared_dir(spark), "corpus", uuid.uuid4().hex)
+    before = None
     for name, stage in STAGES:
         path = os.path.join(folder, name)
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        with temporary_stages():
+            stage(spark, docs, tables_dir).write.parquet(path)
+        if before:
+            remove_written(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs

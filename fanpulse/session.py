@@ -79,6 +79,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run and needs no more."""
+    files, location = _storage(spark, path)
+    files.delete(location, True)
+
+
 class _Stages(threading.local):
     """Intermediate tables of this thread that still exist."""
     def __init__(self):
