@@ -31,7 +31,7 @@ from fanpulse.llm.texts import slices
 SPACE = "▁"
 START = 0
 # States kept in each Python worker; beyond, all compiled parts are dropped and compiled anew as needed.
-KEPT_STATES = 100_000
+KEPT_STATES = 500_000
 # Chunks kept with their counts in each Python worker, and the longest one kept.
 KEPT_CHUNKS = 400_000
 KEPT_LENGTH = 40
