@@ -126,8 +126,19 @@ def materialize(df):
     it is cheaper to write and read than a row checkpoint.  The folder is removed
     when the program ends, or with the ``temporary_stages`` block around it.
     """
+    return materialize_removable(df)[0]
+
+
+def materialize_removable(df):
+    """Like ``materialize``, with a function that removes the table as soon as nothing reads it any more."""
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "fanpulse-stages", uuid.uuid4().hex)
-    _stages.made.append(_storage(spark, path))
+    made, stage = _stages.made, _storage(spark, path)
+    made.append(stage)
+
+    def remove() -> None:
+        made.remove(stage)
+        remove_written(spark, path)
+
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), remove
