@@ -2,27 +2,29 @@
 
 Words follow latent states: each state has its own word distribution and the
 states follow one another with learned probabilities.  Every word has expected
-counts per state of its own.  They are kept in a table and join the distinct words
-of each block of texts; only those of frequent words are sent to all tasks, which
-saves most of the join and changes no result.  A word's chance in a state is its
+counts per state of its own.  Each block of texts sends out those of its distinct
+words, and gets back their sums over all blocks; only those of frequent words are
+sent to all tasks, which saves most of the exchange and changes no result.  A word's chance in a state is its
 smoothed corpus frequency times how much likelier the state is with it than
 overall.  Few or no occurrences are filled up by words with the same last two bytes.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse.llm.texts import crc_fold, lower_words, sample_rows, slices
-from fanpulse.session import materialize
+from fanpulse.session import materialize_removable
 
 # Words whose state counts are sent to all tasks at most.
 FREQUENT_WORDS = 65_536
@@ -43,6 +45,8 @@ SMOOTHING = 0.1
 # The end of a text is a token of its own; no word is empty.
 END = b""
 FLUSH_WORDS = 400_000
+# Text of a block: larger blocks repeat fewer words among them.
+BLOCK_BYTES = 16_000_000
 
 
 @dataclass
@@ -167,6 +171,17 @@ def word_counts(texts: DataFrame) -> DataFrame:
         F.sum("count").alias("count"))
 
 
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Word numbers as compressed bytes.  The upper bytes are mostly zero, so equal ranks lie together."""
+    squeezer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return squeezer.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()) + squeezer.flush()
+
+
+def _unsqueeze(squeezed: bytes) -> np.ndarray:
+    ranks = np.frombuffer(zlib.decompress(squeezed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(ranks.T).view("<u4").ravel().astype(np.int64)
+
+
 def encode_blocks(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
     """Blocks of whole texts as word numbers: frequent words first, then the block's other words, listed in ``others``."""
     known = texts.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(frequent)})
@@ -174,7 +189,7 @@ def encode_blocks(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         numbers = known.value
         for batch in batches:
-            for first, part in slices(batch["text"]):
+            for first, part in slices(batch["text"], BLOCK_BYTES):
                 others: dict[bytes, int] = {}
                 rows = []
                 for text in part:
@@ -184,81 +199,131 @@ def encode_blocks(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
                         found = [others.setdefault(w, len(numbers) + len(others)) if s is None else s
                                  for w, s in zip(words, found)]
                     rows.append(np.array(found, np.uint32))
-                flat, here = np.concatenate(rows), slice(first, first + len(part))
-                # The upper halves are mostly zero and compress well on their own.
+                # Sorted words compress well.
+                listed = sorted(others)
+                renumbered = np.arange(len(numbers) + len(others))
+                renumbered[[others[word] for word in listed]] = np.arange(len(numbers), len(renumbered))
+                here = slice(first, first + len(part))
                 yield pd.DataFrame({
                     "ids": [batch["doc_id"].iloc[here].tolist()],
                     "held_out": [batch["held_out"].iloc[here].to_numpy(bool).tobytes()],
                     "sizes": [np.array([len(row) for row in rows], np.int64).tobytes()],
-                    "low": [(flat & 0xFFFF).astype(np.uint16).tobytes()],
-                    "high": [(flat >> 16).astype(np.uint16).tobytes()], "others": [list(others)]})
+                    "words": [_squeeze(renumbered[np.concatenate(rows)])],
+                    "others": [zlib.compress(b" ".join(listed), 1)]})
 
     blocks = texts.select(F.col("doc_id").cast("string").alias("doc_id"), "held_out", "text").mapInPandas(
-        encode, "ids array<string>, held_out binary, sizes binary, low binary, high binary, others array<binary>")
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+        encode, "ids array<string>, held_out binary, sizes binary, words binary, others binary")
+    return _write(blocks.withColumn("block", F.monotonically_increasing_id()))[0]
 
 
 def _texts_of(block: pd.Series) -> tuple[list[np.ndarray], np.ndarray]:
     """Word numbers of each text of a block, and which texts are held out."""
-    flat = np.frombuffer(block["low"], np.uint16) + (np.frombuffer(block["high"], np.uint16).astype(np.int64) << 16)
-    return (np.split(flat, np.frombuffer(block["sizes"], np.int64).cumsum()[:-1]),
+    return (np.split(_unsqueeze(block["words"]), np.frombuffer(block["sizes"], np.int64).cumsum()[:-1]),
             np.frombuffer(block["held_out"], bool))
 
 
-def _write(table: DataFrame) -> DataFrame:
+def _others_of(block: pd.Series) -> list[bytes]:
+    # No word holds white space.
+    return zlib.decompress(block["others"]).split()
+
+
+# Counts per state travel as their sum and the roots of the states' shares, four to a number.
+def _packed_names(states: int) -> list[str]:
+    return [f"p{i}" for i in range(-(-states // 4))]
+
+
+def pack(uses: np.ndarray) -> dict[str, np.ndarray]:
+    """Columns ``count``, ``p0``, ``p1``, ... for counts per state (row x state)."""
+    count, names = uses.sum(axis=1), _packed_names(uses.shape[1])
+    roots = np.zeros((len(uses), 4 * len(names)), "<u2")
+    roots[:, :uses.shape[1]] = np.rint(np.sqrt(uses / np.maximum(count, 1e-300)[:, None]) * 0xFFFF)
+    return {"count": count, **dict(zip(names, roots.view("<i8").T))}
+
+
+def unpack(rows: pd.DataFrame, states: int) -> np.ndarray:
+    packed = np.ascontiguousarray(rows[_packed_names(states)].to_numpy("<i8"))
+    shares = packed.view("<u2")[:, :states].astype(float) ** 2
+    return shares * (rows["count"].to_numpy(float) / np.maximum(shares.sum(axis=1), 1))[:, None]
+
+
+def _pack_columns(uses: list[Column], count: Column) -> list[Column]:
+    """What ``pack`` does, for columns."""
+    root = lambda k: F.shiftleft(
+        F.round(F.sqrt(uses[k] / F.greatest(count, F.lit(1e-300))) * 0xFFFF).cast("long"), 16 * (k % 4))
+    return [reduce(Column.bitwiseOR, [root(k) for k in range(4 * i, min(4 * i + 4, len(uses)))]).alias(name)
+            for i, name in enumerate(_packed_names(len(uses)))]
+
+
+def _unpacked(rows: DataFrame, states: int) -> DataFrame:
+    """``rows`` with the counts per state as columns s0, s1, ..."""
+    share = lambda k: F.pow(F.shiftrightunsigned(f"p{k // 4}", 16 * (k % 4)).bitwiseAND(F.lit(0xFFFF)).cast("double"), 2)
+    rows = rows.withColumns({f"s{k}": share(k) for k in range(states)})
+    factor = F.col("count") / F.greatest(sum(F.col(f"s{k}") for k in range(states)), F.lit(1.0))
+    return rows.withColumn("factor", factor).withColumns(
+        {f"s{k}": F.col(f"s{k}") * F.col("factor") for k in range(states)}).drop("factor", *_packed_names(states))
+
+
+def _write(table: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
     """Write an intermediate table and free the shuffle files that only it needed, where Spark can."""
-    conf, key = table.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(key, None)
-    conf.set(key, "true")
+    conf = table.sparkSession.conf
+    wanted = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+              "spark.sql.parquet.compression.codec": "zstd"}
+    before = {key: conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        conf.set(key, value)
     try:
-        return materialize(table)
+        return materialize_removable(table)
     finally:
-        if before is None:
-            conf.unset(key)
-        else:
-            conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
-def _with_state_counts(blocks: DataFrame, table: DataFrame, columns: list[str], work, schema: str) -> DataFrame:
-    """Call ``work(block, uses)`` for each block with the state counts of its other words."""
+def _with_state_counts(blocks: DataFrame, table: DataFrame, states: int, work, schema: str) -> DataFrame:
+    """Call ``work(block, uses)`` for each block with the corpus-wide state counts of its other words."""
     def one(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        # A block has one row.
-        row = block.iloc[0]
-        uses = np.zeros((len(row["others"]), len(columns)))
-        shares = np.stack([found[f"p{k // 3}"].to_numpy(np.int64) >> 21 * (k % 3) & 0x1FFFFF
-                           for k in range(len(columns))], axis=1).astype(float) ** 2
-        shares *= found["count"].to_numpy(float)[:, None] / shares.sum(axis=1, keepdims=True)
-        uses[found["place"].to_numpy(np.int64)] = shares
-        return work(row, uses)
-
-    # Rows are many, so they carry the count and roots of the states' shares, three to a number.
-    count = sum(F.col(c).cast("double") for c in columns)
-    share = lambda k: F.shiftleft(F.round(F.sqrt(F.col(columns[k]) / count) * 0x1FFFFF).cast("long"), 21 * (k % 3))
-    packed = [sum((share(k) for k in range(first, min(first + 3, len(columns)))), F.lit(0)).alias(f"p{first // 3}")
-              for first in range(0, len(columns), 3)]
-
-    found = (blocks.select(F.col("block").alias("of"), F.posexplode("others").alias("place", "word"))
-             .join(table.where("symbol < 0").select("word", F.round(count).cast("long").alias("count"), *packed),
-                   "word")
-             .drop("word"))
-    return blocks.groupBy("block").cogroup(found.groupBy("of")).applyInPandas(one, schema)
+        # A block has one row, and ``found`` one for each of its other words.
+        uses = np.empty((len(found), states))
+        uses[found["place"].to_numpy(np.int64)] = unpack(found, states)
+        return work(block.iloc[0], uses)
+
+    found = table.select("block", "place", "count", *_packed_names(states))
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(one, schema)
+
+
+def _add_up(expected: DataFrame, states: int) -> DataFrame:
+    """Corpus-wide state counts for each word of each block: every row of a word gets the word's sums.
+
+    A word has a row per block that holds it, ``holders`` in all.  Words that most
+    blocks hold are frequent and not among them.  Rows are packed until they are with their word.
+    """
+    rows = _unpacked(expected.where("word is not null").select("word", "block", "place", "count", *_packed_names(states))
+                     .repartition("word"), states)
+    word = Window.partitionBy("word")
+    sums = rows.select("word", "block", "place", F.count(F.lit(1)).over(word).alias("holders"),
+                       F.sum("count").over(word).alias("count"),
+                       *[F.sum(f"s{k}").over(word).alias(f"s{k}") for k in range(states)])
+    return sums.select("block", "place", "holders", (F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending"),
+                       F.round("count").alias("count"),
+                       *_pack_columns([F.col(f"s{k}") for k in range(states)], F.col("count")))
 
 
 def train(blocks: DataFrame, guess: WordStates, frequent: list[bytes], iterations: int) -> tuple[WordStates, DataFrame]:
     """Baum-Welch over all texts that are not held out: each iteration adds up every word's expected counts.
 
-    Returns the model and the table of state counts: symbol (-1 for words that are not frequent), word, s0, s1, ...
+    Returns the model and the state counts of each block's other words (see ``_add_up``).
     """
     spark, states = blocks.sparkSession, len(guess.share)
-    columns = [f"s{k}" for k in range(states)]
-    schema = "symbol int, word binary, " + ", ".join(f"{c} double" for c in columns)
-    names = spark.sparkContext.broadcast(frequent)
-    model, table = guess, None
+    schema = "block long, place int, word binary, count double, " + ", ".join(
+        f"{name} long" for name in _packed_names(states))
+    model, table, remove_table = guess, None, None
     for _ in range(iterations):
         current = spark.sparkContext.broadcast(model)
 
         def expect(block: pd.Series, known: np.ndarray, current=current) -> pd.DataFrame:
-            others, words = list(block["others"]), names.value
+            others, shared = _others_of(block), len(current.value.frequent)
             hmm = current.value.model(others, known)
             uses, moves = np.zeros(hmm.emit.shape), np.zeros(hmm.move.shape)
             # Stretches may span texts: the end is a symbol, so models learn to leave it.
@@ -270,49 +335,60 @@ def train(blocks: DataFrame, guess: WordStates, frequent: list[bytes], iteration
                 more_uses, more_moves = hmm.expected_counts(stretches[first:first + STRETCHES])
                 uses += more_uses
                 moves += more_moves
-            used = np.flatnonzero(uses.any(axis=1))
-            # Moves travel as rows without a word, one per state.
+            used = np.flatnonzero(uses[:shared].any(axis=1))
+            # Frequent words and moves travel without a word: by number, and by state below zero.
             return pd.DataFrame({
-                "symbol": np.concatenate([np.where(used < len(words), used, -1), np.arange(states)]),
-                "word": [words[i] if i < len(words) else others[i - len(words)] for i in used] + [None] * states,
-                **{c: np.concatenate([uses[used, k], moves[:, k]]) for k, c in enumerate(columns)}})
+                "block": block["block"],
+                "place": np.concatenate([-1 - np.arange(states), used, np.arange(len(others))]),
+                "word": [None] * (states + len(used)) + others,
+                **pack(np.concatenate([moves, uses[used], uses[shared:]]))})
 
         def expect_first(batches: Iterator[pd.DataFrame], expect=expect) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for _, block in batch.iterrows():
-                    yield expect(block, np.zeros((len(block["others"]), states)))
+                    yield expect(block, np.zeros((len(_others_of(block)), states)))
 
         # The first guess knows words by their class alone.
-        expected = (blocks.mapInPandas(expect_first, schema) if table is None
-                    else _with_state_counts(blocks, table, columns, expect, schema))
-        table = _write(expected.groupBy("symbol", "word").agg(*[F.sum(c).cast("float").alias(c) for c in columns]))
-        model = _model_of(table, columns, frequent)
+        expected, remove_expected = _write(blocks.mapInPandas(expect_first, schema) if table is None
+                                           else _with_state_counts(blocks, table, states, expect, schema))
+        if remove_table:
+            remove_table()
+        table, remove_table = _write(_add_up(expected, states))
+        model = _model_of(expected, table, frequent, states)
+        remove_expected()
         current.unpersist()
-    return model, table.where("word is not null")
+    return model, table
 
 
-def _model_of(table: DataFrame, columns: list[str], frequent: list[bytes]) -> WordStates:
-    """The model that the expected counts in ``table`` make."""
-    states = len(columns)
-    words = table.where("word is not null")
-    count = sum(F.col(c).cast("double") for c in columns)
+def _model_of(expected: DataFrame, table: DataFrame, frequent: list[bytes], states: int) -> WordStates:
+    """The model that expected counts make: of frequent words and moves, and the sums of all other words."""
+    columns = [f"s{k}" for k in range(states)]
+    top = _unpacked(expected.where("word is null"), states).groupBy("place").agg(
+        *[F.sum(c).alias(c) for c in columns]).toPandas()
+    known, moves = np.zeros((len(frequent), states)), np.full((states, states), 0.1)
+    is_word = top["place"] >= 0
+    known[top["place"][is_word]] = top.loc[is_word, columns]
+    moves[-1 - top["place"][~is_word]] += top.loc[~is_word, columns]
+
     # Sums that give each state's share once words are smoothed by their class.
-    weight = (count + SMOOTHING) / (count + CLASS_WEIGHT)
-    sums = words.groupBy((F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("class")).agg(
-        F.sum(weight).alias("weight"), *[F.sum(c).alias(c) for c in columns],
-        *[F.sum(weight * F.col(c)).alias(f"w{c}") for c in columns]).toPandas()
-    uses, weights = np.zeros((ENDINGS, states)), np.zeros(ENDINGS)
-    uses[sums["class"]], weights[sums["class"]] = sums[columns], sums["weight"]
+    weight = (F.col("count") + SMOOTHING) / (F.col("count") + CLASS_WEIGHT)
+    sums = _unpacked(table.where("count > 0"), states).groupBy("ending").agg(
+        F.sum(weight / F.col("holders")).alias("weight"), *[F.sum(F.col(c) / F.col("holders")).alias(c) for c in columns],
+        *[F.sum(weight * F.col(c) / F.col("holders")).alias(f"w{c}") for c in columns]).toPandas()
+    uses, weights, weighted = np.zeros((ENDINGS, states)), np.zeros(ENDINGS), np.zeros(states)
+    uses[sums["ending"]], weights[sums["ending"]] = sums[columns], sums["weight"]
+    weighted += sums[[f"w{c}" for c in columns]].to_numpy(float).sum(axis=0)
+    counts = known.sum(axis=1)
+    held, endings = counts > 0, np.array([crc32(word[-2:]) % ENDINGS for word in frequent])
+    known_weights = np.where(held, (counts + SMOOTHING) / (counts + CLASS_WEIGHT), 0)
+    np.add.at(uses, endings, known)
+    np.add.at(weights, endings, known_weights)
+    weighted += known_weights @ known
+
     overall = (uses.sum(axis=0) + 1e-3) / (uses.sum() + 1e-3 * states)
     classes = _shares(uses, overall)
-    share = (sums[[f"w{c}" for c in columns]].to_numpy(float).sum(axis=0) + CLASS_WEIGHT * weights @ classes
-             + SMOOTHING * overall)
-    moves = np.full((states, states), 0.1)
-    for row in table.where("word is null").collect():
-        moves[row["symbol"]] += [row[c] for c in columns]
+    share = weighted + CLASS_WEIGHT * weights @ classes + SMOOTHING * overall
     model = WordStates(share / share.sum(), moves / moves.sum(axis=1, keepdims=True), classes, True, np.empty((0, states)))
-    known, top = np.zeros((len(frequent), states)), words.where("symbol >= 0").toPandas()
-    known[top["symbol"]] = top[columns]
     model.frequent = model.lift(frequent, known)
     return model
 
@@ -331,7 +407,7 @@ def score_texts(docs: DataFrame, key_folds: int = 10, held_out_fold: int = 0, st
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
                         (crc_fold(F.col("doc_id"), key_folds) == held_out_fold).alias("held_out"))
     training = texts.where(~F.col("held_out"))
-    counts = materialize(word_counts(training))
+    counts, remove_counts = _write(word_counts(training))
     total, words = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
     # Words are frequent from the lowest level of counts on that keeps them within their bound.
     level = F.floor(F.log2("count") * 16).cast("int")
@@ -342,7 +418,8 @@ def score_texts(docs: DataFrame, key_folds: int = 10, held_out_fold: int = 0, st
             break
         lowest = row["level"]
     is_frequent = (level >= lowest) | (F.length("word") == 0)
-    top = counts.where(is_frequent).toPandas().sort_values(["count", "word"], ignore_index=True)
+    top = counts.where(is_frequent).toPandas().sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
+    remove_counts()
     frequent = list(map(bytes, top["word"]))
     logs = np.log10(top["count"].to_numpy(float) + SMOOTHING)
     if END not in frequent:
@@ -366,9 +443,9 @@ def score_texts(docs: DataFrame, key_folds: int = 10, held_out_fold: int = 0, st
         return pd.DataFrame({
             "doc_id": block["ids"], "held_out": held_out, "n_tokens": [len(row) for row in rows],
             "n_known": [int(is_known[row].sum()) for row in rows], "train_tokens": int(total), "base_score": base,
-            "score": base + shared.model(list(block["others"]), uses).log_likelihood(rows) / np.log(10)})
+            "score": base + shared.model(_others_of(block), uses).log_likelihood(rows) / np.log(10)})
 
-    scored = _with_state_counts(blocks, table, [f"s{k}" for k in range(states)], score,
+    scored = _with_state_counts(blocks, table, states, score,
                                 "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                 "base_score double, score double")
     return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
