@@ -2,7 +2,8 @@
 
 import random
 
-from fanpulse.operators.churn import approx_risk_threshold, churn_flags, decline_streak, risk_episodes, risk_threshold
+from fanpulse.operators.churn import (approx_risk_threshold, churn_flags, decline_streak, risk_episodes, risk_gate,
+                                      risk_threshold)
 
 SNAP = "fan_id long, week int, engagement_score double"
 
@@ -73,3 +74,18 @@ def test_approximate_threshold_is_nearest_in_weeks_of_any_size(spark):
             assert n == len(scores) and (threshold is None) == (n == 0)
             target = 1 + (n - 1) * q / 100
             assert not n or min(abs(i - target) for i, s in enumerate(scores, 1) if s == threshold) <= max(0.5, 0.01 * n)
+
+
+def test_risk_gate_leaves_the_scores_where_they_are(spark):
+    scores = spark.createDataFrame([(fan, week, float(fan % 7)) for fan in range(40) for week in (1, 2)], SNAP)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        gated = risk_gate(scores)
+        plan = gated._jdf.queryExecution().executedPlan().toString()
+        inside = {(r.fan_id, r.week) for r in gated.where("in_risk_gate").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the table of limits is sent around, however large the scores are.
+    assert "BroadcastHashJoin" in plan
+    assert inside == {(fan, week) for fan in range(40) for week in (1, 2) if fan % 7 <= 1}

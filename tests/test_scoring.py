@@ -1,9 +1,13 @@
 """Weighted means, percentile ranks, scores and tiers on small built rows."""
 
+import random
+from fractions import Fraction
+
 from pyspark.sql import functions as F
 
+from fanpulse.config import MEAN_COLUMNS
 from fanpulse.functions.columns import tier_of
-from fanpulse.operators.scoring import (engagement_scores, member_week_totals, percentile_ranks,
+from fanpulse.operators.scoring import (composite_score, engagement_scores, member_week_totals, percentile_ranks,
                                         recency_weighted_avg, window_means)
 from fanpulse.plans.backtest import inject_decline
 
@@ -93,3 +97,17 @@ def test_decline_planted_in_totals_equals_decline_planted_in_rows(spark):
         assert rounded(by_total) == rounded(by_row)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_score_is_the_exact_sum_cut_to_sixteen_places(spark):
+    chance, rows = random.Random(5), []
+    for i in range(3000):
+        # Small and equal populations often leave remainders that add up to a whole place.
+        sizes = [chance.randint(1, chance.choice((9, 1000, 10 ** 10))) for _ in range(3)]
+        sizes = sizes[:1] * 3 if i % 3 == 0 else sizes
+        rows.append([part for n in sizes for part in (chance.randint(2, 2 * n) if n > 1 else 2, n)])
+    names = [f"_{mean}_{part}" for mean in MEAN_COLUMNS for part in ("r2", "n")]
+    found = spark.createDataFrame(rows, ", ".join(f"{n} long" for n in names)).select(*names, composite_score().alias("score"))
+    for *v, score in found.collect():
+        exact = sum(Fraction(5 * tenths * v[2 * i], v[2 * i + 1]) for i, tenths in enumerate((4, 3, 3)))
+        assert score == float(int(exact * 10 ** 16)) / 1e16
