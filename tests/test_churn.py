@@ -2,8 +2,8 @@
 
 import random
 
-from fanpulse.operators.churn import (approx_risk_threshold, churn_flags, decline_streak, risk_episodes, risk_gate,
-                                      risk_threshold)
+from fanpulse.operators.churn import (approx_risk_threshold, churn_flags, decline_streak, gate_limits,
+                                      risk_episodes, risk_gate, risk_threshold)
 
 SNAP = "fan_id long, week int, engagement_score double"
 
@@ -89,3 +89,9 @@ def test_risk_gate_leaves_the_scores_where_they_are(spark):
     # Only the table of limits is sent around, however large the scores are.
     assert "BroadcastHashJoin" in plan
     assert inside == {(fan, week) for fan in range(40) for week in (1, 2) if fan % 7 <= 1}
+
+
+def test_one_pass_gives_the_limits_of_several_percentiles(spark):
+    rows = [(fan, 1, float(fan)) for fan in range(1, 12)] + [(1, 2, None), (2, 2, 5.0)]
+    limits = gate_limits(spark.createDataFrame(rows, SNAP), {"low": 20.0, "quarter": 25.0, "all": 100.0})
+    assert {tuple(r) for r in limits.collect()} == {(1, 3.0, 3.0, 11.0), (2, 5.0, 5.0, 5.0)}
