@@ -1,12 +1,13 @@
 """Two-level exact ranks equal single-window ranks, ties and NULLs included."""
 
+import math
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fanpulse.operators.ranking import (bucket_of, ordered_row_numbers, positions_by_window, value_cuts,
-                                        value_positions)
+from fanpulse.operators.ranking import (bucket_of, bucket_offsets, ordered_row_numbers, positions_by_window, value_cuts,
+                                        value_positions, with_average_ranks)
 
 
 def _rows(n=600, seed=3):
@@ -84,3 +85,16 @@ def test_positions_property_against_brute_force(spark):
         assert got == want
 
     check()
+
+
+def test_average_ranks_move_each_row_once_and_match_counting(spark):
+    # A third of the rows share one value, and some have none.
+    rows = [(i, i % 3, None if i % 11 == 0 else 0.5 if i % 3 == 1 else (i * 37 % 101) / 64) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, week int, v double")
+    cuts = value_cuts(df, ["v"], 8)["v"]
+    assert math.nextafter(0.5, 1) in cuts
+    ranked = with_average_ranks(df, ["week"], "v", bucket_offsets(df, ["week"], "v", cuts, {"n": F.lit(1)}), cuts, "r2")
+    by_week = {w: [v for _, week, v in rows if week == w and v is not None] for w in range(3)}
+    expected = {i: None if v is None else 2 * sum(o < v for o in by_week[w]) + sum(o == v for o in by_week[w]) + 1
+                for i, w, v in rows}
+    assert {r.id: r.r2 for r in ranked.collect()} == expected

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fanpulse.config import MEAN_COLUMNS
 from fanpulse.functions.columns import tier_of
+from fanpulse.operators import scoring
 from fanpulse.operators.scoring import (composite_score, engagement_scores, member_week_totals, percentile_ranks,
                                         recency_weighted_avg, window_means)
 from fanpulse.plans.backtest import inject_decline
@@ -111,3 +112,14 @@ def test_score_is_the_exact_sum_cut_to_sixteen_places(spark):
     for *v, score in found.collect():
         exact = sum(Fraction(5 * tenths * v[2 * i], v[2 * i + 1]) for i, tenths in enumerate((4, 3, 3)))
         assert score == float(int(exact * 10 ** 16)) / 1e16
+
+
+def test_parts_by_member_grow_with_the_rows_and_large_accounts_are_added_up_apart(spark, monkeypatch):
+    rows = [(1, week, n / 64, 0.5, 0.25) for week in range(1, 9) for n in range(50)]
+    rows += [(m, week, m / 8, week / 8, 0.5) for week in range(1, 9) for m in range(2, 40)]
+    values = lambda: sorted((r.fan_id, r.week, *[round(v, 9) for v in r[2:]])
+                            for r in recency_weighted_avg(_signals(spark, rows)).collect())
+    whole = values()
+    monkeypatch.setattr(scoring, "ROWS_PER_TASK", 100)
+    assert values() == whole
+    assert scoring.member_parts(_signals(spark, rows)) == len(rows) // 100 + 1
