@@ -10,7 +10,7 @@ import pytest
 from fanpulse import schemas, session
 from fanpulse.functions.stats import rank_sum_exact_cdf
 from fanpulse.operators import quality, reports, scoring, stats
-from fanpulse.plans import ingest, keyed
+from fanpulse.plans import backtest, ingest, keyed
 
 
 def test_rank_test_of_a_week_with_one_row(spark):
@@ -96,3 +96,19 @@ def test_lateness_and_demand(spark):
                                      "search_interest_score double, pageview_count double")
     found = {r["week"]: tuple(r)[2:] for r in reports.demand_by_season_week(signals, calendar, external).collect()}
     assert found == {1: (pytest.approx(0.4), 0.25, None, None, None, None, None), 2: (None, None, None, 1.0, 2.0, 3.0, 4.0)}
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_signals_join_the_cohort_without_being_sorted(spark, no_broadcast):
+    members = spark.createDataFrame([(1, None, "club", None, 1, 2)], schemas.MEMBERS_RAW)
+    signals = spark.createDataFrame([(1, 2, 1.0, 1.0, 1.0)], "fan_id long, week int, attendance_signal double, "
+                                    "digital_signal double, purchase_signal double")
+    declined = backtest.inject_decline(signals, members)
+    assert "SortMergeJoin" not in declined._jdf.queryExecution().executedPlan().toString()
