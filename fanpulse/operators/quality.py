@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fanpulse import config
 from fanpulse.functions.columns import flag, nan_to_null, normalized_plan
+from fanpulse.operators.scoring import member_parts
 
 
 def member_dimension(members: DataFrame) -> DataFrame:
@@ -49,6 +50,8 @@ def signal_quarantine(signals: DataFrame) -> DataFrame:
 def key_violations(members: DataFrame, snapshots: DataFrame, signals: DataFrame) -> DataFrame:
     """Duplicate keys of members and snapshots, and rows of members that do not exist."""
     null_week = F.lit(None).cast("int")
+    # Nearly every key occurs once, so keys are counted in parts of bounded size, not where the rows are read.
+    snapshots = snapshots.select("fan_id", "week").repartition(member_parts(snapshots), "fan_id")
     dup_members = (members.groupBy("fan_id").agg(F.count(F.lit(1)).alias("n_rows"))
                    .where(F.col("n_rows") > 1)
                    .select(F.lit("members").alias("table_name"),
@@ -59,7 +62,7 @@ def key_violations(members: DataFrame, snapshots: DataFrame, signals: DataFrame)
                      .select(F.lit("snapshots").alias("table_name"),
                              F.lit("duplicate_key").alias("violation"),
                              "fan_id", "week", "n_rows"))
-    known = members.select("fan_id").distinct()
+    known = members.select("fan_id").distinct().hint("shuffle_hash")
     orphan_snapshots = (snapshots.groupBy("fan_id", "week").agg(F.count(F.lit(1)).alias("n_rows"))
                         .join(known, on="fan_id", how="left_anti")
                         .select(F.lit("snapshots").alias("table_name"),

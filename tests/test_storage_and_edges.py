@@ -112,3 +112,14 @@ def test_signals_join_the_cohort_without_being_sorted(spark, no_broadcast):
                                     "digital_signal double, purchase_signal double")
     declined = backtest.inject_decline(signals, members)
     assert "SortMergeJoin" not in declined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ROWS_PER_TASK", 1)
+    members = spark.createDataFrame([(1, None, "club", None, 1, 2)], schemas.MEMBERS_RAW)
+    snapshots = spark.createDataFrame([(1, 2, 50.0, "Cooling", 0)] * 2 + [(3, 2, 50.0, "Cooling", 0)] * 7, schemas.SNAPSHOTS_RAW)
+    found = quality.key_violations(members, snapshots, spark.createDataFrame([(2,)], "fan_id long"))
+    assert {(r.table_name, r.violation, r.fan_id, r.n_rows) for r in found.collect()} == {
+        ("snapshots", "duplicate_key", 1, 2), ("snapshots", "duplicate_key", 3, 7), ("snapshots", "orphan", 3, 7),
+        ("signals", "orphan", 2, 1)}
+    assert "hashpartitioning(fan_id#" in (plan := found._jdf.queryExecution().toString()) and ", 10)" in plan
