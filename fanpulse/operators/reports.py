@@ -59,7 +59,7 @@ def engagement_by_plan(snapshots: DataFrame, members: DataFrame) -> DataFrame:
 def member_lifetime_value(snapshots: DataFrame, members: DataFrame) -> DataFrame:
     """Placeholder lifetime value of each stored member-week (inner join to members)."""
     joined = typed_snapshots(snapshots).join(
-        member_keys(members).select("fan_id", "plan_tier"), on="fan_id", how="inner")
+        member_keys(members).select("fan_id", "plan_tier").hint("shuffle_hash"), on="fan_id", how="inner")
     return joined.select(
         "fan_id", "week", normalized_plan(F.col("plan_tier")).alias("plan_tier"), "tier", "at_risk",
         lifetime_value(F.col("plan_tier"), F.col("tier"), F.col("at_risk")).alias("clv"))

@@ -123,3 +123,10 @@ def test_keys_are_counted_in_parts_of_bounded_size(spark, monkeypatch):
         ("snapshots", "duplicate_key", 1, 2), ("snapshots", "duplicate_key", 3, 7), ("snapshots", "orphan", 3, 7),
         ("signals", "orphan", 2, 1)}
     assert "hashpartitioning(fan_id#" in (plan := found._jdf.queryExecution().toString()) and ", 10)" in plan
+
+
+def test_snapshots_join_members_without_being_sorted(spark, no_broadcast):
+    members = spark.createDataFrame([(1, None, "club", None, 1, 2)], schemas.MEMBERS_RAW)
+    snapshots = spark.createDataFrame([(1, 2, 50.0, "Cooling", 0)], schemas.SNAPSHOTS_RAW)
+    valued = reports.value_at_risk(snapshots, members)
+    assert "SortMergeJoin" not in valued._jdf.queryExecution().executedPlan().toString()
