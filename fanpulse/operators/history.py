@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse import config
-from fanpulse.operators.scoring import last_week, member_week_totals, valid_week
+from fanpulse.operators.scoring import last_week, member_parts, member_week_totals, valid_week
 
 SIGNALS = tuple(name.removesuffix("_signal") for name in config.SIGNAL_COLUMNS)
 # Weeks that count as recent behaviour.
@@ -35,39 +35,40 @@ def member_history(signals: DataFrame, window: int = config.WINDOW, ahead: int =
     of the member's purchase values in the next ``ahead`` weeks, NULL if there are none.
     """
     valid = signals.where(valid_week(F.col("week")))
-    totals = member_week_totals(signals).repartition("fan_id")
+    totals = member_week_totals(signals).repartition(member_parts(signals), "fan_id")
     targets = F.sequence("week", F.least(F.col("week") + window - 1, last_week(valid)))
     rows = totals.withColumn("_source", F.col("week")).withColumn("week", F.explode(targets))
-    age = F.col("week") - F.col("_source")
+    is_own = F.col("week") == F.col("_source")
     sums = []
     for name in SIGNALS:
-        total = F.coalesce(F.col(f"{name}_signal"), F.lit(0.0))
         count = F.col("n_rows") - F.col(f"{name}_signal_nulls")
-        for span, weeks in (("own", 1), ("recent", RECENT_WEEKS), ("window", window)):
-            sums += [F.sum(F.when(age < weeks, total).otherwise(0.0)).alias(f"_{name}_{span}"),
-                     F.sum(F.when(age < weeks, count).otherwise(0)).alias(f"_{name}_{span}_n")]
-    spans = rows.groupBy("fan_id", "week").agg(*sums)
+        sums += [F.coalesce(F.sum(F.when(is_own, F.col(f"{name}_signal"))), F.lit(0.0)).alias(f"_{name}"),
+                 F.coalesce(F.sum(F.when(is_own, count)), F.lit(0)).alias(f"_{name}_n")]
+    own = rows.groupBy("fan_id", "week").agg(*sums)
 
     by_member = Window.partitionBy("fan_id").orderBy("week")
     so_far, next_weeks = by_member.rangeBetween(Window.unboundedPreceding, 0), by_member.rangeBetween(1, ahead)
-    known = spans.select(
-        "*",
-        *[F.sum(f"_{name}_own{n}").over(so_far).alias(f"_{name}_all{n}") for name in SIGNALS for n in ("", "_n")],
-        (F.sum("_purchase_own").over(next_weeks) / F.nullif(F.sum("_purchase_own_n").over(next_weeks), F.lit(0)))
+    spans = {"all": so_far, "window": by_member.rangeBetween(1 - window, 0),
+             "recent": by_member.rangeBetween(1 - RECENT_WEEKS, 0)}
+    known = own.select(
+        "fan_id", "week",
+        *[F.sum(f"_{name}{n}").over(frame).alias(f"_{name}_{span}{n}")
+          for name in SIGNALS for span, frame in spans.items() for n in ("", "_n")],
+        (F.sum("_purchase").over(next_weeks) / F.nullif(F.sum("_purchase_n").over(next_weeks), F.lit(0)))
         .alias("purchase_ahead"))
 
     # One row per week: the mean of every value that any member had so far.
-    weekly = totals.groupBy("week").agg(*[
+    weekly = member_week_totals(signals, ("week",)).select("week", *[
         part for name in SIGNALS for part in (
-            F.sum(f"{name}_signal").alias(f"_{name}"),
-            F.sum(F.col("n_rows") - F.col(f"{name}_signal_nulls")).alias(f"_{name}_n"))])
-    weeks = totals.select(F.explode(F.sequence(F.lit(1), last_week(valid))).alias("week")).distinct()
+            F.col(f"{name}_signal").alias(f"_{name}"),
+            (F.col("n_rows") - F.col(f"{name}_signal_nulls")).alias(f"_{name}_n"))])
+    weeks = valid.agg(F.max("week").alias("last")).select(F.explode(F.sequence(F.lit(1), "last")).alias("week"))
     season = Window.orderBy("week")
     everyone = weeks.join(weekly, "week", "left").select("week", *[
         (F.sum(f"_{name}").over(season) / F.nullif(F.sum(f"_{name}_n").over(season), F.lit(0))).alias(f"_{name}_mean")
         for name in SIGNALS])
 
-    joined, levels = known.join(everyone, "week"), []
+    joined, levels = known.join(F.broadcast(everyone), "week"), []
     peaks = [F.max(f"{name}_window").over(so_far).alias(f"{name}_peak") for name in SIGNALS]
     for name in SIGNALS:
         prior = F.col(f"_{name}_mean")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fanpulse.operators import segments
+from fanpulse.operators import scoring
 from fanpulse.operators.history import member_history
 from fanpulse.plans import models, retention
 
@@ -143,3 +144,11 @@ def test_drivers_name_the_signal_that_fell_most(spark):
     found = [tuple(r) for r in retention.decline_drivers(spark.createDataFrame(rows, SIGNALS)).collect()]
     assert [(*r[:2], r[-1]) for r in found] == [(0, 4, "digital")]
     assert found[0][2:6] == pytest.approx((-56.0, -8.0, -24.0, -24.0))
+
+
+def test_history_is_laid_out_in_more_parts_as_rows_grow(spark, monkeypatch):
+    rows = [(m, week, 0.5, m / 8, week / 8) for m in range(40) for week in range(1, 7)]
+    signals = spark.createDataFrame(rows, "fan_id long, week int, attendance_signal double, digital_signal double, "
+                                    "purchase_signal double")
+    monkeypatch.setattr(scoring, "ROWS_PER_TASK", 10)
+    assert member_history(signals).rdd.getNumPartitions() == len(rows) // 10 + 1
