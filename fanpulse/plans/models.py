@@ -61,8 +61,9 @@ def churn_classifier(signals: DataFrame, members: DataFrame) -> DataFrame:
         F.when(F.col("is_planted_churn"), F.col("decline_start_week")), F.lit(1 << 30)).alias("_start"))
     trends = {f"{name}_{span}": _trend(name, span, "peak") for name in SIGNALS for span in ("recent", "window")}
     levels = {f"{name}_{span}_level": F.col(f"{name}_{span}") for name in SIGNALS for span in ("peak", "recent")}
+    used = [f"{name}_{span}" for name in SIGNALS for span in ("peak", "recent", "window")]
     rows = materialize(member_history(signals).join(labels, "fan_id", "left").select(
-        "*", (F.col("week") >= F.col("_start")).alias("is_churning"), held_out(F.col("fan_id")).alias("is_held_out"),
+        "fan_id", "week", *used, (F.col("week") >= F.col("_start")).alias("is_churning"), held_out(F.col("fan_id")).alias("is_held_out"),
         (F.col("week") > int(last * LEARNED_WEEKS)).alias("is_later")))
     rows = _with_features(rows, trends | levels)
     learned = rows.where("NOT is_held_out AND NOT is_later AND is_churning IS NOT NULL").select(
@@ -91,7 +92,8 @@ def churn_model_comparison(signals: DataFrame, members: DataFrame) -> DataFrame:
     classifier did not learn from.  A measure without any case to judge is 0.
     """
     scored = churn_classifier(signals, members).where("is_held_out AND is_churning IS NOT NULL")
-    rule = score_season(signals).select("fan_id", "week", "at_risk")
+    # Ranks need all members, streaks only those that are compared.
+    rule = score_season(signals).where(held_out(F.col("fan_id"))).select("fan_id", "week", "at_risk")
     rows = scored.join(rule, ["fan_id", "week"])
     counts = [F.count(F.lit(1)).alias("n_members"), F.count_if("is_churning").alias("n_churning")]
     for name, flagged in (("model", "is_predicted"), ("rule", "at_risk")):
