@@ -1,0 +1,43 @@
+"""Ordering the rows of one task by group, for work on whole columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+
+# Rows that go back to Spark at a time.
+BATCH_ROWS = 50_000
+
+
+def codes(rows: pa.Table, name: str) -> np.ndarray:
+    """A whole number per distinct value of a column; NULL has one too."""
+    column = pa.concat_arrays(rows[name].chunks)
+    return column.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def group_order(rows: pa.Table, groups: list[str], by: str) -> tuple[np.ndarray, np.ndarray]:
+    """The order of rows by ``groups`` and then ``by``, and where in it a group starts."""
+    keys = [codes(rows, name) for name in groups]
+    order = np.lexsort([rows[by].to_numpy(), *keys])
+    starts = np.zeros(len(order), dtype=bool)
+    starts[:1] = True
+    for key in keys:
+        starts[1:] |= np.diff(key[order]) != 0
+    return order, starts
+
+
+def in_order(batches: Iterable[pa.RecordBatch], groups: list[str], by: str) -> tuple[pa.Table, np.ndarray] | None:
+    """All rows of a task by ``groups`` and ``by``, and where a group starts; None without rows."""
+    rows = whole(batches)
+    if rows is None:
+        return None
+    order, starts = group_order(rows, groups, by)
+    return rows.take(pa.array(order)), starts
+
+
+def whole(batches: Iterable[pa.RecordBatch]) -> pa.Table | None:
+    """All rows of a task as one table; None without rows."""
+    filled = [batch for batch in batches if batch.num_rows]
+    return pa.Table.from_batches(filled).combine_chunks() if filled else None

@@ -1,0 +1,42 @@
+"""Means, ranks and streaks of whole members and weeks: same results as stated row by row, and no multiplied rows."""
+
+import math
+
+from fanpulse.operators.churn import with_churn_flag
+from fanpulse.operators.scoring import percentile_ranks, recency_weighted_avg
+from fanpulse.testing import plan_text
+
+SIGNALS = "fan_id long, week int, attendance_signal double, digital_signal double, purchase_signal double"
+# Made up for the test: gaps, repeated rows, a missing value, a member without id and invalid weeks.
+ROWS = [(1, 1, .5, .25, 0.), (1, 2, .25, .5, 1.), (1, 2, .75, .5, 1.), (1, 9, 1., 0., .5), (2, 3, None, .5, .25),
+        (2, 10, .5, float("nan"), .25), (None, 4, .5, .5, .5), (None, 5, .25, 1., .5), (3, 0, 1., 1., 1.), (3, None, 1., 1., 1.)]
+
+
+def _mean(rows, week, window, i):
+    start = max(1, week - window + 1)
+    held = [(r[1] - start + 1, r[i]) for r in rows if start <= r[1] <= week]
+    if any(value is None or math.isnan(value) for _, value in held):
+        return None
+    return sum(w * value for w, value in held) / sum(w for w, _ in held)
+
+
+def test_means_equal_those_of_every_window(spark):
+    means = recency_weighted_avg(spark.createDataFrame(ROWS, SIGNALS))
+    assert "Generate" not in plan_text(means), "rows are not repeated for every week that they serve"
+    got = {(r[0], r[1]): tuple(r)[2:] for r in means.collect()}
+    expected = {}
+    for fan in (1, 2, None):
+        rows = [r for r in ROWS if r[0] == fan and (r[1] or 0) >= 1]
+        for week in range(1, 11):
+            if any(week - 5 <= r[1] <= week for r in rows):
+                expected[fan, week] = tuple(_mean(rows, week, 6, i) for i in (2, 3, 4))
+    assert got == expected
+
+
+def test_ranks_and_streaks_sort_no_windows_of_members(spark):
+    means = spark.createDataFrame([(1, 1, .5, .5, None), (2, 1, .5, .1, 1.), (3, 1, .9, .2, 1.)],
+                                  "fan_id long, week int, attendance_mean double, digital_mean double, purchase_mean double")
+    got = {r.fan_id: tuple(r)[2:] for r in percentile_ranks(means).collect()}
+    assert got == {1: (50., 100., None), 2: (50., 100. / 3, 75.), 3: (100., 200. / 3, 75.)}
+    scores = spark.createDataFrame([(1, 1, 5.)], "fan_id long, week int, engagement_score double")
+    assert "lag(" not in plan_text(with_churn_flag(scores))
