@@ -70,8 +70,3 @@ def diff_frames(actual: pd.DataFrame, expected: pd.DataFrame, digits: int = 6,
     out += [f"only in actual: {r}" for r in list(sa - se)[:limit]]
     out += [f"only in expected: {r}" for r in list(se - sa)[:limit]]
     return out
-
-
-def plan_text(df) -> str:
-    """The physical plan of a DataFrame as Spark prints it."""
-    return df._jdf.queryExecution().executedPlan().toString()
