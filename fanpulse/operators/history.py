@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanpulse import config
-from fanpulse.operators.scoring import last_week, member_parts, member_week_totals, valid_week
+from fanpulse.operators.scoring import last_week, member_parts, member_week_totals, rows_by_member, valid_week
 
 SIGNALS = tuple(name.removesuffix("_signal") for name in config.SIGNAL_COLUMNS)
 # Weeks that count as recent behaviour.
@@ -35,7 +35,11 @@ def member_history(signals: DataFrame, window: int = config.WINDOW, ahead: int =
     of the member's purchase values in the next ``ahead`` weeks, NULL if there are none.
     """
     valid = signals.where(valid_week(F.col("week")))
-    totals = member_week_totals(signals).repartition(member_parts(signals), "fan_id")
+    # Added up after they are laid out by member, so no task holds the totals of a whole file at once.
+    others, large = rows_by_member(signals)
+    totals = member_week_totals(others)
+    if large is not None:
+        totals = totals.unionByName(member_week_totals(large)).repartition(member_parts(signals), "fan_id")
     targets = F.sequence("week", F.least(F.col("week") + window - 1, last_week(valid)))
     rows = totals.withColumn("_source", F.col("week")).withColumn("week", F.explode(targets))
     is_own = F.col("week") == F.col("_source")

@@ -68,6 +68,17 @@ def member_parts(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
 
 
+def rows_by_member(signals: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Signal rows laid out by member in parts of bounded size, and those of accounts that would fill a part alone.
+
+    The latter, None without such accounts, are best added up where they are.
+    """
+    large = [r.fan_id for r in signals.groupBy("fan_id").count().where(F.col("count") > ROWS_PER_TASK).collect()]
+    is_large = F.coalesce(F.col("fan_id").isin(large), F.lit(False))
+    others = signals.where(~is_large).repartition(member_parts(signals), "fan_id")
+    return others, signals.where(is_large) if large else None
+
+
 def window_means(totals: DataFrame, first: Column, last: Column, window: Column,
                  member: tuple[str, ...] = ("fan_id",)) -> DataFrame:
     """Recency-weighted means of target weeks ``first`` to ``last`` from member-week totals.
@@ -102,12 +113,9 @@ def recency_weighted_avg(signals: DataFrame, window: int = config.WINDOW,
     def means(rows: DataFrame) -> DataFrame:
         return window_means(member_week_totals(rows), F.lit(first), F.lit(last), F.lit(window))
 
-    # Laid out by member, the rows need no further shuffle to form the totals and means.  An account that
-    # would fill a part alone is added up where its rows are.
-    large = [r.fan_id for r in signals.groupBy("fan_id").count().where(F.col("count") > ROWS_PER_TASK).collect()]
-    is_large = F.coalesce(F.col("fan_id").isin(large), F.lit(False))
-    others = means(signals.where(~is_large).repartition(member_parts(signals), "fan_id"))
-    return others.unionByName(means(signals.where(is_large))) if large else others
+    # Laid out by member, the rows need no further shuffle to form the totals and means.
+    others, large = rows_by_member(signals)
+    return means(others) if large is None else means(others).unionByName(means(large))
 
 
 def with_rank_counts(means: DataFrame, keys: list[str]) -> DataFrame:

@@ -152,3 +152,16 @@ def test_history_is_laid_out_in_more_parts_as_rows_grow(spark, monkeypatch):
                                     "purchase_signal double")
     monkeypatch.setattr(scoring, "ROWS_PER_TASK", 10)
     assert member_history(signals).rdd.getNumPartitions() == len(rows) // 10 + 1
+
+
+def test_history_adds_members_up_in_bounded_parts(spark, monkeypatch):
+    rows = [(fan, week, fan / 8, week / 8, .5) for fan in range(6) for week in range(1, 9)] + [(9, 1, .5, .5, .25)] * 30
+    signals = spark.createDataFrame(rows, SIGNALS)
+    history = member_history(signals)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    below = plan.partition("REPARTITION_BY_NUM")[2].partition("Scan")[0]
+    assert below and "partial_sum" not in below, "members are added up only within their part"
+    expected = {tuple(r) for r in history.collect()}
+    # An account too large for a part is added up apart from the others.
+    monkeypatch.setattr(scoring, "ROWS_PER_TASK", 20)
+    assert {tuple(r) for r in member_history(signals).collect()} == expected
