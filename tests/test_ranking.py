@@ -6,8 +6,10 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fanpulse.operators import block_ranks
 from fanpulse.operators.ranking import (bucket_of, bucket_offsets, ordered_row_numbers, positions_by_window, value_cuts,
                                         value_positions, with_average_ranks)
+from fanpulse.operators.scoring import with_rank_counts
 
 
 def _rows(n=600, seed=3):
@@ -98,3 +100,26 @@ def test_average_ranks_move_each_row_once_and_match_counting(spark):
     expected = {i: None if v is None else 2 * sum(o < v for o in by_week[w]) + sum(o == v for o in by_week[w]) + 1
                 for i, w, v in rows}
     assert {r.id: r.r2 for r in ranked.collect()} == expected
+
+
+def test_ranks_of_several_columns_match_counting_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(block_ranks, "BLOCK_ROWS", 100)
+    names = ("attendance_mean", "digital_mean", "purchase_mean")
+    # Ties within and across blocks, missing values, NaN as the largest value, and a column without any value in week 2.
+    rows = [(i, i % 3, None if i % 11 == 0 else 0.5 if i % 3 == 1 else (i * 37 % 101) / 64,
+             None if i % 3 == 2 else float(i * 7919 % 900), math.nan if i % 50 == 0 else -(i % 7) / 3) for i in range(900)]
+    df = spark.createDataFrame(rows, "fan_id long, week int, " + ", ".join(f"{name} double" for name in names)).coalesce(2)
+    ranked = with_rank_counts(df, ["week"])
+    # No row is moved and sorted once more for each column.
+    assert "rank(" not in ranked._jdf.queryExecution().executedPlan().toString()
+    found = {r.fan_id: r for r in ranked.collect()}
+    assert len(found) == 900
+    for c, name in enumerate(names, 2):
+        place = {r[0]: math.inf if r[c] is not None and math.isnan(r[c]) else r[c] for r in rows}
+        for week in range(3):
+            values = [place[r[0]] for r in rows if r[1] == week and r[c] is not None]
+            for r in rows:
+                if r[1] == week:
+                    v, row = place[r[0]], found[r[0]]
+                    assert row[f"_{name}_n"] == len(values)
+                    assert row[f"_{name}_r2"] == (None if v is None else 2 * sum(o < v for o in values) + values.count(v) + 1)
